@@ -22,6 +22,11 @@ def derive(df: DataFrame, **expressions: str) -> DataFrame:
     return df.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
 
+def add_up(df: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """Sum ``counts`` per key under their own names, so that sums can be summed again."""
+    return df.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in counts}))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 

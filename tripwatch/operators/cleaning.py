@@ -16,7 +16,7 @@ from pyspark.sql.types import StringType, TimestampNTZType
 from tripwatch.functions.frames import derive, find_field
 from tripwatch.functions.literals import double_literal, quoted
 from tripwatch.functions.times import parse_time, seconds_between
-from tripwatch.sources.feeds import Feed, detect_dataset
+from tripwatch.sources.feeds import DATE_KEYS, Feed, detect_dataset
 
 # What stands in for a missing value in the metered feeds.
 NUMERIC_DEFAULTS = {
@@ -56,7 +56,7 @@ def clean_trips(raw: DataFrame, day: date | None = None) -> DataFrame:
             .transform(add_trip_duration, feed.pickup, feed.dropoff)
             .transform(filter_positive_duration)
         )
-    return add_date_parts(trips, feed.pickup)
+    return _extra_columns_last(add_date_parts(trips, feed.pickup), feed)
 
 
 def with_trip_times(raw: DataFrame) -> DataFrame:
@@ -155,5 +155,12 @@ def with_drop_reason(raw: DataFrame) -> DataFrame:
     )
 
 
+def _extra_columns_last(trips: DataFrame, feed: Feed) -> DataFrame:
+    """Move what a delivery adds behind the usual columns, so all tables of a feed start alike."""
+    usual = {name.lower() for name in (*feed.columns, "trip_duration", *DATE_KEYS)}
+    ordered = sorted(trips.columns, key=lambda name: name.lower() not in usual)
+    return trips if ordered == trips.columns else trips.select(*map(quoted, ordered))
+
+
 def _declared(defaults: Mapping[str, object], feed: Feed) -> dict[str, object]:
     return {name: value for name, value in defaults.items() if name in feed.columns}

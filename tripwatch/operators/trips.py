@@ -28,11 +28,12 @@ def with_feed_and_date(trips: DataFrame, date_column: str = "run_date") -> DataF
     return derive(with_trip_times(trips), **keys)
 
 
-def common_columns(trips: DataFrame) -> DataFrame:
+def common_columns(trips: DataFrame, **extra: str) -> DataFrame:
     """Rename a raw or clean feed to the *common columns*, which can be united across feeds.
 
     They are ``dataset``, ``pickup_date``, ``pickup_at``, ``dropoff_at``, ``pickup_zone``,
     ``dropoff_zone``, ``vendor_id``, ``base``, ``miles`` and ``fare``. What a feed lacks is null.
+    ``extra`` adds columns from SQL text over the feed's own columns.
     """
     feed = detect_dataset(trips)
     optional = []
@@ -47,4 +48,5 @@ def common_columns(trips: DataFrame) -> DataFrame:
         "PULocationID AS pickup_zone",
         "DOLocationID AS dropoff_zone",
         *optional,
+        *(f"{text} AS {name}" for name, text in extra.items()),
     )

@@ -13,7 +13,7 @@ from tripwatch.functions.casts import conform
 from tripwatch.functions.frames import find_field
 from tripwatch.functions.literals import quoted, text_literal
 from tripwatch.sources.feeds import DATE_KEYS, DATE_KEYS_SCHEMA, FEEDS, Feed
-from tripwatch.sources.files import replace_partitions
+from tripwatch.sources.files import make_folder, path_exists, replace_partitions
 from tripwatch.sources.warehouse import Warehouse
 
 
@@ -33,15 +33,26 @@ def create_database(spark: SparkSession, warehouse: Warehouse) -> None:
 def register_table(
     spark: SparkSession, warehouse: Warehouse, feed: Feed, name: str | None = None
 ) -> str:
-    """Declare a feed's table unless it exists, and return its full name."""
+    """Declare a feed's table unless it exists, and return its full name.
+
+    If its folder already holds trips, the table takes over their partitions and extra columns.
+    """
     name = name or feed.table_name
+    table, location = warehouse.table(name), warehouse.table_path(name)
+    if spark.catalog.tableExists(table):
+        return table
+    has_history = path_exists(spark, location)
+    make_folder(spark, location)
     create_database(spark, warehouse)
     spark.sql(
-        f"""CREATE TABLE IF NOT EXISTS {warehouse.table(name)} ({feed.schema}, {DATE_KEYS_SCHEMA})
-        USING parquet PARTITIONED BY ({", ".join(DATE_KEYS)})
-        LOCATION {text_literal(warehouse.table_path(name))}"""
+        f"""CREATE TABLE IF NOT EXISTS {table} ({feed.schema}, {DATE_KEYS_SCHEMA})
+        USING parquet PARTITIONED BY ({", ".join(DATE_KEYS)}) LOCATION {text_literal(location)}"""
     )
-    return warehouse.table(name)
+    if has_history:
+        sync_partitions(spark, table)
+        if not spark.table(table).isEmpty():
+            evolve_schema(spark.read.option("mergeSchema", True).parquet(location), table)
+    return table
 
 
 def register_tables(spark: SparkSession, warehouse: Warehouse) -> dict[Feed, str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwatch.sources.feeds import DATE_KEYS
@@ -19,9 +20,13 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
-    return location.getFileSystem(settings).exists(location)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
 
 
 def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -72,3 +77,9 @@ def on_days(trips: DataFrame, days: Collection[int]) -> DataFrame:
 def between_days(trips: DataFrame, first: date, last: date) -> DataFrame:
     """The trips from ``first`` to ``last`` inclusive, pruned like ``on_days``."""
     return trips.where(f"{_DAY_NUMBER} BETWEEN {day_number(first)} AND {day_number(last)}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path behind a URI, for which PySpark has no API of its own."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
