@@ -1,0 +1,82 @@
+"""Merge micro-batches into a Parquet table, one month's partition at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripwatch.functions.frames import derive
+from tripwatch.sources.files import path_exists, read_folder, replace_partitions
+
+MONTH = "year_month"
+
+
+@dataclass(frozen=True)
+class MonthlyTable:
+    """A table at ``path``, partitioned by the month of its ``date_column``.
+
+    Rewriting a partition from its own rows cannot simply be repeated: a replayed batch would count
+    twice, or find a partition half swapped. So the new partitions first go to the ``pending``
+    folder under the batch's number, and are copied into the table from there. A replay that finds
+    them complete only repeats the copy. The folder holds one batch at a time.
+    """
+
+    path: str
+    pending: str
+    schema: str
+    date_column: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The stored rows, with their ``year_month``."""
+        return read_folder(spark, self.path, self._stored_schema)
+
+    def merge(
+        self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Replace the months that ``changes`` touch by ``combine`` of their old and new rows."""
+
+        def merged() -> DataFrame:
+            months = [row[0] for row in self._with_month(changes).select(MONTH).distinct().collect()]
+            stored = self.read(changes.sparkSession).where(F.col(MONTH).isin(months))
+            return combine(stored.drop(MONTH).unionByName(changes))
+
+        return self.rewrite(changes.sparkSession, batch_id, merged)
+
+    def rewrite(
+        self, spark: SparkSession, batch_id: int, new_rows: Callable[[], DataFrame]
+    ) -> DataFrame:
+        """Replace the months that ``new_rows`` covers, once per batch, and return their rows."""
+        staged = f"{self.pending}/batch={batch_id}"
+        if not (path_exists(spark, staged) and path_exists(spark, f"{self.pending}/_SUCCESS")):
+            rows = self._with_month(new_rows()).hint("rebalance", MONTH)
+            (
+                rows.withColumn("batch", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "static")
+                .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+                .partitionBy("batch", MONTH)
+                .parquet(self.pending)
+            )
+        months = read_folder(spark, staged, self._stored_schema)
+        replace_partitions(months, self.path, [MONTH])
+        return months
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, {MONTH} INT"
+
+    def _with_month(self, df: DataFrame) -> DataFrame:
+        return with_month(df, self.date_column)
+
+
+def with_month(df: DataFrame, date_column: str) -> DataFrame:
+    """Add the partition key: the number ``yyyymm``, or 0 for a row without a date."""
+    return derive(df, **{MONTH: f"coalesce(year({date_column}) * 100 + month({date_column}), 0)"})
+
+
+def read_monthly(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A monthly table's rows, without the partition key."""
+    return read_folder(spark, path, schema).drop(MONTH)
