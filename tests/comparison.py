@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tripwatch.session import in_parallel
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -26,8 +29,20 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
-    assert_same_table(df.toArrow(), run_sql(sql, data_dir))
+def assert_query_matches_sql(
+    spark: SparkSession,
+    query: Callable[[SparkSession, str], DataFrame],
+    sql: str,
+    data_dirs: Iterable[str],
+) -> None:
+    def compare(data_dir: str) -> None:
+        try:
+            assert_same_table(query(spark, data_dir).toArrow(), run_sql(sql, data_dir))
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    in_parallel(spark, compare, data_dirs)
 
 
 def assert_same_frame(actual: DataFrame, expected: DataFrame) -> None:
@@ -67,6 +82,6 @@ def _same(found: object, wanted: object) -> bool:
 
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding noise in doubles can hardly change the order."""
-    exact = [(0,) if cell is None else (1,) if isinstance(cell, float) else (2, cell) for cell in row]
+    exact = [(cell is None, 0 if isinstance(cell, float | None) else cell) for cell in row]
     doubles = [cell for cell in row if isinstance(cell, float)]
     return exact, [(1, 0) if math.isnan(cell) else (0, cell) for cell in doubles]
