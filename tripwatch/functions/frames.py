@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tripwatch.functions.literals import quoted
+from tripwatch.functions.numbers import is_finite
 
 
 def named(**expressions: str) -> list[Column]:
@@ -41,6 +42,12 @@ def double_columns(df: DataFrame) -> list[str]:
     return [name for name, data_type in df.dtypes if data_type == "double"]
 
 
+def finite_measures(df: DataFrame) -> DataFrame:
+    """The double columns alone, with null for NaN and infinities, and 0.0 for -0.0."""
+    names = map(quoted, double_columns(df))
+    return df.selectExpr(*(f"IF({is_finite(name)}, {name} + 0D, NULL) AS {name}" for name in names))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` with null matching null, keeping the left side's key columns."""
     twins = {key: f"_right_{key}" for key in keys}

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from tripwatch.functions.literals import double_literal
+
 # Added to limits so that floating-point noise never tips a value over one.
 TOLERANCE = 1e-9
 
@@ -21,3 +25,14 @@ def array_median(values: str) -> str:
 def log_bucket(value: str, steps: int) -> str:
     """An order-preserving bucket number for a finite value, with ``steps`` buckets per factor e."""
     return f"int(floor(signum({value}) * log1p(abs({value})) * {steps}))"
+
+
+def approx_quantiles(value: str, shares: Iterable[float], sketch_size: int = 8000) -> str:
+    """An aggregate: the array of a double's quantiles from a KLL sketch, or null without values.
+
+    Each quantile is a value that occurs. Up to ``sketch_size`` values it is exact; beyond, at the
+    default size, its rank is off by less than 0.04% of the values with 99% confidence.
+    """
+    sketch = f"kll_sketch_agg_double({value}, {sketch_size})"
+    ranks = ", ".join(map(double_literal, shares))
+    return f"IF(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, array({ranks})), NULL)"

@@ -8,22 +8,32 @@ deviations, which outliers barely move, and are applied as a plain expression.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripwatch.functions.frames import derive, named
-from tripwatch.functions.literals import double_literal
+from tripwatch.functions.literals import constant_rows, double_literal
 from tripwatch.functions.numbers import log_bucket
 
 # Beyond these limits a reading says more about the meter than about the trip, and counts as 0.
-_TARIFF = "IF(RatecodeID BETWEEN 1 AND 6, int(RatecodeID), 0)"
-_MILES = "IF(trip_distance BETWEEN 0 AND 150, trip_distance, 0)"
-_MINUTES = "IF(trip_duration <= 300, trip_duration, 0)"
-# Trips with different usable readings get different rates: without miles, minutes must say it all.
-_READINGS = f"int({_MILES} > 0) + 2 * int({_MINUTES} > 0)"
+_READINGS = {
+    "miles": "IF(trip_distance >= 0 AND trip_distance <= 150, trip_distance, 0)",
+    "minutes": "IF(trip_duration <= 300, trip_duration, 0)",
+}
+# Rates are learned per tariff (0 if unknown) and per combination of usable readings: without
+# miles, the minutes must explain the whole fare.
+_TARIFFS, _COMBINATIONS = 7, 4
+_SEGMENT = {
+    "tariff": f"IF(RatecodeID > 0 AND RatecodeID < {_TARIFFS}, int(RatecodeID), 0)",
+    "usable": "int(miles > 0) + 2 * int(minutes > 0)",
+}
+_RATES_SCHEMA = "base DOUBLE, per_mile DOUBLE, per_minute DOUBLE"
 
 _CELL_STEPS = 4
 _MIN_TRIPS = 10
@@ -32,61 +42,60 @@ _REWEIGHTINGS = 50
 _SMALLEST_RESIDUAL = 0.01
 
 
-@dataclass(frozen=True)
-class Rates:
+class Rates(NamedTuple):
     base: float
     per_mile: float = 0.0
     per_minute: float = 0.0
 
-    def price(self) -> str:
-        base, mile, minute = map(double_literal, (self.base, self.per_mile, self.per_minute))
-        return f"greatest(0D, {base} + {mile} * {_MILES} + {minute} * {_MINUTES})"
 
+def fit_fares(trips: DataFrame) -> list[Rates]:
+    """Learn the rates of every segment from clean metered trips; without trips, there are none.
 
-@dataclass(frozen=True)
-class FareModel:
-    """Conditions on a trip and their rates, most specific first. Empty if nothing was learned."""
-
-    segments: tuple[tuple[str, Rates], ...]
-
-    def expected_fare(self) -> str:
-        cases = " ".join(f"WHEN {test} THEN {rates.price()}" for test, rates in self.segments)
-        return f"CASE {cases} END" if cases else "double(NULL)"
-
-
-def fit_fares(trips: DataFrame) -> FareModel:
-    """Learn rates from clean metered trips. A thinly used tariff takes those of all tariffs."""
-    measures = {"miles": _MILES, "minutes": _MINUTES, "fare": "fare_amount"}
-    grid = {f"{name}_cell": log_bucket(value, _CELL_STEPS) for name, value in measures.items()}
-    means = {name: f"avg({value})" for name, value in measures.items()}
-    summary = trips.groupBy(*named(tariff=_TARIFF, readings=_READINGS, **grid))
-    cells = summary.agg(*named(trips="count(*)", **means)).toArrow().to_pandas()
+    A thinly used tariff takes the rates of all tariffs together, or failing that the median fare.
+    """
+    measures = ("miles", "minutes", "fare_amount")
+    grid = {f"{name}_cell": log_bucket(name, _CELL_STEPS) for name in measures}
+    summary = named(trips="count(*)", **{name: f"avg({name})" for name in measures})
+    grouped = _with_features(trips).groupBy(*_SEGMENT, *named(**grid)).agg(*summary)
+    cells = grouped.toArrow().to_pandas().sort_values([*_SEGMENT, *grid])
     if cells.empty:
-        return FareModel(())
-    cells = cells.sort_values(["tariff", "readings", *grid])
+        return []
 
-    candidates = [
-        (f"{_READINGS} = {readings} AND {_TARIFF} = {tariff}", group)
-        for (readings, tariff), group in cells.groupby(["readings", "tariff"])
+    def fit_or(fallback: Rates, group: pd.DataFrame) -> Rates:
+        return _fit(group) if group.trips.sum() >= _MIN_TRIPS else fallback
+
+    groups = [cells[cells.usable == usable] for usable in range(_COMBINATIONS)]
+    pooled = [fit_or(Rates(_median_fare(cells)), group) for group in groups]
+    return [
+        fit_or(fallback, group[group.tariff == tariff])
+        for (group, fallback), tariff in product(zip(groups, pooled), range(_TARIFFS))
     ]
-    candidates += [(f"{_READINGS} = {key}", group) for key, group in cells.groupby("readings")]
-    fitted = [(test, _fit(group)) for test, group in candidates if group.trips.sum() >= _MIN_TRIPS]
-    return FareModel((*fitted, ("true", Rates(_median_fare(cells)))))
 
 
 def flag_fares(
-    trips: DataFrame, model: FareModel, min_error: float = 10.0, min_share: float = 0.5
+    trips: DataFrame, rates: Sequence[Rates], min_error: float = 10.0, min_share: float = 0.5
 ) -> DataFrame:
     """Add ``expected_fare``, and ``is_outlier`` for fares off by more than both limits."""
+    table = constant_rows([segment._asdict() for segment in rates], _RATES_SCHEMA)
+    price = "rates.base + rates.per_mile * miles + rates.per_minute * minutes"
     allowed = f"greatest({double_literal(min_error)}, {double_literal(min_share)} * expected_fare)"
-    priced = derive(trips, expected_fare=model.expected_fare())
-    return derive(priced, is_outlier=f"(abs(fare_amount - expected_fare) > {allowed}) IS TRUE")
+    return (
+        _with_features(trips)
+        .withColumn("rates", F.get(table, F.expr(f"usable * {_TARIFFS} + tariff")))
+        .transform(derive, expected_fare=f"IF(rates IS NULL, NULL, greatest(0D, {price}))")
+        .transform(derive, is_outlier=f"(abs(fare_amount - expected_fare) > {allowed}) IS TRUE")
+        .drop(*_READINGS, *_SEGMENT, "rates")
+    )
+
+
+def _with_features(trips: DataFrame) -> DataFrame:
+    return derive(derive(trips, **_READINGS), **_SEGMENT)
 
 
 def _fit(cells: pd.DataFrame) -> Rates:
     """Iteratively reweighted least squares, starting from the median so no outlier leads."""
     design = np.column_stack([np.ones(len(cells)), cells.miles, cells.minutes])
-    fares, trips = cells.fare.to_numpy(), cells.trips.to_numpy()
+    fares, trips = cells.fare_amount.to_numpy(), cells.trips.to_numpy()
     rates = np.array([_median_fare(cells), 0.0, 0.0])
     for _ in range(_REWEIGHTINGS):
         scale = np.sqrt(trips / np.maximum(np.abs(fares - design @ rates), _SMALLEST_RESIDUAL))
@@ -95,4 +104,4 @@ def _fit(cells: pd.DataFrame) -> Rates:
 
 
 def _median_fare(cells: pd.DataFrame) -> float:
-    return float(np.quantile(cells.fare, 0.5, weights=cells.trips, method="inverted_cdf"))
+    return float(np.quantile(cells.fare_amount, 0.5, weights=cells.trips, method="inverted_cdf"))

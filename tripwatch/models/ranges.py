@@ -7,9 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tripwatch.functions.frames import double_columns, named
+from tripwatch.functions.frames import finite_measures, named
 from tripwatch.functions.literals import constant_rows, quoted
-from tripwatch.functions.numbers import is_finite
+from tripwatch.functions.numbers import approx_quantiles, is_finite
 from tripwatch.operators.checks import Check, rule_column_values
 from tripwatch.operators.cleaning import with_trip_times
 from tripwatch.sources.feeds import detect_dataset
@@ -29,18 +29,17 @@ def propose_ranges(raw: DataFrame, before: date, tail: float = 0.003) -> list[Pr
     """For each double column, the range that leaves a ``tail`` of its finite values on each side.
 
     Only trips picked up ``before`` that date count. Both bounds are values that occur, found by
-    quantile sketches whose error is a tenth of the tail.
+    quantile sketches in one scan.
     """
-    columns = double_columns(raw)
-    summaries = []
-    for name in columns:
-        finite = f"IF({is_finite(quoted(name))}, {quoted(name)}, NULL)"
-        bounds = f"percentile_approx({finite}, array({tail}, {1 - tail}), {round(10 / tail)})"
-        summaries.append(f"(count({finite}) AS size, {bounds} AS bounds)")
-    training = with_trip_times(raw).where(f"{detect_dataset(raw).pickup} < TIMESTAMP_NTZ '{before}'")
-    found = training.selectExpr(f"array({', '.join(summaries)})").collect()[0][0]
+    is_training = f"{detect_dataset(raw).pickup} < TIMESTAMP_NTZ '{before}'"
+    values = finite_measures(with_trip_times(raw).where(is_training))
+    summaries = [
+        f"(count({name}) AS size, {approx_quantiles(name, (tail, 1 - tail))} AS bounds)"
+        for name in map(quoted, values.columns)
+    ]
+    [found] = values.selectExpr(*summaries).collect()
     proposals = []
-    for name, (size, bounds) in zip(columns, found):
+    for name, (size, bounds) in zip(values.columns, found):
         if size:
             rule = rule_column_values(name, *bounds, name=f"{name}_usual")
             note = f"Learned from {size} values before {before}"

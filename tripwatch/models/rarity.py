@@ -19,26 +19,32 @@ from tripwatch.operators.trips import common_columns
 from tripwatch.session import broadcast_if_small
 from tripwatch.sources.feeds import FHVH, detect_dataset
 
-# The bin of null, NaN and infinite values. No finite value's bin comes near it.
+_MEASURES = ("miles", "minutes", "fare", "tip", "other_charges")
+_BIN_STEPS = 3
+# The bin of null, NaN and infinite values.
 _UNKNOWN = -(2**31)
-# The surprise of a combination that training never saw, more than any seen one can have.
+# The surprise of a combination that training never saw, more than a seen one has in practice.
 _UNSEEN_SURPRISE = 40.0
 
+_BINS = {
+    "anything": "0",
+    "origin": "pickup_zone",
+    "destination": "dropoff_zone",
+    "weekend": "weekday(pickup_date) >= 5",
+    "hour": "hour(pickup_at)",
+    **{name: f"IF({is_finite(name)}, {log_bucket(name, _BIN_STEPS)}, NULL)" for name in _MEASURES},
+}
 
-def _bin(value: str, steps: int) -> str:
-    return f"IF({is_finite(value)}, {log_bucket(value, steps)}, {_UNKNOWN})"
-
-
-# Each aspect of a trip: what is taken as given, and what is then observed.
+# Each aspect of a trip: the bin that is taken as given, and the one that is then observed.
 ASPECTS = {
-    "pickup_zone": ("0", "pickup_zone"),
-    "dropoff_zone": ("0", "dropoff_zone"),
-    "time_of_day": ("int(weekday(pickup_date) >= 5)", "hour(pickup_at)"),
-    "distance": ("pickup_zone", _bin("miles", 2)),
-    "duration": (_bin("miles", 3), _bin("minutes", 3)),
-    "fare": (_bin("miles", 3), _bin("fare", 4)),
-    "tip": (_bin("fare", 2), _bin("tip", 2)),
-    "other_charges": (_bin("fare", 2), _bin("other_charges", 2)),
+    "pickup_zone": ("anything", "origin"),
+    "dropoff_zone": ("anything", "destination"),
+    "time_of_day": ("weekend", "hour"),
+    "distance": ("origin", "miles"),
+    "duration": ("miles", "minutes"),
+    "fare": ("miles", "fare"),
+    "tip": ("fare", "tip"),
+    "other_charges": ("fare", "other_charges"),
 }
 
 
@@ -56,19 +62,19 @@ def trip_features(trips: DataFrame) -> DataFrame:
 
 
 def learn_patterns(features: DataFrame) -> DataFrame:
-    """The model: a ``surprise`` per ``dataset``, ``aspect``, ``given`` bin and ``observed`` bin.
+    """The model: a ``surprise`` per ``dataset``, ``aspect`` number, ``given`` and ``observed`` bin.
 
     Surprise is the negative log probability of the observation, less the aspect's average, so an
     aspect with many equally likely values weighs no more than one with few. A trip is left out of
     its own count, and thin histograms lean on the aspect's overall frequencies.
     """
     pairs = ", ".join(
-        f"({_key(given)} AS given, {_key(observed)} AS observed)"
-        for given, observed in ASPECTS.values()
+        f"({given}_bin AS given, {observed}_bin AS observed)" for given, observed in ASPECTS.values()
     )
     aspect = ("dataset", "aspect")
     cells = (
-        features.selectExpr("dataset", f"posexplode(array({pairs})) AS (aspect, bins)")
+        _with_bins(features)
+        .selectExpr("dataset", f"posexplode(array({pairs})) AS (aspect, bins)")
         .groupBy(*aspect, "bins.given", "bins.observed")
         .agg(*named(trips="count(*)"))
     )
@@ -78,18 +84,11 @@ def learn_patterns(features: DataFrame) -> DataFrame:
         "observed_trips": F.sum("trips").over(Window.partitionBy(*aspect, "observed")),
     }
     average = F.expr("sum(trips * rarity / all_trips)").over(Window.partitionBy(*aspect))
-    names = ", ".join(f"'{name}'" for name in ASPECTS)
     return (
         cells.withColumns(margins)
         .transform(derive, rarity="-ln((trips - 1 + observed_trips / all_trips) / given_trips)")
         .withColumn("average", average)
-        .selectExpr(
-            "dataset",
-            f"array({names})[aspect] AS aspect",
-            "given",
-            "observed",
-            "greatest(rarity - average, 0D) AS surprise",
-        )
+        .selectExpr(*aspect, "given", "observed", "greatest(rarity - average, 0D) AS surprise")
     )
 
 
@@ -98,14 +97,15 @@ def score_trips(features: DataFrame, patterns: DataFrame, threshold: float = 10.
 
     A score of 10 means that a trip is about e**10, or 20,000, times rarer than a typical one.
     """
-    patterns = broadcast_if_small(patterns)
-    scored = features
-    for name, (given, observed) in ASPECTS.items():
-        lookup = patterns.where(f"aspect = '{name}'").selectExpr(
-            "dataset", "given", "observed", f"surprise AS {name}_surprise"
-        )
-        keyed = derive(scored, given=_key(given), observed=_key(observed))
-        scored = keyed.join(lookup, ["dataset", "given", "observed"], "left")
+    # With one number as their key, all aspects share a single lookup table.
+    cell = "xxhash64(dataset, {}, {}, {})"
+    lookup = broadcast_if_small(
+        patterns.select(*named(_cell=cell.format("aspect", "given", "observed")), "surprise")
+    )
+    scored = _with_bins(features)
+    for number, (name, (given, observed)) in enumerate(ASPECTS.items()):
+        keyed = derive(scored, _cell=cell.format(number, f"{given}_bin", f"{observed}_bin"))
+        scored = keyed.join(lookup.toDF("_cell", f"{name}_surprise"), "_cell", "left")
     unseen = double_literal(_UNSEEN_SURPRISE)
     surprises = {name: f"coalesce({name}_surprise, {unseen})" for name in ASPECTS}
     causes = " ".join(f"WHEN {surprise} THEN '{name}'" for name, surprise in surprises.items())
@@ -120,5 +120,6 @@ def score_trips(features: DataFrame, patterns: DataFrame, threshold: float = 10.
     )
 
 
-def _key(value: str) -> str:
-    return f"coalesce({value}, {_UNKNOWN})"
+def _with_bins(features: DataFrame) -> DataFrame:
+    bins = {f"{name}_bin": f"coalesce(int({value}), {_UNKNOWN})" for name, value in _BINS.items()}
+    return derive(features, **bins)

@@ -42,12 +42,11 @@ def latest_entries(log: DataFrame) -> DataFrame:
 
     This is an aggregation, so a date that was republished endlessly shrinks before the shuffle.
     """
-    winners = log.groupBy(*SERIES, "run_date").agg(
-        *named(winner="max(struct(published_at, entry_id, value))")
-    )
-    return winners.select(
-        *SERIES, "run_date", "winner.value", "winner.published_at", "winner.entry_id"
-    )
+    key = (*SERIES, "run_date")
+    # Spark sorts to aggregate a struct; a leading hash spares it most comparisons of the text keys.
+    entries = log.groupBy(F.xxhash64(*key), *key)
+    winners = entries.agg(*named(winner="max(struct(published_at, entry_id, value))"))
+    return winners.select(*key, "winner.value", "winner.published_at", "winner.entry_id")
 
 
 def usable_points(history: DataFrame) -> DataFrame:

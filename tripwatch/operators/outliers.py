@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwatch.functions.frames import derive, named
@@ -59,11 +59,11 @@ def clip_fares(
     fares = histogram(trips, ["pickup_zone"], "fare")
     sizes = named(trips="sum(weight)", is_large=f"count(*) > {max_fares_per_task}")
     zones = broadcast_if_small(fares.groupBy("pickup_zone").agg(*sizes))
-    fares = fares.join(zones, "pickup_zone")
-    clipped = _clip_in_tasks(fares.where("NOT is_large"), k, max_passes)
-    if not zones.where("is_large").isEmpty():
-        clipped = clipped.unionByName(_clip_across_tasks(fares.where("is_large"), k, max_passes))
-    return clipped
+    small, large = zones.where("NOT is_large"), zones.where("is_large")
+    clipped = _clip_in_tasks(fares.join(small, "pickup_zone"), k, max_passes)
+    if large.isEmpty():
+        return clipped
+    return clipped.unionByName(_clip_across_tasks(fares, large, k, max_passes))
 
 
 def _clip_in_tasks(fares: DataFrame, k: float, max_passes: int) -> DataFrame:
@@ -85,42 +85,48 @@ def _clip_in_tasks(fares: DataFrame, k: float, max_passes: int) -> DataFrame:
     )
 
 
-def _clip_across_tasks(fares: DataFrame, k: float, max_passes: int) -> DataFrame:
-    """Narrow each zone's range of kept fares, one pass for all zones at a time."""
-    ranges = fares.groupBy("pickup_zone").agg(
-        *named(low="min(value)", high="max(value)", rounds="0")
-    )
+def _clip_across_tasks(fares: DataFrame, zones: DataFrame, k: float, max_passes: int) -> DataFrame:
+    """Narrow the range of fares that each of ``zones`` keeps, one pass for all at a time."""
+    ranges = derive(zones, low="double('-inf')", high="double('inf')", rounds="0")
+    has_extremes = "min_fare < max_fare AND (min_fare < low OR max_fare > high)"
     while True:
-        kept = fares.join(broadcast_if_small(ranges), "pickup_zone").where(
-            "value BETWEEN low AND high"
-        )
-        zones = materialize(_propose_ranges(kept, k, max_passes))
+        kept = fares.join(ranges, "pickup_zone").where("value BETWEEN low AND high")
+        proposed = _propose_ranges(kept, k)
+        zones = materialize(derive(proposed, narrows=f"rounds < {max_passes} AND {has_extremes}"))
         if zones.where("narrows").isEmpty():
             return zones.drop("low", "high", "narrows")
-        ranges = zones.selectExpr(
-            "pickup_zone",
-            "IF(narrows, greatest(low, min_fare), min_fare) AS low",
-            "IF(narrows, least(high, max_fare), max_fare) AS high",
-            "rounds + int(narrows) AS rounds",
+        narrowed = named(
+            low="IF(narrows, greatest(low, min_fare), min_fare)",
+            high="IF(narrows, least(high, max_fare), max_fare)",
+            rounds="rounds + int(narrows)",
         )
+        ranges = broadcast_if_small(zones.select("pickup_zone", "trips", *narrowed))
+
 
+def _propose_ranges(kept: DataFrame, k: float) -> DataFrame:
+    """Each zone's statistics and the range, ``low`` to ``high``, that its next pass would keep.
 
-def _propose_ranges(kept: DataFrame, k: float, max_passes: int) -> DataFrame:
-    """Each zone's statistics, its next range and whether that range removes anything."""
-    means = kept.groupBy("pickup_zone").agg(*named(mean_fare="sum(value * weight) / sum(weight)"))
-    variance = "try_divide(sum(weight * pow(value - mean_fare, 2)), sum(weight) - 1)"
+    Spark has no weighted variance. Fares of equal weight get its plain, numerically stable one,
+    and those few groups are then pooled.
+    """
+    zone = ("pickup_zone", "trips", "rounds")
+    moments = named(
+        size="sum(weight)",
+        mean="avg(value)",
+        variance="var_pop(value)",
+        least="min(value)",
+        most="max(value)",
+    )
+    whole = Window.partitionBy(*zone)
+    mean = F.expr("sum(size * mean)").over(whole) / F.sum("size").over(whole)
+    groups = kept.groupBy(*zone, "weight").agg(*moments).withColumn("mean_fare", mean)
+    variance = "try_divide(sum(size * (variance + pow(mean - mean_fare, 2))), sum(size) - 1)"
     reach = f"({double_literal(k)} * sqrt({variance}) + {double_literal(TOLERANCE)})"
     statistics = named(
-        kept_trips="sum(weight)",
-        min_fare="min(value)",
-        max_fare="max(value)",
+        kept_trips="sum(size)",
+        min_fare="min(least)",
+        max_fare="max(most)",
         low=f"mean_fare - {reach}",
         high=f"mean_fare + {reach}",
     )
-    zones = (
-        kept.join(broadcast_if_small(means), "pickup_zone")
-        .groupBy("pickup_zone", "trips", "rounds", "mean_fare")
-        .agg(*statistics)
-    )
-    has_extremes = "min_fare < max_fare AND (min_fare < low OR max_fare > high)"
-    return derive(zones, narrows=f"rounds < {max_passes} AND {has_extremes}")
+    return groups.groupBy(*zone, "mean_fare").agg(*statistics)

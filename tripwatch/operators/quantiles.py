@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tripwatch.functions.frames import add_up, derive, named
 from tripwatch.functions.literals import double_literal
 from tripwatch.functions.numbers import log_bucket
-from tripwatch.session import materialize
+from tripwatch.session import materialize_table
 
 # Neighbouring buckets differ by about 1.6%.
 _BUCKET_STEPS = 64
@@ -25,7 +25,8 @@ _BUCKET_STEPS = 64
 
 def histogram(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Count each key's distinct values of ``column``, and store the counts for repeated use."""
-    return materialize(df.groupBy(*keys, *named(value=column)).agg(*named(weight="count(*)")))
+    counts = df.groupBy(*keys, *named(value=column)).agg(*named(weight="count(*)"))
+    return materialize_table(counts)
 
 
 def running_weight(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwatch.functions.frames import double_columns, named
+from tripwatch.functions.frames import finite_measures, named
 from tripwatch.functions.literals import double_literal, quoted, text_literal
-from tripwatch.functions.numbers import is_finite
+from tripwatch.functions.numbers import approx_quantiles
 from tripwatch.operators.trips import HAS_ROUTE, with_feed_and_date
 from tripwatch.sources.feeds import detect_dataset
 
 MONITORED_MEASURES = ("fare_amount", "trip_distance", "trip_duration")
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def summarize_routes(trips: DataFrame, precision: int = 14) -> DataFrame:
@@ -43,25 +44,21 @@ def count_routes(summaries: DataFrame) -> DataFrame:
     )
 
 
-def daily_quantiles(
-    trips: DataFrame, columns: Sequence[str] = MONITORED_MEASURES, accuracy: int = 1000
-) -> DataFrame:
-    """``p50``, ``p90`` and ``p99`` of a clean feed's ``columns`` per pickup date.
-
-    Each is a value that occurs, and its rank is off by at most ``1 / accuracy`` of the day's trips.
-    """
+def daily_quantiles(trips: DataFrame, columns: Sequence[str] = MONITORED_MEASURES) -> DataFrame:
+    """Approximate ``p50``, ``p90`` and ``p99`` of a clean feed's ``columns`` per pickup date."""
     sketches = ", ".join(
         f"({text_literal(name)} AS column_name, "
-        f"percentile_approx(double({quoted(name)}), array(0.5, 0.9, 0.99), {accuracy}) AS found)"
+        f"{approx_quantiles(f'double({quoted(name)})', _QUANTILES.values())} AS found)"
         for name in columns
     )
     day = ("dataset", "run_date")
+    quantiles = [f"found[{position}] AS {name}" for position, name in enumerate(_QUANTILES)]
     return (
         with_feed_and_date(trips)
         .groupBy(*day)
         .agg(*named(trips="count(*)", sketches=f"array({sketches})"))
         .selectExpr(*day, "trips", "inline(sketches)")
-        .select(*day, "column_name", "trips", *named(p50="found[0]", p90="found[1]", p99="found[2]"))
+        .selectExpr(*day, "column_name", "trips", *quantiles)
     )
 
 
@@ -73,16 +70,14 @@ def frequent_values(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     cut = 0.75 * min_share
     candidates, tracked = math.ceil(2 / cut), math.ceil(40 / min_share)
-    sketches = []
-    for name in double_columns(raw):
-        finite = is_finite(quoted(name))
-        # Adding zero turns -0.0 into 0.0, which the sketch would otherwise tell apart.
-        top = f"approx_top_k({quoted(name)} + 0D, {candidates}, {tracked}) FILTER (WHERE {finite})"
-        sketches.append(
-            f"({text_literal(name)} AS column_name, count_if({finite}) AS finite_rows, {top} AS top)"
-        )
+    values = finite_measures(raw)
+    sketches = ", ".join(
+        f"({text_literal(name)} AS column_name, count({quoted(name)}) AS finite_rows, "
+        f"approx_top_k({quoted(name)}, {candidates}, {tracked}) AS top)"
+        for name in values.columns
+    )
     return (
-        raw.agg(*named(sketches=f"array({', '.join(sketches)})"))
+        values.agg(*named(sketches=f"array({sketches})"))
         .selectExpr("inline(sketches)")
         .selectExpr(
             f"'{detect_dataset(raw).name}' AS dataset",
@@ -90,5 +85,5 @@ def frequent_values(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
             "inline(top) AS (value, estimated_rows)",
             "finite_rows",
         )
-        .where(f"estimated_rows >= {double_literal(cut)} * finite_rows")
+        .where(f"value IS NOT NULL AND estimated_rows >= {double_literal(cut)} * finite_rows")
     )

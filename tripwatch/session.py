@@ -44,13 +44,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage, where it outlives any executor."""
+    """Compute a summary once into shared storage, where it outlives any executor."""
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(scratch_path(df.sparkSession, "checkpoints"))
     return df.checkpoint()
 
 
+def materialize_table(df: DataFrame) -> DataFrame:
+    """``materialize`` for rows that may be many: as Parquet, they are far faster to read again."""
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Prepare narrow, fixed-width rows as the lookup side of a join.
 
