@@ -74,10 +74,17 @@ def cast_timestamps(df: DataFrame, columns: Iterable[str]) -> DataFrame:
             raise ValueError(f"the time column {name} is missing")
         value = quoted(field.name)
         if isinstance(field.dataType, StringType):
-            casts[field.name] = F.expr(parse_time(value))
+            casts[value] = parse_time(value)
         elif not isinstance(field.dataType, TimestampNTZType):
-            casts[field.name] = F.expr(f"CAST({value} AS TIMESTAMP_NTZ)")
-    return df.withColumns(casts) if casts else df
+            casts[value] = f"CAST({value} AS TIMESTAMP_NTZ)"
+    if not casts:
+        return df
+    # Catalyst would copy a plain projection into every later filter and parse each text many
+    # times over. It does not look through a generator, even one that yields a single row.
+    times = ", ".join(f"{cast} AS {name}" for name, cast in casts.items())
+    converted = df.selectExpr("*", f"explode(array(struct({times}))) AS _times")
+    names = map(quoted, df.columns)
+    return converted.selectExpr(*(f"_times.{name}" if name in casts else name for name in names))
 
 
 def add_date_parts(df: DataFrame, time_column: str) -> DataFrame:

@@ -28,11 +28,9 @@ def route_outliers(trips: DataFrame, min_trips: int = 8, k: float = 3.0) -> Data
     """
     routed = trips.where(HAS_ROUTE)
     reach = f"{double_literal(k)} * (q3 - q1)"
-    fences = (
-        exact_quantiles(routed, ROUTE, "fare", {"q1": 0.25, "q3": 0.75})
-        .where(f"total >= {min_trips}")
-        .select(*ROUTE, *named(route_trips="total", lower=f"q1 - {reach}", upper=f"q3 + {reach}"))
-    )
+    quartiles = exact_quantiles(routed, ROUTE, "fare", {"q1": 0.25, "q3": 0.75}, min_trips)
+    limits = named(route_trips="total", lower=f"q1 - {reach}", upper=f"q3 + {reach}")
+    fences = quartiles.select(*ROUTE, *limits)
     slack = double_literal(_FARE_SLACK)
     return (
         routed.selectExpr(*ROUTE, "pickup_at", "dropoff_at", "fare AS fare_amount")

@@ -31,32 +31,54 @@ def histogram(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
 def running_weight(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to a histogram its key's ``total`` weight and that ``below`` and ``through`` a value."""
-    bucket = [*keys, "_bucket"]
-    rows = derive(counts, _bucket=log_bucket("value", _BUCKET_STEPS))
-    group = Window.partitionBy(*keys)
-    offsets = add_up(rows, bucket, ["weight"]).select(
-        *bucket,
-        (F.sum("weight").over(group.orderBy("_bucket")) - F.col("weight")).alias("_offset"),
-        F.sum("weight").over(group).alias("total"),
-    )
-    within_bucket = F.sum("weight").over(Window.partitionBy(*bucket).orderBy("value"))
-    return (
-        rows.withColumn("_within", within_bucket)
-        .join(offsets, bucket)
-        .transform(derive, below="_offset + _within - weight", through="_offset + _within")
-        .drop("_bucket", "_offset", "_within")
-    )
+    return _rank_within(counts, _rank_buckets(counts, keys), keys)
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
+    df: DataFrame,
+    keys: Sequence[str],
+    column: str,
+    quantiles: Mapping[str, float],
+    min_rows: int = 1,
 ) -> DataFrame:
-    """Per key: its ``total`` rows and the named quantiles, interpolated linearly."""
-    results = {}
+    """Per key with ``min_rows``: its ``total`` rows and the named quantiles, interpolated linearly.
+
+    Only the few buckets that hold a wanted position are sorted at all.
+    """
+    wanted, results = [], {}
     for name, share in quantiles.items():
-        position = f"{double_literal(share)} * (total - 1)"
+        position = f"({double_literal(share)} * (total - 1))"
+        wanted.append(f"_start <= ceil({position}) AND _end > floor({position})")
         lower = f"min(value) FILTER (WHERE through > floor({position}))"
         upper = f"min(value) FILTER (WHERE through > ceil({position}))"
-        results[name] = f"{lower} + ({position}) % 1 * ({upper} - {lower})"
-    ranked = running_weight(histogram(df, keys, column), keys)
-    return ranked.groupBy(*keys, "total").agg(*named(**results))
+        results[name] = f"{lower} + {position} % 1 * ({upper} - {lower})"
+    counts = histogram(df, keys, column)
+    buckets = _rank_buckets(counts, keys).where(f"total >= {min_rows}").where(" OR ".join(wanted))
+    return _rank_within(counts, buckets, keys).groupBy(*keys, "total").agg(*named(**results))
+
+
+def _rank_buckets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sorted positions, from ``_start`` up to ``_end``, that each bucket takes in its group."""
+    group = Window.partitionBy(*keys)
+    sums = {
+        "_end": F.sum("weight").over(group.orderBy("_bucket")),
+        "total": F.sum("weight").over(group),
+    }
+    buckets = add_up(_with_bucket(counts), [*keys, "_bucket"], ["weight"]).withColumns(sums)
+    return buckets.selectExpr(*keys, "_bucket", "_end - weight AS _start", *sums)
+
+
+def _rank_within(counts: DataFrame, buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    bucket = [*keys, "_bucket"]
+    within = F.sum("weight").over(Window.partitionBy(*bucket).orderBy("value"))
+    return (
+        _with_bucket(counts)
+        .join(buckets, bucket)
+        .withColumn("_within", within)
+        .transform(derive, below="_start + _within - weight", through="_start + _within")
+        .drop("_bucket", "_start", "_end", "_within")
+    )
+
+
+def _with_bucket(counts: DataFrame) -> DataFrame:
+    return derive(counts, _bucket=log_bucket("value", _BUCKET_STEPS))

@@ -1,6 +1,6 @@
 """Incremental jobs over a landing folder, on Structured Streaming.
 
 Trips and metrics arrive weeks late, so no watermark would be right, and a state store without one
-grows for ever. These jobs keep their state in their partitioned output instead: a batch reads and
-writes only the partitions that it touches, and every job can replay a batch without harm.
+grows for ever. These jobs keep their state in their partitioned output instead: a batch rewrites
+only the partitions that it can change, and every job can replay a batch without harm.
 """

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,13 +48,14 @@ def ingest_distinct(spark: SparkSession, landing: Landing, feed: Feed, output: s
     """Like ``ingest_incremental``, but store each clean row once, however late its copies come.
 
     A copy has the same pickup date as its original, so a batch is compared with the stored rows of
-    its own days only. A replayed batch finds its rows already stored.
+    its own days only.
     """
 
-    def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        stored = on_days(read_ingested(batch.sparkSession, output, feed), days_of(batch))
-        unseen = join_null_safe(batch.distinct(), stored, batch.columns, "left_anti")
-        cluster_by_day(unseen).write.mode("append").partitionBy(*DATE_KEYS).parquet(output)
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        stored = read_folder(batch.sparkSession, output, f"{feed.clean_schema}, batch BIGINT")
+        earlier = on_days(stored.where(f"batch != {batch_id}"), days_of(batch))
+        unseen = join_null_safe(batch.distinct(), earlier, batch.columns, "left_anti")
+        _append_batch(cluster_by_day(unseen), output, batch_id, DATE_KEYS)
 
     trips = clean_trips(landing.rows(spark, feed.schema))
     landing.run(trips.writeStream.foreachBatch(append_unseen))
@@ -64,21 +67,18 @@ def ingest_mixed(spark: SparkSession, landing: Landing, output: str) -> None:
     A file's own columns decide its feed, so the stream carries paths and only the files' footers
     are read to sort them. Trips take their feed's declared columns and types. Files of no known
     feed are listed by ``read_unrecognised`` and hold nothing up.
-
-    Below each day, a batch writes to a folder of its own, which a replay overwrites.
     """
 
     def route(batch: DataFrame, batch_id: int) -> None:
         layouts = _sort_files(spark, [row.path for row in batch.collect()])
 
         def store(feed: Feed | None) -> None:
-            if feed is None:
-                strangers = [path for paths in layouts[None].values() for path in paths]
-                rows, name, keys = batch.where(F.col("path").isin(strangers)), _UNRECOGNISED, ()
+            if feed:
+                trips = _clean_files(spark, feed, layouts[feed])
+                _append_batch(trips, f"{output}/{feed.name}", batch_id, DATE_KEYS)
             else:
-                rows, name, keys = _clean_files(spark, feed, layouts[feed]), feed.name, DATE_KEYS
-            numbered = rows.withColumn("batch", F.lit(batch_id))
-            replace_partitions(numbered, f"{output}/{name}", (*keys, "batch"))
+                strangers = batch.where(F.col("path").isin(*chain(*layouts[None].values())))
+                _append_batch(strangers, f"{output}/{_UNRECOGNISED}", batch_id, ())
 
         in_parallel(spark, store, list(layouts))
 
@@ -90,6 +90,11 @@ def read_unrecognised(spark: SparkSession, output: str) -> DataFrame:
     return read_folder(spark, f"{output}/{_UNRECOGNISED}", "path STRING").select("path")
 
 
+def _append_batch(rows: DataFrame, output: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Give a batch a folder of its own inside each partition, which its replay overwrites."""
+    replace_partitions(rows.withColumn("batch", F.lit(batch_id)), output, (*keys, "batch"))
+
+
 def _sort_files(
     spark: SparkSession, paths: list[str]
 ) -> dict[Feed | None, dict[StructType, list[str]]]:

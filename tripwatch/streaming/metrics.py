@@ -9,7 +9,7 @@ from tripwatch.functions.frames import derive, join_null_safe, named
 from tripwatch.operators.detectors import anomaly_zscore
 from tripwatch.operators.history import METRIC_LOG_SCHEMA, SERIES, latest_entries, usable_points
 from tripwatch.streaming.landing import Landing
-from tripwatch.streaming.monthly import MONTH, MonthlyTable, read_monthly
+from tripwatch.streaming.monthly import MONTH, MonthlyTable, read_monthly, with_month
 
 _POINT_SCHEMA = """context STRING, dataset STRING, metric STRING, column_name STRING,
     run_date DATE, value DOUBLE"""
@@ -61,12 +61,19 @@ def _history_table(landing: Landing, output: str) -> MonthlyTable:
 
 
 def _revise_alerts(entries: DataFrame, history: MonthlyTable, alerts: MonthlyTable) -> DataFrame:
-    """All alerts, with those of the series in ``entries`` withdrawn and then raised afresh."""
+    """Withdraw the alerts of the series in ``entries``, and raise afresh those that still hold.
+
+    Returns all alerts from the batch's earliest month on, since nothing before it can change. The
+    history is read in full, as a baseline may reach back any length of time.
+    """
     spark = entries.sparkSession
-    touched = entries.where("run_date IS NOT NULL").select(*SERIES).distinct()
+    dated = with_month(entries.where("run_date IS NOT NULL"), "run_date")
+    may_change = F.col(MONTH) >= F.lit(dated.agg(F.min(MONTH)).collect()[0][0])
+    touched = dated.select(*SERIES).distinct()
     points = join_null_safe(usable_points(history.read(spark)), touched, SERIES, "left_semi")
-    raised = anomaly_zscore(points).where("is_anomaly").withColumnRenamed("is_anomaly", "standing")
-    stored = alerts.read(spark).drop(MONTH)
+    judged = with_month(anomaly_zscore(points), "run_date").where(may_change)
+    raised = derive(judged.where("is_anomaly"), standing="true")
+    stored = alerts.read(spark).where(may_change).drop(MONTH)
     marked = join_null_safe(stored, derive(touched, is_touched="true"), SERIES, "left")
     withdrawn = derive(marked, standing="standing AND is_touched IS NULL")
     return (
