@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from collections.abc import Callable, Iterable
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwatch.session import in_parallel
@@ -29,6 +32,16 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def queries_with_sql(modules: Iterable[ModuleType]) -> list:
+    """Test parameters: each function together with the ``<NAME>_SQL`` constant beside it."""
+    return [
+        pytest.param(query, sql, id=name)
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if (sql := getattr(module, f"{name.upper()}_SQL", None))
+    ]
+
+
 def assert_query_matches_sql(
     spark: SparkSession,
     query: Callable[[SparkSession, str], DataFrame],

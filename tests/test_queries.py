@@ -3,26 +3,20 @@
 from __future__ import annotations
 
 import importlib
-import inspect
 import pkgutil
 
 import pytest
 
-from tests.comparison import assert_query_matches_sql, assert_same_rows
+from tests.comparison import assert_query_matches_sql, assert_same_rows, queries_with_sql
 from tripwatch import queries
 
+MODULES = [
+    importlib.import_module(info.name)
+    for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+]
 
-def queries_with_sql() -> list:
-    found = []
-    for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = importlib.import_module(info.name)
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if sql := getattr(module, f"{name.upper()}_SQL", None):
-                found.append(pytest.param(query, sql, id=name))
-    return found
 
-
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql())
+@pytest.mark.parametrize(("query", "sql"), queries_with_sql(MODULES))
 def test_query_agrees_with_its_sql(spark, query, sql, sample_dir, odd_dir, empty_dir):
     assert_query_matches_sql(spark, query, sql, [sample_dir, odd_dir, empty_dir])
 

@@ -24,7 +24,7 @@ def summarize_routes(trips: DataFrame, precision: int = 14) -> DataFrame:
     ``trips`` has the common columns. At the default precision a sketch takes at most 16 KB and has
     a standard error of 0.8%.
     """
-    route = "shiftleft(bigint(pickup_zone), 32) + dropoff_zone"
+    route = "shiftleft(bigint(pickup_zone), 32) ^ dropoff_zone"
     sketch = f"hll_sketch_agg(IF({HAS_ROUTE}, {route}, NULL), {precision})"
     days = trips.where("pickup_at IS NOT NULL").groupBy("dataset", *named(run_date="pickup_date"))
     return days.agg(*named(trips="count(*)", routes=sketch))
