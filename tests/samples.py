@@ -108,7 +108,8 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
     feeds = {feed: _odd_trips(chance, feed) for feed in FEEDS}
     for feed, rows in feeds.items():
         write(folder / f"{feed.name}_trips.parquet", rows, feed.schema)
-    write(folder / "yellow_late_trips.parquet", _odd_delivery(chance, feeds[YELLOW]), DRIFTED_SCHEMA)
+    late = _odd_delivery(chance, feeds[YELLOW])
+    write(folder / "yellow_late_trips.parquet", late, DRIFTED_SCHEMA)
     write(folder / "published_metrics.parquet", _odd_log(chance), METRIC_LOG_SCHEMA)
     document = json.dumps({"Rules": [{"RowCount": "> 5"}]})
     rulesets = [{"ruleset_name": "small", "dataset": "fhv", "ruleset_json": document}]
@@ -120,8 +121,8 @@ def _odd_trips(chance: random.Random, feed: Feed) -> list[dict]:
     rows = []
     for _ in range(500):
         day = chance.choice([-21, -14, -7, -2, -1, 0, 0, 0, 1, 2, 7, 10])
-        moment = chance.choice([0, 86399.999999, 3600 * chance.randrange(24), chance.uniform(0, 8e4)])
-        at = datetime(2024, 5, 1) + timedelta(days=day, seconds=moment)
+        moments = [0, 86399.999999, 3600 * chance.randrange(24), chance.uniform(0, 8e4)]
+        at = datetime(2024, 5, 1) + timedelta(days=day, seconds=chance.choice(moments))
         seconds = chance.choice([-60, 0, 0.4, 1, *(chance.uniform(60, 4000) for _ in range(20))])
         row = trip(feed, at, seconds)
         for field in arrow_schema(feed.schema):

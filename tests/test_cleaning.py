@@ -86,8 +86,9 @@ def test_duration_counts_whole_seconds_on_the_wall_clock(spark, pickup, seconds,
 
 
 def test_a_trip_belongs_to_its_pickup_date(spark):
-    pickups = ["2024-04-30 23:59:59.999999", "2024-05-01", "2024-05-01 23:59:59.999999", "2024-05-02"]
-    rows = [trip(at=datetime.fromisoformat(at), VendorID=no) for no, at in enumerate(pickups)]
+    start, end, instant = datetime(2024, 5, 1), datetime(2024, 5, 2), timedelta(microseconds=1)
+    pickups = [start - instant, start, end - instant, end]
+    rows = [trip(at=at, VendorID=number) for number, at in enumerate(pickups)]
     kept = clean_trips(frame(spark, rows), MAY_1)
     assert rows_of(kept, "VendorID", "year", "month", "day") == [(1, 2024, 5, 1), (2, 2024, 5, 1)]
 

@@ -22,7 +22,8 @@ def output(warehouse) -> list[str]:
 
 def test_any_empty_date_argument_means_all_days():
     assert parse_day("2024", "05", "02") == date(2024, 5, 2)
-    assert parse_day("", "5", "2") is parse_day("2024", "", "2") is parse_day("2024", "5", "") is None
+    for parts in (("", "5", "2"), ("2024", "", "2"), ("2024", "5", "")):
+        assert parse_day(*parts) is None
     with pytest.raises(ValueError):
         parse_day("2024", "2", "30")
 

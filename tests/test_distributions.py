@@ -73,7 +73,9 @@ def test_clipping_gives_the_same_inside_one_task_and_across_many(spark, max_pass
     assert settled == [(50, 3) if max_passes == 20 else (51, 2)]
 
 
-@pytest.mark.parametrize("start", [datetime(2024, 3, 10, 0, 30), datetime(1969, 12, 31, 22, 0, 0, 1)])
+@pytest.mark.parametrize(
+    "start", [datetime(2024, 3, 10, 0, 30), datetime(1969, 12, 31, 22, 0, 0, 1)]
+)
 def test_a_silence_must_last_longer_than_an_hour_on_the_wall_clock(spark, start):
     hour, instant = timedelta(hours=1), timedelta(microseconds=1)
     pickups = [start, start + hour, start + 2 * hour + instant, start + 3 * hour]

@@ -6,12 +6,18 @@ from collections import Counter, defaultdict
 from math import sqrt
 
 import numpy as np
+import pytest
 
 from tests.comparison import rows_of, run_sql
 from tests.samples import frame, on_day
 from tripwatch.functions.numbers import approx_quantiles
 from tripwatch.operators.sampling import sample_days
-from tripwatch.operators.sketches import MONITORED_MEASURES, frequent_values
+from tripwatch.operators.sketches import (
+    MONITORED_MEASURES,
+    count_routes,
+    frequent_values,
+    summarize_routes,
+)
 from tripwatch.queries import estimates
 from tripwatch.queries.profiles import RAW_MEASURES_SQL
 from tripwatch.queries.shared_sql import WITH_TRIPS
@@ -20,19 +26,34 @@ from tripwatch.queries.shared_sql import WITH_TRIPS
 def test_route_estimates_are_within_five_percent(spark, data_dir):
     trips, routes = Counter(), defaultdict(set)
     for row in run_sql(f"{WITH_TRIPS} FROM trips WHERE pickup_at NOT NULL", data_dir).to_pylist():
-        trips[row["dataset"], row["pickup_date"]] += 1
-        if row["pickup_zone"] and row["dropoff_zone"]:
-            routes[row["dataset"], row["pickup_date"]].add((row["pickup_zone"], row["dropoff_zone"]))
+        key, route = (row["dataset"], row["pickup_date"]), (row["pickup_zone"], row["dropoff_zone"])
+        trips[key] += 1
+        if all(route):
+            routes[key].add(route)
 
     found = rows_of(estimates.approx_distinct_history(spark, data_dir))
     assert [row[:3] for row in found] == sorted((*key, count) for key, count in trips.items())
     for dataset, day, _, *estimated in found:
         for estimate, days in zip(estimated, (1, 7, np.inf)):
-            period = [key for key in routes if key[0] == dataset and 0 <= (day - key[1]).days < days]
-            exact = len(set().union(*(routes[key] for key in period)))
+            period = {then for _, then in trips if 0 <= (day - then).days < days}
+            exact = len(set().union(*(routes[dataset, then] for then in period)))
             assert abs(estimate - exact) <= (max(0.05 * exact, 2) if exact else 0)
 
 
+def test_repeating_and_reordering_trips_changes_no_route_estimate(spark):
+    trips = spark.range(150_000, numPartitions=1).selectExpr(
+        "'yellow' AS dataset",
+        "TIMESTAMP_NTZ '2024-05-01' + id % 3 * INTERVAL 1 DAY AS pickup_at",
+        "date(pickup_at) AS pickup_date",
+        "int(id / 1000) + 1 AS pickup_zone",
+        "int(id % 1000) + 1 AS dropoff_zone",
+    )
+    once = rows_of(count_routes(summarize_routes(trips)))
+    twice = rows_of(count_routes(summarize_routes(trips.union(trips).repartition(7))))
+    assert twice == [(dataset, day, 2 * count, *routes) for dataset, day, count, *routes in once]
+    assert [row[-1] for row in once] == pytest.approx([50_000, 100_000, 150_000], rel=0.03)
+
+
 def test_daily_quantiles_are_real_values_of_nearly_the_right_rank(spark, data_dir):
     lists = ", ".join(f"list({name} ORDER BY {name}) AS {name}" for name in MONITORED_MEASURES)
     sql = f"{WITH_TRIPS} SELECT dataset, pickup_date, {lists} FROM metered GROUP BY ALL"

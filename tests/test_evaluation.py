@@ -75,7 +75,8 @@ def test_a_check_that_cannot_run_reports_why_and_stops_no_other(spark):
 
 def test_a_missed_advisory_is_noted_but_fails_nothing(spark):
     results = evaluate_ruleset(spark.range(3), [checks.analyze_row_count(Threshold(">", 5))])
-    assert rows_of(results, "value", "outcome", "reason") == [(3.0, None, "row_count is 3, not > 5")]
+    [result] = rows_of(results, "value", "outcome", "reason")
+    assert result == (3.0, None, "row_count is 3, not > 5")
 
 
 def test_column_names_are_never_read_as_sql(spark):

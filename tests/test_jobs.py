@@ -33,7 +33,7 @@ def published_counts(spark, warehouse):
     return rows_of(counts, "day(run_date)", "int(value)")
 
 
-def test_a_stopped_run_leaves_earlier_days_readable_and_can_be_restarted(spark, warehouse, tmp_path):
+def test_a_stopped_run_harms_no_earlier_day_and_can_be_restarted(spark, warehouse, tmp_path):
     def gate(results):
         if not results.where("outcome = 'Failed'").isEmpty():
             raise RuntimeError("too few trips")

@@ -77,7 +77,8 @@ def test_recommended_ranges_cut_thin_tails_and_are_tested_exactly(spark, data_di
             list(finite) FILTER (pickup_at < '2024-05-01') AS train,
             coalesce(list(finite) FILTER (pickup_at >= '2024-05-01'), []) AS test
         FROM ({RAW_MEASURES_SQL}) WHERE finite NOT NULL GROUP BY ALL HAVING train NOT NULL"""
-    values = {(row["dataset"], row["column_name"]): row for row in run_sql(sql, data_dir).to_pylist()}
+    columns = run_sql(sql, data_dir).to_pylist()
+    values = {(row["dataset"], row["column_name"]): row for row in columns}
 
     found = rows_of(estimates.recommend_range_rules(spark, data_dir))
     assert [row[:2] for row in found] == sorted(values)
@@ -93,7 +94,7 @@ def test_a_recommendation_is_stored_as_a_usable_ruleset(spark, warehouse):
     rows = [on_day(1, fare_amount=fare, extra=None) for fare in (3.0, 8.5, inf, nan)]
     report = recommend_ruleset(frame(spark, rows), date(2024, 5, 2), warehouse)
     assert set(rows_of(report, "test_values", "test_compliance")) == {(0, None)}
-    stored = load_ruleset(spark, warehouse.path("recommended_rulesets", "yellow"))
+    stored = load_ruleset(spark, warehouse.ruleset_path("yellow_recommended"))
     ranges = {rule.column: rule.bounds for rule in stored}
     assert ranges["fare_amount"] == Range(3.0, 8.5) and "extra" not in ranges
 
@@ -193,7 +194,7 @@ def test_every_priced_trip_gets_a_finite_score(spark, data_dir):
 
 
 @pytest.mark.parametrize("seen_in_training", [True, False])
-def test_planted_trips_outscore_all_held_out_normal_ones_for_the_right_cause(spark, seen_in_training):
+def test_planted_trips_outscore_all_held_out_ones_for_the_right_cause(spark, seen_in_training):
     chance = random.Random(0)
     short = {"trip_distance": 1.2, "seconds": 360, "fare_amount": 6.0, "tip_amount": 1.2}
     # Each value is common on its own, except the zone and the hour; the combination is not.

@@ -43,14 +43,17 @@ def count_nodes(plan: str, name: str) -> int:
     ],
     ids=lambda value: getattr(value, "__name__", None),
 )
-def test_each_input_is_scanned_once_without_python_or_joins(spark, sample_dir, query, scans, shuffles):
+def test_each_input_is_scanned_once_without_python_or_joins(
+    spark, sample_dir, query, scans, shuffles
+):
     plan = plan_of(query(spark, sample_dir))
     assert (count_nodes(plan, "Scan parquet"), count_nodes(plan, "Exchange")) == (scans, shuffles)
     assert "Python" not in plan and "Join" not in plan
 
 
 def test_a_ruleset_reads_only_the_columns_that_it_and_cleaning_need(spark, sample_dir):
-    [schema] = re.findall(r"ReadSchema: (.*)", plan_of(quality.default_ruleset_overall(spark, sample_dir)))
+    plan = plan_of(quality.default_ruleset_overall(spark, sample_dir))
+    [schema] = re.findall(r"ReadSchema: (.*)", plan)
     needed = {"VendorID", YELLOW.pickup, YELLOW.dropoff, "PULocationID", "fare_amount"}
     assert set(re.findall(r"(\w+):", schema)) == needed
 
@@ -65,7 +68,8 @@ def test_each_text_time_is_parsed_once(spark, sample_dir):
 
 
 def test_asking_a_table_for_days_prunes_its_partitions(spark, odd_dir):
-    assert re.search(r"PartitionFilters: .*\(day#\d+ = 1\)", plan_of(tables.query_table_day(spark, odd_dir)))
+    one_day = tables.query_table_day(spark, odd_dir)
+    assert re.search(r"PartitionFilters: .*\(day#\d+ = 1\)", plan_of(one_day))
     some_days = on_days(tables.partitioned_table(spark, odd_dir), [20240501, 20240502])
     assert re.search(r"PartitionFilters: .*20240501,20240502", plan_of(some_days))
 

@@ -69,8 +69,8 @@ def test_an_unusable_document_is_rejected(text):
 
 
 def test_a_saved_ruleset_loads_unchanged(spark, warehouse):
-    save_ruleset(spark, strict_ruleset(), warehouse.path("rules"))
-    assert load_ruleset(spark, warehouse.path("rules")) == strict_ruleset()
+    path = save_ruleset(spark, strict_ruleset(), warehouse, "strict")
+    assert load_ruleset(spark, path) == strict_ruleset()
 
 
 def test_a_check_that_documents_cannot_express_is_not_saved():

@@ -90,7 +90,7 @@ def test_mixed_files_are_routed_by_their_columns_alone(spark, inbox, landing, ou
         return rows_of(ingest.read_ingested(spark, f"{output}/{feed.name}", feed), "day")
 
     write(inbox / "green.parquet", [on_day(1)])
-    write(inbox / "copy [1] of {a,b}* 100%", [drifted(on_day(2))], DRIFTED_SCHEMA)
+    write(inbox / "[1] of {a,b}* 100%", [drifted(on_day(2), booking_fee=2.0)], DRIFTED_SCHEMA)
     write(inbox / "nested" / "all-null.parquet", [{}], FHVH.schema)
     write(inbox / "stranger.parquet", [{"x": 1}], "x INT")
     crash(ingest, run, after_writing=True)
@@ -100,6 +100,8 @@ def test_mixed_files_are_routed_by_their_columns_alone(spark, inbox, landing, ou
     run()
     assert days(YELLOW) == [(1,), (1,), (2,)]
     assert (days(GREEN), days(FHVH), days(FHV)) == ([], [(None,)], [(3,)])
+    all_columns = spark.read.option("mergeSchema", True).parquet(f"{output}/yellow")
+    assert rows_of(all_columns, "booking_fee") == [(2.0,), (None,), (None,)]
     [(stranger,)] = rows_of(ingest.read_unrecognised(spark, output))
     assert stranger.endswith("stranger.parquet")
 

@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, NumericType, StructField, StructType
+from pyspark.sql.types import (
+    DataType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from tripwatch.functions.frames import find_field
 from tripwatch.functions.literals import quoted, text_literal
+from tripwatch.functions.times import parse_time
 
 
 def fits(source: StructField, target: DataType) -> str:
@@ -15,6 +23,8 @@ def fits(source: StructField, target: DataType) -> str:
     cast = f"try_cast({value} AS {target.simpleString()})"
     if isinstance(source.dataType, NumericType) and isinstance(target, NumericType):
         return f"(try_cast({cast} AS {source.dataType.simpleString()}) <=> {value})"
+    if isinstance(source.dataType, StringType) and isinstance(target, TimestampNTZType):
+        cast = parse_time(value)
     return f"({value} IS NULL OR {cast} IS NOT NULL)"
 
 

@@ -18,7 +18,7 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{text} AS {quoted(name)}") for name, text in expressions.items()]
 
 
-def derive(df: DataFrame, **expressions: str) -> DataFrame:
+def derive(df: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns from SQL text, named by keyword."""
     return df.withColumns({name: F.expr(text) for name, text in expressions.items()})
 
@@ -28,8 +28,8 @@ def add_up(df: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFra
     return df.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in counts}))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allow_missing), frames)
 
 
 def find_field(schema: StructType, name: str) -> StructField | None:
@@ -37,6 +37,11 @@ def find_field(schema: StructType, name: str) -> StructField | None:
     return next((field for field in schema if field.name.lower() == name.lower()), None)
 
 
+def new_fields(schema: StructType, known: StructType) -> list[StructField]:
+    """The fields of ``schema`` that ``known`` has in no spelling."""
+    return [field for field in schema if find_field(known, field.name) is None]
+
+
 def double_columns(df: DataFrame) -> list[str]:
     """The amounts and measures of a feed, as opposed to its codes, times and text."""
     return [name for name, data_type in df.dtypes if data_type == "double"]

@@ -69,7 +69,8 @@ def learn_patterns(features: DataFrame) -> DataFrame:
     its own count, and thin histograms lean on the aspect's overall frequencies.
     """
     pairs = ", ".join(
-        f"({given}_bin AS given, {observed}_bin AS observed)" for given, observed in ASPECTS.values()
+        f"({given}_bin AS given, {observed}_bin AS observed)"
+        for given, observed in ASPECTS.values()
     )
     aspect = ("dataset", "aspect")
     cells = (

@@ -1,13 +1,10 @@
-"""Show what cleaning did to a metered feed: what it dropped, repaired and thereby hid.
-
-Each audit takes the raw feed and reads it once.
-"""
+"""Show what cleaning does to a raw metered feed: what it drops, repairs and thereby hides."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripwatch.functions.frames import find_field, named
+from tripwatch.functions.frames import derive, find_field, join_null_safe, named
 from tripwatch.operators.checks import (
     COMPLETENESS,
     DISTINCT_COUNT,
@@ -22,7 +19,8 @@ from tripwatch.operators.cleaning import (
     repairable_columns,
     with_drop_reason,
 )
-from tripwatch.operators.trips import with_feed_and_date
+from tripwatch.operators.trips import trip_key, with_feed_and_date
+from tripwatch.session import broadcast_if_small
 from tripwatch.sources.feeds import detect_dataset
 
 
@@ -78,6 +76,30 @@ def count_repairs(raw: DataFrame) -> DataFrame:
     )
 
 
+def match_refunds(raw: DataFrame) -> DataFrame:
+    """Per pickup date: the refunds among the kept trips, and the charges that they cancel.
+
+    A refund repeats a trip with its fare negated. Cleaning turns it into a second, free trip and
+    leaves the charge standing, so the day's fares are overstated by ``cancelled_fares``. Refunds
+    and charges are counted per trip and fare and then paired off, one for one.
+    """
+    key = [*trip_key(detect_dataset(raw)), "fare"]
+    kept = derive(with_drop_reason(raw).where("reason IS NULL"), fare="abs(fare_amount)")
+    refunds = broadcast_if_small(
+        kept.where("fare_amount < 0").groupBy(*key).agg(*named(refunds="count(*)"))
+    )
+    charged = join_null_safe(kept.where("fare_amount > 0"), refunds, key, "left_semi")
+    charges = charged.groupBy(*key).agg(*named(charges="count(*)"))
+    pairs = "least(refunds, coalesce(charges, 0))"
+    summary = named(
+        refunds="sum(refunds)",
+        matched_refunds=f"sum({pairs})",
+        cancelled_fares=f"sum(IF(charges > 0, {pairs} * fare, 0))",
+    )
+    trips = with_feed_and_date(join_null_safe(refunds, charges, key, "left"), "pickup_date")
+    return trips.groupBy("dataset", "pickup_date").agg(*summary)
+
+
 def compare_raw_and_clean(raw: DataFrame) -> DataFrame:
     """Per pickup date: the default metrics as ``raw_value`` and again as ``clean_value``."""
     before = with_drop_reason(raw).selectExpr(

@@ -1,10 +1,13 @@
-"""Checks across the columns of a trip, which no single-column rule can express."""
+"""Checks that range and completeness rules cannot express: across columns, and on codes."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripwatch.functions.frames import derive, named
+from tripwatch.functions.frames import derive, find_field, named
 from tripwatch.functions.literals import double_literal
 from tripwatch.functions.numbers import is_finite
 from tripwatch.functions.times import seconds_between
@@ -26,6 +29,20 @@ CHARGES = (
 )
 TIMELINE = ("request_datetime", "on_scene_datetime", "pickup_datetime", "dropoff_datetime")
 
+# The values that each coded column is defined to take.
+_YES_OR_NO = ("Y", "N")
+KNOWN_CODES = {
+    "RatecodeID": (1, 2, 3, 4, 5, 99),
+    "payment_type": (1, 2, 3, 4),
+    "trip_type": (1, 2),
+    "store_and_fwd_flag": _YES_OR_NO,
+    "shared_request_flag": _YES_OR_NO,
+    "shared_match_flag": _YES_OR_NO,
+    "access_a_ride_flag": _YES_OR_NO,
+    "wav_request_flag": _YES_OR_NO,
+    "wav_match_flag": _YES_OR_NO,
+}
+
 
 def check_totals(trips: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """Per pickup date and vendor: the clean metered trips whose total is not their charges' sum."""
@@ -60,3 +77,28 @@ def check_timelines(trips: DataFrame, tolerance_seconds: int = 1) -> DataFrame:
     )
     dated = with_feed_and_date(cast_timestamps(trips, TIMELINE), "pickup_date")
     return dated.groupBy("hvfhs_license_num", "pickup_date").agg(*counts)
+
+
+def unknown_codes(raw: DataFrame, known: Mapping[str, Sequence] = KNOWN_CODES) -> DataFrame:
+    """Each value that a coded column should not hold, with its ``row_count`` and its date span.
+
+    Cleaning only fills missing codes, so a misspelled or new one reaches the tables unnoticed.
+    Entries of ``known`` for columns that the feed lacks are skipped.
+    """
+    feed = detect_dataset(raw)
+    suspects = [
+        F.when(~F.col(name).isin(*codes), F.col(name).cast("string")).alias(name)
+        for name, codes in known.items()
+        if find_field(raw.schema, name)
+    ]
+    if not suspects:
+        raise ValueError(f"no codes are known for any column of {feed.name} trips")
+    summary = named(row_count="count(*)", first_date="min(run_date)", last_date="max(run_date)")
+    return (
+        with_feed_and_date(raw)
+        .select("dataset", "run_date", *suspects)
+        .unpivot(["dataset", "run_date"], None, "column_name", "value")
+        .where("value IS NOT NULL")
+        .groupBy("dataset", "column_name", "value")
+        .agg(*summary)
+    )

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
-from tripwatch.functions.frames import double_columns, find_field, named
+from tripwatch.functions.casts import fits
+from tripwatch.functions.frames import double_columns, find_field, named, new_fields
 from tripwatch.functions.literals import quoted, text_literal
 from tripwatch.functions.numbers import is_finite
 from tripwatch.operators.checks import rule_is_complete
@@ -31,6 +33,23 @@ def describe_feed(raw: DataFrame) -> DataFrame:
     )
 
 
+def compare_layout(raw: DataFrame) -> DataFrame:
+    """Per column: how a delivery differs from its feed's declared layout, before it is loaded.
+
+    ``status`` is ``same``, ``respelled``, ``retyped``, ``missing`` or ``added``. ``unfit_rows``
+    counts the values that do not survive conversion to the declared type: an unreadable pickup or
+    drop-off becomes null, and any other such value fails the load.
+    """
+    feed = detect_dataset(raw)
+    declared = StructType.fromDDL(feed.schema)
+    pairs = [(field, find_field(raw.schema, field.name)) for field in declared]
+    pairs += [(None, field) for field in new_fields(raw.schema, declared)]
+    columns = ", ".join(_compare_column(*pair) for pair in pairs)
+    return raw.agg(*named(row_count="count(*)", compared=f"array({columns})")).selectExpr(
+        f"'{feed.name}' AS dataset", "inline(compared)", "row_count"
+    )
+
+
 def column_completeness(raw: DataFrame) -> DataFrame:
     """The completeness rule applied to every column, per pickup date."""
     return evaluate_by_day([raw], [rule_is_complete(name) for name in raw.columns]).selectExpr(
@@ -89,3 +108,20 @@ def count_repeated_rows(raw: DataFrame) -> DataFrame:
         surplus_share="(sum(_copies) - count(*)) / sum(_copies)",
     )
     return with_feed_and_date(copies, "pickup_date").groupBy("dataset", "pickup_date").agg(*counts)
+
+
+def _compare_column(declared: StructField | None, found: StructField | None) -> str:
+    unfit = "0L"
+    if declared is None or found is None:
+        status = "missing" if found is None else "added"
+    elif declared.dataType == found.dataType:
+        status = "same" if declared.name == found.name else "respelled"
+    else:
+        status, unfit = "retyped", f"count_if(NOT {fits(found, declared.dataType)})"
+    declared_type, delivered_type = (
+        text_literal(field.dataType.simpleString()) if field else "string(NULL)"
+        for field in (declared, found)
+    )
+    return f"""({text_literal((found or declared).name)} AS column_name, '{status}' AS status,
+        {declared_type} AS declared_type, {delivered_type} AS delivered_type,
+        {unfit} AS unfit_rows)"""

@@ -15,32 +15,35 @@ from tripwatch.operators.trips import HAS_ROUTE, with_feed_and_date
 from tripwatch.sources.feeds import detect_dataset
 
 MONITORED_MEASURES = ("fare_amount", "trip_distance", "trip_duration")
+ROUTE_PRECISION = 14
+
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
-def summarize_routes(trips: DataFrame, precision: int = 14) -> DataFrame:
-    """Per dataset and date: the exact ``trips`` and a HyperLogLog sketch of their ``routes``.
+def summarize_routes(trips: DataFrame, precision: int = ROUTE_PRECISION) -> DataFrame:
+    """Per dataset and date: the exact ``trips`` and a theta sketch of their ``routes``.
 
-    ``trips`` has the common columns. At the default precision a sketch takes at most 16 KB and has
-    a standard error of 0.8%.
+    ``trips`` has the common columns. A sketch keeps the ``2**precision`` smallest hashes, so unlike
+    a HyperLogLog's, its estimate does not depend on the rows' order or partitioning. By default it
+    is exact up to 16,384 routes, and beyond that has a standard error of 0.8% in 128 KB.
     """
     route = "shiftleft(bigint(pickup_zone), 32) ^ dropoff_zone"
-    sketch = f"hll_sketch_agg(IF({HAS_ROUTE}, {route}, NULL), {precision})"
+    sketch = f"theta_sketch_agg(IF({HAS_ROUTE}, {route}, NULL), {precision})"
     days = trips.where("pickup_at IS NOT NULL").groupBy("dataset", *named(run_date="pickup_date"))
     return days.agg(*named(trips="count(*)", routes=sketch))
 
 
-def count_routes(summaries: DataFrame) -> DataFrame:
+def count_routes(summaries: DataFrame, precision: int = ROUTE_PRECISION) -> DataFrame:
     """Distinct routes per day, trailing week and whole history, from the daily summaries alone."""
     history = Window.partitionBy("dataset").orderBy(F.unix_date("run_date"))
-    merged = F.hll_union_agg("routes")
+    merged = F.theta_union_agg("routes", precision)
     return summaries.select(
         "dataset",
         "run_date",
         "trips",
-        F.hll_sketch_estimate("routes").alias("routes_day"),
-        F.hll_sketch_estimate(merged.over(history.rangeBetween(-6, 0))).alias("routes_week"),
-        F.hll_sketch_estimate(merged.over(history)).alias("routes_to_date"),
+        F.theta_sketch_estimate("routes").alias("routes_day"),
+        F.theta_sketch_estimate(merged.over(history.rangeBetween(-6, 0))).alias("routes_week"),
+        F.theta_sketch_estimate(merged.over(history)).alias("routes_to_date"),
     )
 
 

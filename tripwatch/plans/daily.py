@@ -61,7 +61,7 @@ def run_daily_job(
     table_name = table_name or feed.table_name
     check_target(spark, warehouse, feed, table_name)
 
-    trips = write_snapshot(cluster_by_day(clean_trips(raw, day)), warehouse.snapshot_path(feed))
+    trips = write_snapshot(cluster_by_day(clean_trips(raw, day)), warehouse)
     publish_run(evaluate_ruleset(trips, checks), warehouse.results_path, run)
     results = read_run(spark, warehouse.results_path, run)
     if before_load:

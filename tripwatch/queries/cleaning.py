@@ -200,3 +200,22 @@ QUALITY_BEFORE_AND_AFTER_CLEANING_SQL = f"""{WITH_TRIPS},
 SELECT dataset, run_date, metric, max(value) FILTER (NOT is_clean) AS raw_value,
     coalesce(max(value) FILTER (is_clean), if(metric LIKE '%count', 0, NULL)) AS clean_value
 FROM measured GROUP BY dataset, run_date, metric"""
+
+
+def refunds_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refunds that cleaning turns into free trips, and the fares that they should cancel."""
+    return inputs.over_feeds(spark, data_dir, METERED_FEEDS, audits.match_refunds)
+
+
+REFUNDS_BY_DAY_SQL = f"""{WITH_TRIPS},
+    balances AS (
+        SELECT dataset, pickup_date, abs(fare_amount) AS fare,
+            count(*) FILTER (fare_amount < 0) AS negative,
+            least(negative, count(*) FILTER (fare_amount > 0)) AS pairs
+        FROM raw_metered WHERE reason IS NULL
+        GROUP BY dataset, pickup_date, VendorID, pickup_at, dropoff_at, PULocationID, DOLocationID,
+            fare)
+SELECT dataset, pickup_date, sum(negative)::BIGINT AS refunds,
+    sum(pairs)::BIGINT AS matched_refunds,
+    coalesce(sum(pairs * fare) FILTER (pairs > 0), 0) AS cancelled_fares
+FROM balances WHERE negative > 0 GROUP BY ALL"""

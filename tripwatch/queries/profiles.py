@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwatch.functions.frames import union_all
@@ -14,12 +16,7 @@ from tripwatch.sources.feeds import FEEDS, FHVH, METERED_FEEDS, PRICED_FEEDS
 
 def detect_feed_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recognise each trip table from its columns, and report its size and the time it covers."""
-
-    def describe(table: str) -> DataFrame:
-        description = profiles.describe_feed(inputs.raw(spark, data_dir, table))
-        return description.selectExpr(f"'{table}' AS source_table", "*")
-
-    return union_all(in_parallel(spark, describe, inputs.TRIP_TABLES))
+    return _over_trip_tables(spark, data_dir, profiles.describe_feed)
 
 
 DETECT_FEED_TYPES_SQL = f"""{WITH_TRIPS},
@@ -39,6 +36,11 @@ LEFT JOIN pickups ON source = source_table
 GROUP BY ALL"""
 
 
+def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip table's columns against their declaration, and the values that would not load."""
+    return _over_trip_tables(spark, data_dir, profiles.compare_layout)
+
+
 def column_completeness_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The completeness rule for every column of every raw feed, day by day."""
     return inputs.over_feeds(spark, data_dir, FEEDS, profiles.column_completeness)
@@ -137,3 +139,32 @@ SELECT hvfhs_license_num, pickup_datetime::DATE AS pickup_date, count(*) AS trip
         list_count([request_datetime, on_scene_datetime, pickup_datetime, dropoff_datetime]) < 4)
         AS missing_times
 FROM fhvh_trips GROUP BY ALL"""
+
+
+def unknown_code_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tariff, payment and flag values in the raw feeds that no code list defines."""
+    return inputs.over_feeds(spark, data_dir, PRICED_FEEDS, consistency.unknown_codes)
+
+
+UNKNOWN_CODE_VALUES_SQL = f"""{WITH_TRIPS},
+    codes AS (
+        SELECT dataset, pickup_date, COLUMNS('RatecodeID|_type$|_flag$')::VARCHAR FROM raw_metered
+        UNION ALL BY NAME
+        SELECT 'fhvh' AS dataset, pickup_datetime::DATE AS pickup_date, COLUMNS('_flag$')
+        FROM fhvh_trips)
+SELECT dataset, column_name, value, count(*) AS row_count, min(pickup_date) AS first_date,
+    max(pickup_date) AS last_date
+FROM codes UNPIVOT (value FOR column_name IN (COLUMNS(* EXCLUDE (dataset, pickup_date))))
+WHERE NOT regexp_full_match(value, CASE column_name WHEN 'RatecodeID' THEN '[1-5]|99'
+    WHEN 'payment_type' THEN '[1-4]' WHEN 'trip_type' THEN '[12]' ELSE '[YN]' END)
+GROUP BY ALL"""
+
+
+def _over_trip_tables(
+    spark: SparkSession, data_dir: str, operator: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    def apply(table: str) -> DataFrame:
+        rows = operator(inputs.raw(spark, data_dir, table))
+        return rows.selectExpr(f"'{table}' AS source_table", "*")
+
+    return union_all(in_parallel(spark, apply, inputs.TRIP_TABLES))

@@ -11,10 +11,10 @@ from tripwatch.operators.trips import common_columns
 from tripwatch.plans.stored_rulesets import evaluate_json_ruleset, evaluate_rulesets
 from tripwatch.queries import inputs
 from tripwatch.queries.shared_sql import FARE_COMPLIES, WITH_TRIPS, default_results
-from tripwatch.session import scratch_path
 from tripwatch.sources.feeds import FOR_HIRE_FEEDS, METERED_FEEDS, YELLOW, detect_dataset
 from tripwatch.sources.results import RESULT_COLUMNS
 from tripwatch.sources.rulesets import save_ruleset, strict_ruleset
+from tripwatch.sources.warehouse import Warehouse
 
 _DAILY_RESULTS_SQL = f"""{WITH_TRIPS}
 SELECT * EXCLUDE (context) FROM ({default_results("SELECT * FROM active_days")})"""
@@ -92,8 +92,7 @@ LATERAL (VALUES
 
 def json_ruleset_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the strict ruleset into shared storage and check all clean yellow trips against it."""
-    path = scratch_path(spark, "ruleset")
-    save_ruleset(spark, strict_ruleset(), path)
+    path = save_ruleset(spark, strict_ruleset(), Warehouse.scratch(spark), "strict")
     results = evaluate_json_ruleset(inputs.clean(spark, data_dir, YELLOW), path)
     return results.select(*RESULT_COLUMNS)
 

@@ -27,9 +27,9 @@ RAW_YELLOW_SQL = "SELECT * FROM yellow_trips"
 
 def replaced_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot one day of green trips and then all of them; only the second write remains."""
-    path = Warehouse.scratch(spark).snapshot_path(GREEN)
-    write_snapshot(inputs.clean(spark, data_dir, GREEN, DEFAULT_DAY), path)
-    return write_snapshot(inputs.clean(spark, data_dir, GREEN), path)
+    warehouse = Warehouse.scratch(spark)
+    write_snapshot(inputs.clean(spark, data_dir, GREEN, DEFAULT_DAY), warehouse)
+    return write_snapshot(inputs.clean(spark, data_dir, GREEN), warehouse)
 
 
 REPLACED_SNAPSHOT_SQL = f"{WITH_TRIPS} SELECT * FROM green"

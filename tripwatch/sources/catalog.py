@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripwatch.functions.casts import conform
-from tripwatch.functions.frames import find_field
+from tripwatch.functions.frames import find_field, new_fields
 from tripwatch.functions.literals import quoted, text_literal
 from tripwatch.sources.feeds import DATE_KEYS, DATE_KEYS_SCHEMA, FEEDS, Feed
 from tripwatch.sources.files import make_folder, path_exists, replace_partitions
@@ -78,7 +78,7 @@ def evolve_schema(df: DataFrame, table: str) -> DataFrame:
     """
     spark = df.sparkSession
     schema = spark.table(table).schema
-    added = [field for field in df.schema if find_field(schema, field.name) is None]
+    added = new_fields(df.schema, schema)
     if added:
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toNullable().toDDL()})")
         schema = spark.table(table).schema

@@ -7,8 +7,11 @@ from datetime import date
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tripwatch.sources.feeds import DATE_KEYS
+from tripwatch.functions.casts import conform
+from tripwatch.sources.feeds import DATE_KEYS, detect_dataset
+from tripwatch.sources.warehouse import Warehouse
 
 # A trip's date as one number, computed from the partition keys so that filters on it prune folders.
 _DAY_NUMBER = "coalesce(year * 10000L + month * 100 + day, 0)"
@@ -29,16 +32,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def read_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_folder(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Read an output folder, which holds no rows until something has been written to it."""
-    paths = [path] if path_exists(spark, path) else []
-    return spark.read.schema(schema).parquet(*paths)
+    if not path_exists(spark, path):
+        return conform(spark.range(1).where("false").select(), StructType.fromDDL(schema))
+    return spark.read.schema(schema).options(**options).parquet(path)
 
 
-def write_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Replace an unpartitioned folder and return its rows. An empty one keeps its columns."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def write_snapshot(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the feed's unpartitioned snapshot and return it. Even empty, it has its columns."""
+    return _replace_folder(trips, warehouse.snapshot_path(detect_dataset(trips)))
+
+
+def write_quarantine(rows: DataFrame, warehouse: Warehouse, delivery: str) -> DataFrame:
+    """Replace the rows that are held back from one delivery of a feed, and return them."""
+    return _replace_folder(rows, warehouse.quarantine_path(detect_dataset(rows), delivery))
 
 
 def cluster_by_day(trips: DataFrame) -> DataFrame:
@@ -79,6 +87,11 @@ def between_days(trips: DataFrame, first: date, last: date) -> DataFrame:
     return trips.where(f"{_DAY_NUMBER} BETWEEN {day_number(first)} AND {day_number(last)}")
 
 
+def _replace_folder(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path behind a URI, for which PySpark has no API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwatch.sources.files import read_folder, replace_partitions
+from tripwatch.sources.warehouse import check_label
 
 DEFAULT_CONTEXT = "default_context"
 RUN_KEYS = ("context", "dataset", "run_date")
@@ -33,12 +33,6 @@ class Run:
         check_label(self.context)
 
 
-def check_label(label: str) -> None:
-    """Contexts and datasets name folders, so they must be usable as folder names unescaped."""
-    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", label, re.ASCII):
-        raise ValueError(f"use letters, digits, dots, dashes and underscores, not {label!r}")
-
-
 def publish_run(results: DataFrame, path: str, run: Run) -> None:
     """Store one run's results in place of all that the same run published before."""
     keys = F.lit(run.context), F.lit(run.dataset), F.lit(run.day).cast("date")
@@ -57,12 +51,22 @@ def publish_results(results: DataFrame, path: str, context: str = DEFAULT_CONTEX
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
     """Every stored result."""
-    return read_folder(spark, path, _SCHEMA).select(*RUN_KEYS, *RESULT_COLUMNS)
+    return _read_below(spark, path)
+
+
+def read_runs(
+    spark: SparkSession, path: str, dataset: str, context: str = DEFAULT_CONTEXT
+) -> DataFrame:
+    """The results of one dataset in one context."""
+    return _read_below(spark, path, context, dataset)
 
 
 def read_run(spark: SparkSession, path: str, run: Run) -> DataFrame:
-    """One published run's results, found without listing the rest of the store."""
-    day = run.day or _NULL_PARTITION
-    folder = f"{path}/context={run.context}/dataset={run.dataset}/run_date={day}"
-    stored = spark.read.schema(_SCHEMA).option("basePath", path).parquet(folder)
-    return stored.select(*RUN_KEYS, *RESULT_COLUMNS)
+    """The results of one run."""
+    return _read_below(spark, path, run.context, run.dataset, str(run.day or _NULL_PARTITION))
+
+
+def _read_below(spark: SparkSession, path: str, *key_values: str) -> DataFrame:
+    """Read the folder that the leading run keys name, without listing the rest of the store."""
+    folder = "/".join([path, *(f"{key}={value}" for key, value in zip(RUN_KEYS, key_values))])
+    return read_folder(spark, folder, _SCHEMA, basePath=path).select(*RUN_KEYS, *RESULT_COLUMNS)

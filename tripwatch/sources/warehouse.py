@@ -47,11 +47,25 @@ class Warehouse:
     def snapshot_path(self, feed: Feed) -> str:
         return self.path("processed_data", feed.name)
 
+    def quarantine_path(self, feed: Feed, delivery: str) -> str:
+        check_label(delivery)
+        return self.path("quarantine", feed.name, delivery)
+
+    def ruleset_path(self, name: str) -> str:
+        check_label(name)
+        return self.path("rulesets", name)
+
     @property
     def results_path(self) -> str:
         return self.path("quality_results")
 
 
+def check_label(label: str) -> None:
+    """Labels name folders, so each must be one folder name that needs no escaping."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", label, re.ASCII):
+        raise ValueError(f"use letters, digits, dots, dashes and underscores, not {label!r}")
+
+
 def _require_plain(name: str) -> None:
     if not re.fullmatch(r"\w+", name, re.ASCII):
         raise ValueError(f"catalog names take only letters, digits and underscores: {name!r}")

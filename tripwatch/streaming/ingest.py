@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripwatch.functions.casts import conform
-from tripwatch.functions.frames import join_null_safe, union_all
+from tripwatch.functions.frames import join_null_safe, new_fields, union_all
 from tripwatch.operators.cleaning import clean_trips
 from tripwatch.session import in_parallel
 from tripwatch.sources.feeds import DATE_KEYS, Feed, UnknownFeedError, detect_dataset
@@ -30,7 +30,7 @@ _UNRECOGNISED = "unrecognised"
 
 
 def read_ingested(spark: SparkSession, output: str, feed: Feed) -> DataFrame:
-    """The trips that one of this module's jobs has written to ``output``."""
+    """The declared columns of the trips that one of this module's jobs wrote to ``output``."""
     return read_folder(spark, output, feed.clean_schema).drop("batch")
 
 
@@ -65,8 +65,9 @@ def ingest_mixed(spark: SparkSession, landing: Landing, output: str) -> None:
     """Clean files of any feed from one folder, each into ``<output>/<feed>``.
 
     A file's own columns decide its feed, so the stream carries paths and only the files' footers
-    are read to sort them. Trips take their feed's declared columns and types. Files of no known
-    feed are listed by ``read_unrecognised`` and hold nothing up.
+    are read to sort them. Declared columns take their declared spelling and type, and any others
+    are stored as they are. Files of no known feed are listed by ``read_unrecognised`` and hold
+    nothing up. An unreadable file does stop the job, because the fault may be a passing one.
     """
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -117,11 +118,11 @@ def _clean_files(
     spark: SparkSession, feed: Feed, layouts: dict[StructType, list[str]]
 ) -> DataFrame:
     declared = StructType.fromDDL(feed.clean_schema)
-    deliveries = (
-        spark.read.schema(schema).parquet(*map(_literal_path, paths))
-        for schema, paths in layouts.items()
-    )
-    return cluster_by_day(union_all(conform(clean_trips(raw), declared) for raw in deliveries))
+    deliveries = []
+    for schema, paths in layouts.items():
+        trips = clean_trips(spark.read.schema(schema).parquet(*map(_literal_path, paths)))
+        deliveries.append(conform(trips, StructType([*declared, *new_fields(schema, declared)])))
+    return cluster_by_day(union_all(deliveries, allow_missing=True))
 
 
 def _literal_path(path: str) -> str:

@@ -39,7 +39,8 @@ class MonthlyTable:
         """Replace the months that ``changes`` touch by ``combine`` of their old and new rows."""
 
         def merged() -> DataFrame:
-            months = [row[0] for row in self._with_month(changes).select(MONTH).distinct().collect()]
+            touched = with_month(changes, self.date_column).select(MONTH).distinct()
+            months = [month for (month,) in touched.collect()]
             stored = self.read(changes.sparkSession).where(F.col(MONTH).isin(months))
             return combine(stored.drop(MONTH).unionByName(changes))
 
@@ -51,7 +52,7 @@ class MonthlyTable:
         """Replace the months that ``new_rows`` covers, once per batch, and return their rows."""
         staged = f"{self.pending}/batch={batch_id}"
         if not (path_exists(spark, staged) and path_exists(spark, f"{self.pending}/_SUCCESS")):
-            rows = self._with_month(new_rows()).hint("rebalance", MONTH)
+            rows = with_month(new_rows(), self.date_column).hint("rebalance", MONTH)
             (
                 rows.withColumn("batch", F.lit(batch_id))
                 .write.mode("overwrite")
@@ -68,9 +69,6 @@ class MonthlyTable:
     def _stored_schema(self) -> str:
         return f"{self.schema}, {MONTH} INT"
 
-    def _with_month(self, df: DataFrame) -> DataFrame:
-        return with_month(df, self.date_column)
-
 
 def with_month(df: DataFrame, date_column: str) -> DataFrame:
     """Add the partition key: the number ``yyyymm``, or 0 for a row without a date."""

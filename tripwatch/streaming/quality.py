@@ -29,7 +29,8 @@ def track_daily_quality(spark: SparkSession, landing: Landing, feed: Feed, outpu
     Shares and distinct counts cannot be added up, but counts per date and zone can. Those are
     merged into ``<output>/zones``, and the verdicts in ``<output>/days`` follow from them.
     """
-    zones = MonthlyTable(f"{output}/zones", f"{landing.checkpoint}/pending", _ZONE_SCHEMA, "run_date")
+    pending = f"{landing.checkpoint}/pending"
+    zones = MonthlyTable(f"{output}/zones", pending, _ZONE_SCHEMA, "run_date")
 
     def update(marks: DataFrame, batch_id: int) -> None:
         tallies = zones.merge(marks, batch_id, lambda rows: add_up(rows, ZONE_DAY, ZONE_TALLIES))
