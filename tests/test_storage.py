@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 from datetime import date
 
@@ -81,6 +82,13 @@ def test_the_root_may_hold_spaces_and_quotes(spark, warehouse):
     assert spark.read.parquet(awkward.table_path(YELLOW.table_name)).count() == 1
 
 
+def test_a_relative_root_starts_at_the_working_directory(spark, warehouse, tmp_path):
+    relative = replace(warehouse, root=os.path.relpath(tmp_path))
+    catalog.save_table(load(spark, relative, [trip()]), relative, "copy")
+    for name in (YELLOW.table_name, "copy"):
+        assert spark.read.parquet(str(tmp_path / "tables" / name)).count() == 1
+
+
 def test_a_table_that_holds_another_feed_is_refused_whatever_its_name(spark, warehouse):
     catalog.register_table(spark, warehouse, GREEN, "street_hails")
     catalog.check_target(spark, warehouse, GREEN, "street_hails")

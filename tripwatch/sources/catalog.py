@@ -1,4 +1,8 @@
-"""External catalog tables of trips, partitioned by year, month and day."""
+"""External catalog tables of trips, partitioned by year, month and day.
+
+Locations are always registered in full, since the catalog would resolve a relative one against its
+own folder and not against the working directory.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +17,7 @@ from tripwatch.functions.casts import conform
 from tripwatch.functions.frames import find_field, new_fields
 from tripwatch.functions.literals import quoted, text_literal
 from tripwatch.sources.feeds import DATE_KEYS, DATE_KEYS_SCHEMA, FEEDS, Feed
-from tripwatch.sources.files import make_folder, path_exists, replace_partitions
+from tripwatch.sources.files import absolute_path, make_folder, path_exists, replace_partitions
 from tripwatch.sources.warehouse import Warehouse
 
 
@@ -26,7 +30,7 @@ class WrongTableError(ValueError):
 
 
 def create_database(spark: SparkSession, warehouse: Warehouse) -> None:
-    location = text_literal(warehouse.path("tables"))
+    location = text_literal(absolute_path(spark, warehouse.path("tables")))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(warehouse.database)} LOCATION {location}")
 
 
@@ -38,9 +42,10 @@ def register_table(
     If its folder already holds trips, the table takes over their partitions and extra columns.
     """
     name = name or feed.table_name
-    table, location = warehouse.table(name), warehouse.table_path(name)
+    table = warehouse.table(name)
     if spark.catalog.tableExists(table):
         return table
+    location = absolute_path(spark, warehouse.table_path(name))
     has_history = path_exists(spark, location)
     make_folder(spark, location)
     create_database(spark, warehouse)
@@ -128,7 +133,7 @@ def save_table(
         format="parquet",
         mode="overwrite",
         partitionBy=list(partition_by),
-        path=warehouse.table_path(name),
+        path=absolute_path(df.sparkSession, warehouse.table_path(name)),
         partitionOverwriteMode="static",
     )
     return df.sparkSession.table(warehouse.table(name)).select(*df.columns)

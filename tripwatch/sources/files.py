@@ -32,6 +32,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The full URI of the place that a read or write of ``path`` goes to."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def read_folder(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Read an output folder, which holds no rows until something has been written to it."""
     if not path_exists(spark, path):
