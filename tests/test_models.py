@@ -193,6 +193,17 @@ def test_every_priced_trip_gets_a_finite_score(spark, data_dir):
     assert all(0 <= score < inf for score in found["score"].to_pylist())
 
 
+def test_gross_faults_are_flagged_even_when_frequent_and_plain_trips_are_not(spark, sample_dir):
+    gross = "fare > 1000 OR fare < -5 OR miles > 500 OR minutes > 1440 OR minutes < -5"
+    plain = """miles BETWEEN 1 AND 10 AND fare BETWEEN 3 * miles AND 5 + 5 * miles
+        AND minutes BETWEEN 3 * miles AND 8 * miles AND tip BETWEEN 0 AND fare / 3
+        AND other_charges BETWEEN 1 AND 8"""
+    shares = [f"avg(int(is_anomaly)) FILTER (WHERE {kind})" for kind in (gross, plain)]
+    scored = estimates.learned_trip_anomaly_scores(spark, sample_dir)
+    [(gross_flagged, plain_flagged)] = rows_of(scored, *shares)
+    assert gross_flagged > 0.95 and plain_flagged < 0.001
+
+
 @pytest.mark.parametrize("seen_in_training", [True, False])
 def test_planted_trips_outscore_all_held_out_ones_for_the_right_cause(spark, seen_in_training):
     chance = random.Random(0)

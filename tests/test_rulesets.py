@@ -85,8 +85,8 @@ def test_a_table_is_checked_against_a_document_on_disk(spark, tmp_path: Path):
     assert rows_of(results, "name", "outcome") == [("größe", "Passed")]
 
 
-@pytest.mark.parametrize("rulesets_per_scan", [2, 200])
-def test_broken_rulesets_stop_no_others(spark, rulesets_per_scan):
+@pytest.mark.parametrize("checks_per_scan", [2, 200])
+def test_broken_rulesets_stop_no_others(spark, checks_per_scan):
     reversed_range = {"ColumnValues": {"Column": "EXTRA", "Between": [9, 0]}, "Name": "backwards"}
     mixed = {"Rules": [{"RowCount": "soon"}, reversed_range], "Analyzers": [{"RowCount": "> 9"}]}
     documents = [
@@ -97,7 +97,7 @@ def test_broken_rulesets_stop_no_others(spark, rulesets_per_scan):
         ("nowhere", None, None),
     ]
     table = spark.createDataFrame(documents, RULESET_SCHEMA)
-    results = evaluate_rulesets(table, [frame(spark, [trip()])], rulesets_per_scan)
+    results = evaluate_rulesets(table, [frame(spark, [trip()])], checks_per_scan)
     assert rows_of(results.drop("reason")) == [
         ("cut", "ruleset", 0, None, None, "Error"),
         ("ferry", "ruleset", 0, None, None, "Error"),

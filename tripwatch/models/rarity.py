@@ -16,14 +16,17 @@ from tripwatch.functions.literals import double_literal
 from tripwatch.functions.numbers import is_finite, log_bucket
 from tripwatch.functions.times import seconds_between
 from tripwatch.operators.trips import common_columns
-from tripwatch.session import broadcast_if_small
+from tripwatch.session import broadcast_if_small, materialize
 from tripwatch.sources.feeds import FHVH, detect_dataset
 
 _MEASURES = ("miles", "minutes", "fare", "tip", "other_charges")
 _BIN_STEPS = 3
-# The bin of null, NaN and infinite values.
+# The bin of null, NaN and infinite values, and how remote they are taken to be.
 _UNKNOWN = -(2**31)
-# The surprise of a combination that training never saw, more than a seen one has in practice.
+_UNKNOWN_REMOTENESS = 3
+# The share of a histogram that lies outside its usual range on either side.
+_TAIL = 0.1
+# The surprise of a combination that training never saw: enough to flag a trip on its own.
 _UNSEEN_SURPRISE = 40.0
 
 _BINS = {
@@ -46,6 +49,7 @@ ASPECTS = {
     "tip": ("fare", "tip"),
     "other_charges": ("fare", "other_charges"),
 }
+_ASPECT = ("dataset", "aspect")
 
 
 def trip_features(trips: DataFrame) -> DataFrame:
@@ -58,51 +62,37 @@ def trip_features(trips: DataFrame) -> DataFrame:
     else:
         raise ValueError(f"{feed.name} trips have no distances or charges to learn from")
     minutes = f"{seconds_between(feed.pickup, feed.dropoff)} / 60"
-    return common_columns(trips, minutes=minutes, tip=tip, other_charges=f"round({other}, 2)")
+    to_the_cent = f"rint(({other}) * 100) / 100"
+    return common_columns(trips, minutes=minutes, tip=tip, other_charges=to_the_cent)
 
 
 def learn_patterns(features: DataFrame) -> DataFrame:
     """The model: a ``surprise`` per ``dataset``, ``aspect`` number, ``given`` and ``observed`` bin.
 
-    Surprise is the negative log probability of the observation, less the aspect's average, so an
-    aspect with many equally likely values weighs no more than one with few. A trip is left out of
-    its own count, and thin histograms lean on the aspect's overall frequencies.
+    Surprise is rarity, multiplied up by remoteness. Rarity alone would rank an ordinary trip
+    between two quiet zones above a hundredfold fare, once a broken meter has produced many.
     """
     pairs = ", ".join(
         f"({given}_bin AS given, {observed}_bin AS observed)"
         for given, observed in ASPECTS.values()
     )
-    aspect = ("dataset", "aspect")
-    cells = (
+    return (
         _with_bins(features)
         .selectExpr("dataset", f"posexplode(array({pairs})) AS (aspect, bins)")
-        .groupBy(*aspect, "bins.given", "bins.observed")
+        .groupBy(*_ASPECT, "bins.given", "bins.observed")
         .agg(*named(trips="count(*)"))
-    )
-    margins = {
-        "all_trips": F.sum("trips").over(Window.partitionBy(*aspect)),
-        "given_trips": F.sum("trips").over(Window.partitionBy(*aspect, "given")),
-        "observed_trips": F.sum("trips").over(Window.partitionBy(*aspect, "observed")),
-    }
-    average = F.expr("sum(trips * rarity / all_trips)").over(Window.partitionBy(*aspect))
-    return (
-        cells.withColumns(margins)
-        .transform(derive, rarity="-ln((trips - 1 + observed_trips / all_trips) / given_trips)")
-        .withColumn("average", average)
-        .selectExpr(*aspect, "given", "observed", "greatest(rarity - average, 0D) AS surprise")
+        .transform(_add_rarity)
+        .transform(_add_remoteness)
+        .selectExpr(*_ASPECT, "given", "observed", "rarity * (1 + remoteness) AS surprise")
     )
 
 
-def score_trips(features: DataFrame, patterns: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Add ``score``, the sum of the aspects' surprises, its ``main_cause`` and ``is_anomaly``.
-
-    A score of 10 means that a trip is about e**10, or 20,000, times rarer than a typical one.
-    """
+def score_trips(features: DataFrame, patterns: DataFrame, threshold: float = 15.0) -> DataFrame:
+    """Add ``score``, the sum of the aspects' surprises, its ``main_cause`` and ``is_anomaly``."""
     # With one number as their key, all aspects share a single lookup table.
     cell = "xxhash64(dataset, {}, {}, {})"
-    lookup = broadcast_if_small(
-        patterns.select(*named(_cell=cell.format("aspect", "given", "observed")), "surprise")
-    )
+    cells = patterns.select(*named(_cell=cell.format("aspect", "given", "observed")), "surprise")
+    lookup = broadcast_if_small(materialize(cells))
     scored = _with_bins(features)
     for number, (name, (given, observed)) in enumerate(ASPECTS.items()):
         keyed = derive(scored, _cell=cell.format(number, f"{given}_bin", f"{observed}_bin"))
@@ -124,3 +114,46 @@ def score_trips(features: DataFrame, patterns: DataFrame, threshold: float = 10.
 def _with_bins(features: DataFrame) -> DataFrame:
     bins = {f"{name}_bin": f"coalesce(int({value}), {_UNKNOWN})" for name, value in _BINS.items()}
     return derive(features, **bins)
+
+
+def _add_rarity(cells: DataFrame) -> DataFrame:
+    """The negative log probability of an observation, less the average of its aspect.
+
+    An aspect with many equally likely values thus weighs no more than one with few. A trip is left
+    out of its own count, and thin histograms lean on the aspect's overall frequencies; but nothing
+    that was seen counts as rarer than once in all trips.
+    """
+    margins = {
+        "all_trips": F.sum("trips").over(Window.partitionBy(*_ASPECT)),
+        "given_trips": F.sum("trips").over(Window.partitionBy(*_ASPECT, "given")),
+        "observed_trips": F.sum("trips").over(Window.partitionBy(*_ASPECT, "observed")),
+    }
+    probability = "(trips - 1 + observed_trips / all_trips) / given_trips"
+    average = F.expr("sum(trips * rarity / all_trips)").over(Window.partitionBy(*_ASPECT))
+    return (
+        cells.withColumns(margins)
+        .transform(derive, rarity=f"-ln(greatest({probability}, 1 / all_trips))")
+        .withColumn("average", average)
+        .transform(derive, rarity="greatest(rarity - average, 0D)")
+    )
+
+
+def _add_remoteness(cells: DataFrame) -> DataFrame:
+    """By how many factors of e a measure lies outside the usual range of its histogram.
+
+    Zones and hours have no size, so they are never remote.
+    """
+    histogram = Window.partitionBy(*_ASPECT, "given")
+    known = F.expr(f"sum(IF(observed = {_UNKNOWN}, 0, trips))")
+    share = F.try_divide(known.over(histogram.orderBy("observed")), known.over(histogram))
+    usual = {
+        name: F.expr(f"min(IF(share >= {limit}, bigint(observed), NULL))").over(histogram)
+        for name, limit in (("low", _TAIL), ("high", 1 - _TAIL))
+    }
+    is_measure = ", ".join(str(observed in _MEASURES) for _, observed in ASPECTS.values())
+    return derive(
+        cells.withColumn("share", share).withColumns(usual),
+        remoteness=f"""CASE WHEN NOT array({is_measure})[aspect] THEN 0
+            WHEN observed = {_UNKNOWN} THEN {_UNKNOWN_REMOTENESS}
+            ELSE greatest(low - observed, observed - high, 0) / {_BIN_STEPS} END""",
+    )

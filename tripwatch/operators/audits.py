@@ -20,7 +20,7 @@ from tripwatch.operators.cleaning import (
     with_drop_reason,
 )
 from tripwatch.operators.trips import trip_key, with_feed_and_date
-from tripwatch.session import broadcast_if_small
+from tripwatch.session import broadcast_if_small, materialize_table
 from tripwatch.sources.feeds import detect_dataset
 
 
@@ -85,11 +85,11 @@ def match_refunds(raw: DataFrame) -> DataFrame:
     """
     key = [*trip_key(detect_dataset(raw)), "fare"]
     kept = derive(with_drop_reason(raw).where("reason IS NULL"), fare="abs(fare_amount)")
-    refunds = broadcast_if_small(
+    refunds = materialize_table(
         kept.where("fare_amount < 0").groupBy(*key).agg(*named(refunds="count(*)"))
     )
-    charged = join_null_safe(kept.where("fare_amount > 0"), refunds, key, "left_semi")
-    charges = charged.groupBy(*key).agg(*named(charges="count(*)"))
+    refunded = join_null_safe(kept, broadcast_if_small(refunds), key, "left_semi")
+    charges = refunded.where("fare_amount > 0").groupBy(*key).agg(*named(charges="count(*)"))
     pairs = "least(refunds, coalesce(charges, 0))"
     summary = named(
         refunds="sum(refunds)",

@@ -30,7 +30,7 @@ def route_outliers(trips: DataFrame, min_trips: int = 8, k: float = 3.0) -> Data
     reach = f"{double_literal(k)} * (q3 - q1)"
     quartiles = exact_quantiles(routed, ROUTE, "fare", {"q1": 0.25, "q3": 0.75}, min_trips)
     limits = named(route_trips="total", lower=f"q1 - {reach}", upper=f"q3 + {reach}")
-    fences = quartiles.select(*ROUTE, *limits)
+    fences = materialize(quartiles.select(*ROUTE, *limits))
     slack = double_literal(_FARE_SLACK)
     return (
         routed.selectExpr(*ROUTE, "pickup_at", "dropoff_at", "fare AS fare_amount")
@@ -56,9 +56,9 @@ def clip_fares(
         raise ValueError("with k below 1, a pass could remove every fare")
     fares = histogram(trips, ["pickup_zone"], "fare")
     sizes = named(trips="sum(weight)", is_large=f"count(*) > {max_fares_per_task}")
-    zones = broadcast_if_small(fares.groupBy("pickup_zone").agg(*sizes))
+    zones = materialize(fares.groupBy("pickup_zone").agg(*sizes))
     small, large = zones.where("NOT is_large"), zones.where("is_large")
-    clipped = _clip_in_tasks(fares.join(small, "pickup_zone"), k, max_passes)
+    clipped = _clip_in_tasks(fares.join(broadcast_if_small(small), "pickup_zone"), k, max_passes)
     if large.isEmpty():
         return clipped
     return clipped.unionByName(_clip_across_tasks(fares, large, k, max_passes))
@@ -88,8 +88,8 @@ def _clip_across_tasks(fares: DataFrame, zones: DataFrame, k: float, max_passes:
     ranges = derive(zones, low="double('-inf')", high="double('inf')", rounds="0")
     has_extremes = "min_fare < max_fare AND (min_fare < low OR max_fare > high)"
     while True:
-        kept = fares.join(ranges, "pickup_zone").where("value BETWEEN low AND high")
-        proposed = _propose_ranges(kept, k)
+        bounded = fares.join(broadcast_if_small(ranges), "pickup_zone")
+        proposed = _propose_ranges(bounded.where("value BETWEEN low AND high"), k)
         zones = materialize(derive(proposed, narrows=f"rounds < {max_passes} AND {has_extremes}"))
         if zones.where("narrows").isEmpty():
             return zones.drop("low", "high", "narrows")
@@ -98,7 +98,7 @@ def _clip_across_tasks(fares: DataFrame, zones: DataFrame, k: float, max_passes:
             high="IF(narrows, least(high, max_fare), max_fare)",
             rounds="rounds + int(narrows)",
         )
-        ranges = broadcast_if_small(zones.select("pickup_zone", "trips", *narrowed))
+        ranges = zones.select("pickup_zone", "trips", *narrowed)
 
 
 def _propose_ranges(kept: DataFrame, k: float) -> DataFrame:

@@ -70,8 +70,11 @@ def profile_numbers(raw: DataFrame) -> DataFrame:
     value, and the other statistics ride along as partial aggregates.
     """
     columns = double_columns(raw)
+    values = raw.selectExpr(f"array({', '.join(map(quoted, columns))}) AS amounts")
+    # One extra row of nulls, taken off the count again, gives an empty feed its profile too.
+    blank = raw.sparkSession.sql(f"SELECT array_repeat(double(NULL), {len(columns)})")
     statistics = {
-        "null_rows": "count(*) - count(value)",
+        "null_rows": "count(*) - count(value) - 1",
         "nonfinite_rows": "count(value) - count(finite)",
         "finite_rows": "count(finite)",
         "negative_rows": "count_if(finite < 0)",
@@ -82,7 +85,8 @@ def profile_numbers(raw: DataFrame) -> DataFrame:
         "stddev_value": "stddev_samp(finite)",
     }
     return (
-        raw.selectExpr(f"posexplode(array({', '.join(map(quoted, columns))})) AS (position, value)")
+        values.union(blank)
+        .selectExpr("posexplode(amounts) AS (position, value)")
         .selectExpr("*", f"IF({is_finite('value')}, value, NULL) AS finite")
         .groupBy("position")
         .agg(*named(**statistics))

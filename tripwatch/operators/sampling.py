@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripwatch.functions.frames import named
 from tripwatch.operators.checks import Check
 from tripwatch.operators.trips import with_feed_and_date
-from tripwatch.session import broadcast_if_small
+from tripwatch.session import broadcast_if_small, materialize
 
 # A day has too few candidates with a probability below exp(-_CONFIDENCE).
 _CONFIDENCE = 60
@@ -25,12 +25,12 @@ def sample_days(trips: DataFrame, size: int = 300, seed: int = 0) -> DataFrame:
     and ``day_trips``, the number that they were drawn from.
     """
     dated = with_feed_and_date(trips)
-    sizes = broadcast_if_small(dated.groupBy("run_date").agg(*named(day_trips="count(*)")))
+    sizes = materialize(dated.groupBy("run_date").agg(*named(day_trips="count(*)")))
     candidates = math.ceil(size + _CONFIDENCE + math.sqrt(_CONFIDENCE * (_CONFIDENCE + 2 * size)))
     lowest_first = Window.partitionBy("run_date").orderBy("_draw")
     return (
         dated.withColumn("_draw", F.rand(seed))
-        .join(sizes, "run_date")
+        .join(broadcast_if_small(sizes), "run_date")
         .where(f"_draw * day_trips < {candidates}")
         .withColumn("_place", F.row_number().over(lowest_first))
         .where(f"_place <= {size}")

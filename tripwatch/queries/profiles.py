@@ -64,11 +64,15 @@ def numeric_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _MEASURES = {
-    "yellow": ", ".join([*AMOUNTS, "Airport_fee"]),
-    "green": ", ".join([*AMOUNTS, "ehail_fee"]),
-    "fhvh": """trip_miles, base_passenger_fare, tolls, bcf, sales_tax, congestion_surcharge,
-        airport_fee, tips, driver_pay""",
+    "yellow": [*AMOUNTS, "Airport_fee"],
+    "green": [*AMOUNTS, "ehail_fee"],
+    "fhvh": """trip_miles base_passenger_fare tolls bcf sales_tax congestion_surcharge airport_fee
+        tips driver_pay""".split(),
 }
+_MEASURE_NAMES_SQL = " UNION ALL ".join(
+    f"SELECT '{dataset}' AS dataset, unnest({names}) AS column_name"
+    for dataset, names in _MEASURES.items()
+)
 
 # Every raw amount and measure as a row of its own.
 RAW_MEASURES_SQL = " UNION ALL ".join(
@@ -76,17 +80,19 @@ RAW_MEASURES_SQL = " UNION ALL ".join(
     SELECT '{feed.name}' AS dataset, {feed.pickup} AS pickup_at, column_name, value,
         if(isfinite(value), value + 0, NULL) AS finite
     FROM {feed.name}_trips
-    UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_MEASURES[feed.name]}))"""
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(_MEASURES[feed.name])}))"""
     for feed in PRICED_FEEDS
 )
 
 NUMERIC_COLUMN_PROFILE_SQL = f"""
-SELECT dataset, column_name, count(*) FILTER (value IS NULL) AS null_rows,
+SELECT dataset, column_name, count(is_row) FILTER (value IS NULL) AS null_rows,
     count(*) FILTER (NOT isfinite(value)) AS nonfinite_rows, count(finite) AS finite_rows,
     count(*) FILTER (finite < 0) AS negative_rows, count(DISTINCT finite) AS distinct_values,
     min(finite) AS min_value, max(finite) AS max_value, avg(finite) AS mean_value,
     stddev_samp(finite) AS stddev_value
-FROM ({RAW_MEASURES_SQL}) GROUP BY ALL"""
+FROM ({_MEASURE_NAMES_SQL})
+LEFT JOIN (SELECT *, true AS is_row FROM ({RAW_MEASURES_SQL})) USING (dataset, column_name)
+GROUP BY ALL"""
 
 
 def repeated_rows_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,13 +58,12 @@ def materialize_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Prepare narrow, fixed-width rows as the lookup side of a join.
+def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark materialized rows of a small, fixed width as the lookup side of a join.
 
     The rows are counted first. Up to ``max_rows`` they are broadcast, which spares the other side
     its shuffle; beyond that the join shuffles and adaptive execution splits its hot keys.
     """
-    stored = materialize(df)
     return F.broadcast(stored) if stored.count() <= max_rows else stored.hint("merge")
 
 
