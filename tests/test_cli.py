@@ -6,10 +6,13 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from tests.comparison import rows_of
-from tests.samples import on_day, trip, write
+from tests.comparison import assert_same_frame, rows_of
+from tests.samples import on_day, series, trip, write
 from tripwatch.cli import main, parse_day, start_job
+from tripwatch.operators.history import METRIC_LOG_SCHEMA
+from tripwatch.queries.index import QUERIES
 from tripwatch.sources.feeds import FEEDS, GREEN, YELLOW
 from tripwatch.sources.results import read_results
 from tripwatch.streaming.ingest import read_ingested
@@ -72,3 +75,24 @@ def test_ingest_names_the_files_that_it_cannot_place(spark, warehouse, output, t
     main(["ingest", "--landing", str(tmp_path), *output])
     assert "stranger.parquet" in capsys.readouterr().out
     assert read_ingested(spark, warehouse.path("ingested", "yellow"), YELLOW).count() == 1
+
+
+def test_alerts_are_listed_after_the_new_metrics_are_in(output, tmp_path, capsys):
+    write(tmp_path / "metrics.parquet", series([1.0] * 7 + [4321.0]), METRIC_LOG_SCHEMA)
+    main(["alerts", "--landing", str(tmp_path), *output])
+    assert "4321.0" in capsys.readouterr().out
+
+
+def test_a_query_writes_its_whole_result_and_overwrites_nothing(spark, odd_dir, tmp_path):
+    arguments = ["query", "clean_fhv", "--data", odd_dir, "--output", str(tmp_path / "result")]
+    main(arguments)
+    with pytest.raises(AnalysisException, match="already exists"):
+        main(arguments)
+    assert_same_frame(spark.read.parquet(arguments[-1]), QUERIES["clean_fhv"](spark, odd_dir))
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    printed = capsys.readouterr().out
+    assert all(f"{name}\n    {query.__doc__[:20]}" in printed for name, query in QUERIES.items())

@@ -2,18 +2,10 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-
 import pytest
 
 from tests.comparison import assert_query_matches_sql, assert_same_rows, queries_with_sql
-from tripwatch import queries
-
-MODULES = [
-    importlib.import_module(info.name)
-    for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-]
+from tripwatch.queries.index import MODULES
 
 
 @pytest.mark.parametrize(("query", "sql"), queries_with_sql(MODULES))

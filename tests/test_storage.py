@@ -97,6 +97,14 @@ def test_a_table_that_holds_another_feed_is_refused_whatever_its_name(spark, war
             catalog.check_target(spark, warehouse, YELLOW, name)
 
 
+@pytest.mark.parametrize("layout", ["USING parquet", "USING orc PARTITIONED BY (year, month, day)"])
+def test_a_table_with_another_storage_layout_is_not_written_into(spark, warehouse, layout):
+    catalog.create_database(spark, warehouse)
+    spark.sql(f"CREATE TABLE {warehouse.table(YELLOW.table_name)} ({YELLOW.clean_schema}) {layout}")
+    with pytest.raises(ValueError, match="not a Parquet table"):
+        load(spark, warehouse, [trip()])
+
+
 def test_two_inputs_may_not_race_for_one_table(spark, warehouse):
     trips = clean_trips(frame(spark, [trip()]))
     with pytest.raises(ValueError):

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -68,6 +71,26 @@ def test_runs_over_arriving_files_equal_one_batch_run(spark, inbox, landing, out
         assert_same_frame(stored, clean_trips(frame(spark, first + second)))
 
 
+def test_a_polling_job_takes_new_files_until_it_is_stopped(spark, inbox, landing, output):
+    write(inbox / "first.parquet", [on_day(1)])
+    polling = replace(landing, poll_interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest.ingest_incremental, spark, polling, YELLOW, output)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            Path(write(inbox / ".incomplete", [on_day(2)])).rename(inbox / "second.parquet")
+            # The first wait may end with a poll that began just before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        job.result()
+    assert rows_of(ingest.read_ingested(spark, output, YELLOW), "day") == [(1,), (2,)]
+
+
 def test_a_row_is_stored_once_across_files_restarts_and_a_replay(spark, inbox, landing, output):
     def run():
         ingest.ingest_distinct(spark, landing, FHV, output)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from tripwatch.plans.backfill import backfill
 from tripwatch.plans.daily import DEFAULT_DAY, JobReport, run_daily_job
 from tripwatch.plans.late import merge_delivery
 from tripwatch.plans.monitor import monitor
+from tripwatch.queries.index import QUERIES, describe_queries
 from tripwatch.session import session_builder
 from tripwatch.sources.catalog import register_tables
 from tripwatch.sources.files import scan_parquet
@@ -22,6 +23,7 @@ from tripwatch.sources.rulesets import load_ruleset
 from tripwatch.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from tripwatch.streaming.ingest import ingest_mixed, read_unrecognised
 from tripwatch.streaming.landing import Landing
+from tripwatch.streaming.metrics import read_alerts, track_alerts
 
 _ROWS_SHOWN = 100
 
@@ -57,37 +59,46 @@ def build_parser() -> ArgumentParser:
     quality = ArgumentParser(add_help=False)
     quality.add_argument("--ruleset", help="JSON document to use instead of the default checks")
     quality.add_argument("--context", default=DEFAULT_CONTEXT, help="label of the results")
+    arrivals = ArgumentParser(add_help=False)
+    arrivals.add_argument("--landing", required=True, help="folder that receives the files")
+    arrivals.add_argument("--poll", help="keep watching at this interval, such as '5 minutes'")
 
     parser = ArgumentParser(prog="tripwatch", description="Clean, check and monitor trip feeds.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add_command(name: str, action, *parents: ArgumentParser) -> ArgumentParser:
-        command = commands.add_parser(name, parents=[output, *parents], help=action.__doc__)
+    def add_command(name: str, action: Callable, *parents: ArgumentParser) -> ArgumentParser:
+        summary = action.__doc__
+        command = commands.add_parser(name, parents=parents, help=summary, description=summary)
         command.set_defaults(action=action)
         return command
 
-    add_command("register", _register)
+    add_command("register", _register, output)
 
-    run = add_command("run", _run, quality)
+    run = add_command("run", _run, output, quality)
     run.add_argument("--input", required=True, help="Parquet file or folder of one feed")
     run.add_argument("--table", help="default: the feed's name followed by _tripdata")
     for part in ("year", "month", "day"):
         default = str(getattr(DEFAULT_DAY, part))
         run.add_argument(f"--{part}", default=default, help="default: %(default)s; empty: all days")
 
-    catch_up = add_command("backfill", _backfill, quality)
+    catch_up = add_command("backfill", _backfill, output, quality)
     catch_up.add_argument("--input", required=True, nargs="+", help="one path for each feed")
     catch_up.add_argument("--span", nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"))
 
-    watch = add_command("monitor", _monitor)
+    watch = add_command("monitor", _monitor, output)
     watch.add_argument("--input", required=True, nargs="+", help="one path for each feed")
 
-    merge = add_command("merge", _merge)
+    merge = add_command("merge", _merge, output)
     merge.add_argument("--input", required=True, help="late delivery of a metered feed")
 
-    ingest = add_command("ingest", _ingest)
-    ingest.add_argument("--landing", required=True, help="folder that receives files of any feed")
-    ingest.add_argument("--poll", help="keep watching at this interval, such as '5 minutes'")
+    add_command("ingest", _ingest, output, arrivals)
+    add_command("alerts", _alerts, output, arrivals)
+
+    query = add_command("query", _query)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    query.add_argument("--data", required=True, help="folder of the input tables")
+    query.add_argument("--output", help="new folder for the whole result; default: print a preview")
+    query.epilog, query.formatter_class = describe_queries(), RawDescriptionHelpFormatter
     return parser
 
 
@@ -104,7 +115,7 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Load many days at once and publish quality results for each."""
     feeds = [scan_parquet(spark, path) for path in options.input]
-    backfill(feeds, _warehouse(options), options.span, _checks(spark, options), options.context)
+    backfill(feeds, _warehouse(options), options.span, _ruleset(spark, options), options.context)
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -121,11 +132,25 @@ def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Clean the files that are new in a landing folder, and list any of no known feed."""
-    warehouse = _warehouse(options)
-    landing = Landing(options.landing, warehouse.path("checkpoint"), poll_interval=options.poll)
-    ingest_mixed(spark, landing, warehouse.path("ingested"))
-    strangers = read_unrecognised(spark, warehouse.path("ingested"))
-    return strangers.withColumnRenamed("path", "unrecognised_file")
+    output = _warehouse(options).path("ingested")
+    ingest_mixed(spark, _landing(options), output)
+    return read_unrecognised(spark, output).withColumnRenamed("path", "unrecognised_file")
+
+
+def _alerts(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take in newly published metrics, and list the anomaly alerts that stand."""
+    output = _warehouse(options).path("published_metrics")
+    track_alerts(spark, _landing(options), output)
+    return read_alerts(spark, output).orderBy("run_date", ascending=False)
+
+
+def _query(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    """Run one of the ready-made queries over a folder of tables."""
+    result = QUERIES[options.name](spark, options.data)
+    if not options.output:
+        return result
+    result.write.parquet(options.output)
+    return None
 
 
 def _daily_job(spark: SparkSession, options: Namespace) -> JobReport:
@@ -135,7 +160,7 @@ def _daily_job(spark: SparkSession, options: Namespace) -> JobReport:
         _warehouse(options),
         parse_day(options.year, options.month, options.day),
         table_name=options.table,
-        checks=_checks(spark, options),
+        checks=_ruleset(spark, options),
         context=options.context,
     )
 
@@ -144,5 +169,10 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(options.root, options.database)
 
 
-def _checks(spark: SparkSession, options: Namespace) -> Sequence[Check]:
+def _landing(options: Namespace) -> Landing:
+    checkpoint = _warehouse(options).path("checkpoints", options.command)
+    return Landing(options.landing, checkpoint, poll_interval=options.poll)
+
+
+def _ruleset(spark: SparkSession, options: Namespace) -> Sequence[Check]:
     return load_ruleset(spark, options.ruleset) if options.ruleset else DEFAULT_CHECKS

@@ -66,5 +66,6 @@ def run_daily_job(
     results = read_run(spark, warehouse.results_path, run)
     if before_load:
         before_load(results)
-    write_partitioned(trips, register_table(spark, warehouse, feed, table_name), day)
+    table = register_table(spark, warehouse, feed, table_name)
+    write_partitioned(trips, table, day, clustered=True)
     return JobReport(feed, table_name, results)

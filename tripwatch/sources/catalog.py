@@ -17,7 +17,13 @@ from tripwatch.functions.casts import conform
 from tripwatch.functions.frames import find_field, new_fields
 from tripwatch.functions.literals import quoted, text_literal
 from tripwatch.sources.feeds import DATE_KEYS, DATE_KEYS_SCHEMA, FEEDS, Feed
-from tripwatch.sources.files import absolute_path, make_folder, path_exists, replace_partitions
+from tripwatch.sources.files import (
+    absolute_path,
+    cluster_by_day,
+    make_folder,
+    path_exists,
+    replace_partitions,
+)
 from tripwatch.sources.warehouse import Warehouse
 
 
@@ -90,23 +96,25 @@ def evolve_schema(df: DataFrame, table: str) -> DataFrame:
     return conform(df, schema)
 
 
-def write_partitioned(trips: DataFrame, table: str, day: date | None = None) -> None:
+def write_partitioned(
+    trips: DataFrame, table: str, day: date | None = None, clustered: bool = False
+) -> None:
     """Load clean trips into a table, extending its columns if need be. Safe to repeat.
 
     With a ``day``, that partition ends up holding exactly that day's trips, even if there are
     none. Without one, every day that has trips is replaced. A load that fails on a bad value
-    leaves the old rows in place. Pass the trips through ``cluster_by_day`` first unless they come
-    from files that are already arranged by day.
+    leaves the old rows in place. Trips that are already ``clustered`` by day are not shuffled.
     """
     spark = trips.sparkSession
+    location = table_location(spark, table)
     rows = evolve_schema(trips if day is None else trips.where(_is_day(day)), table)
+    if day is not None and rows.isEmpty():
+        _empty_partition(spark, table, day)
+        return
+    replace_partitions(rows if clustered else cluster_by_day(rows), location)
     if day is None:
-        replace_partitions(rows, table_location(spark, table))
         sync_partitions(spark, table)
-    elif rows.isEmpty():
-        _empty_partition(spark, table, day)
     else:
-        replace_partitions(rows, table_location(spark, table))
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {_partition(day)}")
         spark.catalog.refreshTable(table)
 
@@ -140,13 +148,18 @@ def save_table(
 
 
 def table_location(spark: SparkSession, table: str) -> str:
-    description = spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0]
-    return json.loads(description)["location"]
+    """The folder of a table into which day folders of Parquet files may be written."""
+    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
+    file_format = f"{details.get('provider')} {details.get('serde_library')}".lower()
+    if "parquet" not in file_format or details.get("partition_columns") != list(DATE_KEYS):
+        raise ValueError(f"{table} is not a Parquet table partitioned by year, month and day")
+    return details["location"]
 
 
 def _empty_partition(spark: SparkSession, table: str, day: date) -> None:
     nulls = ", ".join("NULL" for name in spark.table(table).columns if name not in DATE_KEYS)
     spark.sql(f"INSERT OVERWRITE TABLE {table} {_partition(day)} SELECT {nulls} WHERE false")
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_partition(day)}")
 
 
 def _partition(day: date) -> str:

@@ -18,6 +18,8 @@ class Landing:
 
     Without a ``poll_interval``, a job works off the waiting files and returns, which suits a
     scheduler. With one, such as ``"5 minutes"``, it keeps watching until it is stopped.
+
+    A checkpoint and its job's output belong together: to start over, give the job new ones of both.
     """
 
     folder: str
