@@ -93,6 +93,7 @@ def test_an_empty_ruleset_gives_no_results(spark):
     "define",
     [
         lambda: checks.rule_row_count("~", 1),
+        lambda: checks.rule_row_count(">", 1.5),
         lambda: checks.rule_column_values("x", 0, 1, inclusive="some"),
         lambda: checks.rule_column_values("x", nan, 1),
     ],

@@ -97,6 +97,16 @@ def test_a_table_that_holds_another_feed_is_refused_whatever_its_name(spark, war
             catalog.check_target(spark, warehouse, YELLOW, name)
 
 
+def test_a_folder_of_another_feed_is_refused_by_a_catalog_that_does_not_know_it(spark, warehouse):
+    table = catalog.register_table(spark, warehouse, YELLOW, "cabs")
+    catalog.write_partitioned(clean_trips(frame(spark, [trip()])), table)
+    catalog.register_table(spark, warehouse, YELLOW, "never_loaded")
+    reopened = replace(warehouse, database=f"{warehouse.database}_again")
+    catalog.check_target(spark, reopened, GREEN, "never_loaded")
+    with pytest.raises(catalog.WrongTableError):
+        catalog.check_target(spark, reopened, GREEN, "cabs")
+
+
 @pytest.mark.parametrize("layout", ["USING parquet", "USING orc PARTITIONED BY (year, month, day)"])
 def test_a_table_with_another_storage_layout_is_not_written_into(spark, warehouse, layout):
     catalog.create_database(spark, warehouse)

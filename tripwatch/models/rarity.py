@@ -91,8 +91,8 @@ def score_trips(features: DataFrame, patterns: DataFrame, threshold: float = 15.
     """Add ``score``, the sum of the aspects' surprises, its ``main_cause`` and ``is_anomaly``."""
     # With one number as their key, all aspects share a single lookup table.
     cell = "xxhash64(dataset, {}, {}, {})"
-    cells = patterns.select(*named(_cell=cell.format("aspect", "given", "observed")), "surprise")
-    lookup = broadcast_if_small(materialize(cells))
+    cells = patterns.groupBy(*named(_cell=cell.format("aspect", "given", "observed")))
+    lookup = broadcast_if_small(materialize(cells.min("surprise")))
     scored = _with_bins(features)
     for number, (name, (given, observed)) in enumerate(ASPECTS.items()):
         keyed = derive(scored, _cell=cell.format(number, f"{given}_bin", f"{observed}_bin"))

@@ -32,6 +32,8 @@ class Threshold:
     def __post_init__(self) -> None:
         if self.comparator not in COMPARATORS:
             raise ValueError(f"the comparator must be one of {COMPARATORS}: {self.comparator!r}")
+        if not isinstance(self.limit, int):
+            raise ValueError(f"a count is compared with an integer, not with {self.limit!r}")
 
     def __str__(self) -> str:
         return f"{self.comparator} {self.limit}"

@@ -70,7 +70,8 @@ def _measure(
     tallies = ["0L" if error else _tally(check) for check, error in zip(checks, errors)]
     described = [_describe(check, error, schema) for check, error in zip(checks, errors)]
     counts = named(row_count="count(*)", tallies=f"array({', '.join(tallies)})::ARRAY<BIGINT>")
-    return df.groupBy(*by).agg(*counts, constant_rows(described, _CHECK_SCHEMA).alias("checks"))
+    definitions = constant_rows(described, _CHECK_SCHEMA).alias("checks")
+    return df.groupBy(*map(quoted, by)).agg(*counts, definitions)
 
 
 def _find_error(check: Check, schema: StructType) -> str | None:

@@ -10,6 +10,7 @@ import json
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -52,17 +53,16 @@ def register_table(
     if spark.catalog.tableExists(table):
         return table
     location = absolute_path(spark, warehouse.table_path(name))
-    has_history = path_exists(spark, location)
+    stored = _stored_rows(spark, location, all_columns=True)
     make_folder(spark, location)
     create_database(spark, warehouse)
     spark.sql(
         f"""CREATE TABLE IF NOT EXISTS {table} ({feed.schema}, {DATE_KEYS_SCHEMA})
         USING parquet PARTITIONED BY ({", ".join(DATE_KEYS)}) LOCATION {text_literal(location)}"""
     )
-    if has_history:
+    if stored is not None:
+        evolve_schema(stored, table)
         sync_partitions(spark, table)
-        if not spark.table(table).isEmpty():
-            evolve_schema(spark.read.option("mergeSchema", True).parquet(location), table)
     return table
 
 
@@ -72,13 +72,18 @@ def register_tables(spark: SparkSession, warehouse: Warehouse) -> dict[Feed, str
 
 
 def check_target(spark: SparkSession, warehouse: Warehouse, feed: Feed, name: str) -> None:
-    """Refuse a table that is named after another feed, or that exists with other columns."""
-    owner = next((other for other in FEEDS if other.table_name == name.lower()), feed)
-    if owner == feed and spark.catalog.tableExists(warehouse.table(name)):
-        schema = spark.table(warehouse.table(name)).schema
-        owner = next((other for other in FEEDS if find_field(schema, other.marker)), None)
-    if owner != feed:
+    """Refuse a table that is named after another feed, or that already holds something else."""
+    if any(other != feed and other.table_name == name.lower() for other in FEEDS):
         raise WrongTableError(feed, name)
+    if spark.catalog.tableExists(warehouse.table(name)):
+        stored = spark.table(warehouse.table(name))
+    else:
+        stored = _stored_rows(spark, warehouse.table_path(name))
+    if stored is not None:
+        # Markers match in any case here, because some catalogs store names in lower case.
+        owners = (other for other in FEEDS if find_field(stored.schema, other.marker))
+        if next(owners, None) != feed:
+            raise WrongTableError(feed, name)
 
 
 def evolve_schema(df: DataFrame, table: str) -> DataFrame:
@@ -156,6 +161,18 @@ def table_location(spark: SparkSession, table: str) -> str:
     return details["location"]
 
 
+def _stored_rows(spark: SparkSession, location: str, all_columns: bool = False) -> DataFrame | None:
+    """What a table's folder holds, if anything. ``all_columns`` reads every file's footer."""
+    if not path_exists(spark, location):
+        return None
+    try:
+        return spark.read.option("mergeSchema", all_columns).parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
 def _empty_partition(spark: SparkSession, table: str, day: date) -> None:
     nulls = ", ".join("NULL" for name in spark.table(table).columns if name not in DATE_KEYS)
     spark.sql(f"INSERT OVERWRITE TABLE {table} {_partition(day)} SELECT {nulls} WHERE false")
