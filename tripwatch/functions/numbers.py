@@ -15,10 +15,10 @@ def is_finite(value: str) -> str:
     return f"(abs({value}) < double('inf'))"
 
 
-def array_median(values: str) -> str:
-    """The median of a short array without nulls; null if the array is empty."""
-    lower = f"get(sort_array({values}), int((size({values}) - 1) / 2))"
-    upper = f"get(sort_array({values}), int(size({values}) / 2))"
+def sorted_median(values: str) -> str:
+    """The median of a sorted array without nulls; null if the array is empty."""
+    lower = f"get({values}, int((size({values}) - 1) / 2))"
+    upper = f"get({values}, int(size({values}) / 2))"
     return f"({lower} / 2 + {upper} / 2)"
 
 

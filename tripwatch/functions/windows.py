@@ -27,6 +27,11 @@ def same_weekday(series: Sequence[str], weeks: int) -> WindowSpec:
     return weekday.orderBy(F.unix_date("run_date")).rangeBetween(-7 * weeks, -7)
 
 
+def sorted_values(value: str, window: WindowSpec) -> Column:
+    """The non-null values of a window with few rows, as a sorted array."""
+    return F.sort_array(F.expr(f"collect_list({value})").over(window))
+
+
 def consecutive_days(series: Sequence[str]) -> Column:
     """A number that rows share exactly when they belong to one unbroken stretch of dates."""
     return F.unix_date("run_date") - F.dense_rank().over(in_date_order(series))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tripwatch.functions.frames import derive
 from tripwatch.functions.literals import double_literal
-from tripwatch.functions.numbers import TOLERANCE, array_median
-from tripwatch.functions.windows import in_date_order, preceding_points
+from tripwatch.functions.numbers import TOLERANCE, sorted_median
+from tripwatch.functions.windows import in_date_order, preceding_points, sorted_values
 from tripwatch.operators.history import SERIES
 
 _LEVEL_POINTS = 10
@@ -39,14 +39,12 @@ def forecast_bounds(
     with fewer than ``min_history`` earlier points gets no forecast and no rows.
     """
     whole = Window.partitionBy(*series)
+    recent = sorted_values("known / factor", preceding_points(series, _LEVEL_POINTS))
     fitted = (
         derive(points, known=f"IF(run_date < DATE '{start}', value, NULL)")
         .transform(_add_weekday_factor, series)
-        .withColumn(
-            "recent",
-            F.expr("collect_list(known / factor)").over(preceding_points(series, _LEVEL_POINTS)),
-        )
-        .transform(derive, trailing_level=array_median("recent"))
+        .withColumn("recent", recent)
+        .transform(derive, trailing_level=sorted_median("recent"))
     )
     estimates = {
         "known_points": "count(known)",
@@ -69,8 +67,8 @@ def forecast_bounds(
 
 def _add_weekday_factor(points: DataFrame, series: Sequence[str]) -> DataFrame:
     """A weekday's usual ratio to the week around it, which trends and shifts do not disturb."""
-    week = F.collect_list("known").over(in_date_order(series).rowsBetween(-3, 3))
-    ratio = F.expr(f"median(try_divide(known, {array_median('week')}))")
+    week = sorted_values("known", in_date_order(series).rowsBetween(-3, 3))
+    ratio = F.expr(f"median(try_divide(known, {sorted_median('week')}))")
     return (
         points.withColumn("week", week)
         .withColumn("factor", ratio.over(Window.partitionBy(*series, F.weekday("run_date"))))

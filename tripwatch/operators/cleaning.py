@@ -94,7 +94,7 @@ def add_date_parts(df: DataFrame, time_column: str) -> DataFrame:
 
 
 def filter_day(df: DataFrame, time_column: str, day: date | None) -> DataFrame:
-    """Keep one date, or everything without one. A plain range, so that it reaches the scan."""
+    """Keep one date, or everything without one. A plain range costs two comparisons per row."""
     if day is None:
         return df
     time, midnight = quoted(time_column), f"TIMESTAMP_NTZ '{day}'"

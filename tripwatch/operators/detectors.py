@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tripwatch.functions.frames import derive, named
 from tripwatch.functions.literals import double_literal
-from tripwatch.functions.numbers import TOLERANCE, array_median
+from tripwatch.functions.numbers import TOLERANCE, sorted_median
 from tripwatch.functions.windows import (
     consecutive_days,
     in_date_order,
     preceding_points,
     same_weekday,
+    sorted_values,
 )
 from tripwatch.operators.history import SERIES
 
@@ -86,11 +87,11 @@ def weekday_baseline(
 ) -> DataFrame:
     """Add ``baseline_points`` and their median, ``expected``, from the same day of past weeks."""
     return (
-        points.withColumn("_baseline", F.collect_list("value").over(same_weekday(series, weeks)))
+        points.withColumn("_baseline", sorted_values("value", same_weekday(series, weeks)))
         .transform(
             derive,
             baseline_points="size(_baseline)",
-            expected=f"IF(size(_baseline) >= {min_history}, {array_median('_baseline')}, NULL)",
+            expected=f"IF(size(_baseline) >= {min_history}, {sorted_median('_baseline')}, NULL)",
         )
         .drop("_baseline")
     )
@@ -107,13 +108,13 @@ def anomaly_median_deviation(
 
     Unlike a mean and standard deviation, these do not let one spike mask the next.
     """
-    baseline = F.collect_list("value").over(preceding_points(series, window))
-    median = f"IF(size(_baseline) >= {min_history}, {array_median('_baseline')}, NULL)"
+    median = f"IF(size(_baseline) >= {min_history}, {sorted_median('_baseline')}, NULL)"
+    distances = "sort_array(transform(_baseline, past -> abs(past - expected)))"
     return (
-        points.withColumn("_baseline", baseline)
+        points.withColumn("_baseline", sorted_values("value", preceding_points(series, window)))
         .transform(derive, expected=median)
-        .transform(derive, _distances="transform(_baseline, past -> abs(past - expected))")
-        .transform(derive, deviation=array_median("_distances"))
+        .transform(derive, _distances=distances)
+        .transform(derive, deviation=sorted_median("_distances"))
         .transform(derive, is_anomaly=_departs(f"{double_literal(k * MAD_TO_SIGMA)} * deviation"))
         .drop("_baseline", "_distances")
     )
