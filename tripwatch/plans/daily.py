@@ -61,7 +61,9 @@ def run_daily_job(
     table_name = table_name or feed.table_name
     check_target(spark, warehouse, feed, table_name)
 
-    trips = write_snapshot(cluster_by_day(clean_trips(raw, day)), warehouse)
+    # One day needs no shuffle: reading the snapshot back packs its small files into larger splits.
+    clean = clean_trips(raw, day)
+    trips = write_snapshot(clean if day else cluster_by_day(clean), warehouse)
     publish_run(evaluate_ruleset(trips, checks), warehouse.results_path, run)
     results = read_run(spark, warehouse.results_path, run)
     if before_load:
