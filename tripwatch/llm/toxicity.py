@@ -27,6 +27,8 @@ _WORD = re.compile(r"\w+")
 _STEM_LETTERS = 5
 # A feature is a candidate if it is so many times as common above the lowest grade as within it.
 _MIN_LIFT = 4
+# A feature is a marker if this share of its holders is flagged, counting two more that are not.
+_MARKER_SHARE = 0.7
 
 
 @dataclass(frozen=True)
@@ -45,15 +47,15 @@ def fit_severity(
     split_top_grade: bool = False,
     max_examples: int = 40_000,
     max_features: int = 2_000,
-    l1: float = 0.3,
-    l2: float = 0.005,
+    l1: float = 0.1,
+    l2: float = 0.03,
 ) -> SeverityModel:
     """Learn from ``labels``, which give a ``doc_id`` an integer grade; the lowest means harmless.
 
     At most ``max_examples`` labelled documents, drawn by a hash of their id, and ``max_features``
     features take part. Labels that only say yes or no carry no degree. For those,
-    ``split_top_grade`` counts each flagged example's markers, the features that alone weigh half
-    the first threshold. It promotes those above the median to a further grade, and fits again.
+    ``split_top_grade`` counts each flagged example's markers, the features that few other examples
+    have, and promotes those with more than the median to a further grade.
 
     Labels with a null id or grade, or without a document, are ignored. An id or text with several
     labels counts once, with the highest. Fewer than two grades give a model that flags nothing.
@@ -66,14 +68,9 @@ def fit_severity(
     features = _choose_features(sample, sizes, max_features)
     examples, given = _collect_examples(sample, features)
     levels = np.searchsorted(grades, given)
+    if split_top_grade and (worst := _most_marked(examples, levels == levels.max())).any():
+        grades, levels = [*grades, grades[-1] + 1], levels + worst
     weights, thresholds = fit_ordinal(examples, levels, l1, l2)
-
-    if split_top_grade:
-        markers, top = examples.scores(weights > thresholds[0] / 2), levels == levels.max()
-        worst = top & (markers > np.median(markers[top].repeat(examples.copies[top])))
-        if worst.any():
-            grades.append(grades[-1] + 1)
-            weights, thresholds = fit_ordinal(examples, levels + worst, l1, l2)
     used = {feature: weight for feature, weight in zip(features, weights.tolist()) if weight > 0}
     return SeverityModel(used, tuple(thresholds.tolist()), tuple(grades))
 
@@ -161,3 +158,13 @@ def _collect_examples(sample: DataFrame, features: list[str]) -> tuple[SparseExa
     rows, columns = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
     examples = SparseExamples(rows, columns, len(features), table["count"].to_numpy())
     return examples, table["grade"].to_numpy()
+
+
+def _most_marked(examples: SparseExamples, flagged: np.ndarray) -> np.ndarray:
+    """The flagged examples that have more markers than the median one."""
+    holders, hits = (
+        np.bincount(examples.columns, copies[examples.rows], examples.n_features)
+        for copies in (examples.copies, examples.copies * flagged)
+    )
+    markers = examples.scores(hits >= _MARKER_SHARE * (holders + 2))
+    return flagged & (markers > np.median(markers[flagged].repeat(examples.copies[flagged])))
