@@ -1,6 +1,6 @@
 """Score documents with a stupid-backoff n-gram model (Brants et al., 2007), by counts and joins.
 
-1. Documents become words, and are written in blocks of about a million.
+1. Documents are written in blocks of about a million words, as a table bucketed by block.
 2. Each block is exploded into its n-grams. They are counted there first, so the most frequent
    n-gram leaves a block only once, and are then partitioned into shards by their hash.
 3. Each shard adds up its part of the count table and joins it to the n-grams that it received.
@@ -15,11 +15,9 @@ from __future__ import annotations
 
 import itertools
 import math
-from array import array
-from collections import defaultdict
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +26,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwatch.llm.documents import doc_id, map_partitions, utf8
+from tripwatch.llm.documents import annotate, doc_id
 from tripwatch.llm.packing import pack, unpack
-from tripwatch.session import materialize_table
+from tripwatch.session import scratch_path
 
-_BLOCKS = "doc_ids array<long>, n_words long, lengths binary, vocabulary binary, words binary"
 _NGRAMS = "block long, shard long, gaps binary, counts binary"
 _JOINED = "block long, shard long, totals binary"
 _SUMS = "doc_id long, n_words long, n_backoffs long, n_unseen long, log10_score double"
@@ -67,50 +64,69 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
-    blocks = _word_blocks(docs, block_words, scored=True, counted=corpus is None)
+    blocks = _in_blocks(docs, block_words, scored=True, counted=corpus is None)
     if corpus is not None:
-        blocks = blocks.unionByName(_word_blocks(corpus, block_words, scored=False, counted=True))
-    # Once written, a block keeps its number and its documents whichever tasks are run again.
-    blocks = materialize_table(blocks.withColumn("block", F.monotonically_increasing_id()))
+        blocks = blocks.unionByName(_in_blocks(corpus, block_words, scored=False, counted=True))
+    blocks = _bucketed_table(blocks, "block")
     all_words, corpus_words = blocks.selectExpr(
         "coalesce(sum(n_words), 0)", "coalesce(sum(n_words) FILTER (WHERE counted), 0)"
     ).first()
     model = _Model(order, backoff, corpus_words, 1 + order * all_words // shard_ngrams)
 
-    contents = blocks.select("block", "counted", "lengths", "vocabulary", "words")
-    ngrams = map_partitions(contents, _NGRAMS, partial(_explode_ngrams, model))
+    ngrams = blocks.groupBy("block").applyInArrow(lambda rows: _explode(model, rows), _NGRAMS)
     joined = ngrams.groupBy("shard").applyInArrow(_join_count_table, _JOINED)
     by_block = blocks.where("scored").groupBy("block").cogroup(joined.groupBy("block"))
     sums = by_block.applyInArrow(lambda block, totals: _sum_scores(model, block, totals), _SUMS)
     return sums.withColumn("perplexity", F.expr("pow(10, try_divide(-log10_score, n_words))"))
 
 
-def _word_blocks(docs: DataFrame, block_words: int, scored: bool, counted: bool) -> DataFrame:
-    def fill(rows: Iterator[tuple]) -> Iterator[list]:
-        while True:
-            ids, lengths, words = [], [], array("I")
-            numbers = defaultdict(itertools.count().__next__)
-            for identifier, text in rows:
-                found = text.decode(errors="replace").lower().encode().split()
-                ids.append(identifier)
-                lengths.append(len(found))
-                words.extend(map(numbers.__getitem__, found))
-                if len(words) + len(ids) >= block_words:
-                    break
-            if not ids:
-                return
-            vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64)
-            packed = [[pack(np.asarray(column))] for column in (lengths, vocabulary, words)]
-            yield [[ids], [len(words)], *packed]
-
-    blocks = map_partitions(docs.select(doc_id(), utf8()), _BLOCKS, fill)
-    return blocks.withColumns({"scored": F.lit(scored), "counted": F.lit(counted)})
-
-
-def _ngram_hashes(
-    order: int, lengths: np.ndarray, words: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def _in_blocks(docs: DataFrame, block_words: int, scored: bool, counted: bool) -> DataFrame:
+    """Number each partition's runs of ``block_words`` words, without moving any row."""
+
+    def make_counter() -> Callable[[bytes], tuple[int, int]]:
+        filled = 0
+
+        def place(text: bytes) -> tuple[int, int]:
+            nonlocal filled
+            run, words = filled // block_words, len(text.split())
+            filled += words + 1
+            return run, words
+
+        return place
+
+    lowered = docs.select(doc_id(), F.expr("lower(coalesce(string(text), '')) AS text"))
+    runs = annotate(lowered, F.col("text").cast("binary"), "run long, n_words long", make_counter)
+    return runs.selectExpr(
+        f"shiftleft(2 * run + int({scored}), 32) + spark_partition_id() AS block",
+        "doc_id",
+        "text",
+        "n_words",
+        f"{scored} AS scored",
+        f"{counted} AS counted",
+    )
+
+
+def _bucketed_table(df: DataFrame, key: str) -> DataFrame:
+    """Write rows to the shared folder so that grouping them by ``key`` needs no shuffle.
+
+    Once written, every row also keeps its key whichever tasks are run again.
+    """
+    spark, name = df.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    # Keys are few and large, so spare buckets keep them from piling up in one task.
+    writer = df.write.bucketBy(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    writer.saveAsTable(name, "parquet", path=scratch_path(spark, "buckets"), compression="zstd")
+    stored = spark.table(name)
+    # The frame already knows its files and buckets, which outlive the catalog entry.
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
+def _ngram_hashes(order: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A block's n-grams, and a mask of the places, by order and last word, that they belong to."""
+    found = pc.ascii_split_whitespace(block["text"]).combine_chunks().flatten().cast(pa.binary())
+    found = found.filter(pc.not_equal(found, b"")).dictionary_encode()
+    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, found.dictionary.to_pylist()), np.uint64)
+    words, lengths = vocabulary[found.indices.to_numpy()], block["n_words"].to_numpy()
     position = np.arange(len(words)) - np.repeat(lengths.cumsum() - lengths, lengths)
     hashes = np.tile(words, (order, 1))
     for shorter, longer in itertools.pairwise(hashes):
@@ -120,22 +136,22 @@ def _ngram_hashes(
     return hashes[exists], exists
 
 
-def _explode_ngrams(model: _Model, blocks: Iterator[tuple]) -> Iterator[list]:
-    """Each block's distinct n-grams and their counts, cut into shards by ranges of the hash."""
-    for block, counted, lengths, vocabulary, words in blocks:
-        hashes, _ = _ngram_hashes(
-            model.order, unpack(lengths).astype(np.int64), unpack(vocabulary)[unpack(words)]
-        )
-        ngrams, counts = np.unique(hashes, return_counts=True)
-        shard = (ngrams >> np.uint64(32)) * np.uint64(model.shards) >> np.uint64(32)
-        shards, starts = np.unique(shard, return_index=True)
-        parts = list(itertools.starmap(slice, itertools.pairwise([*starts, len(ngrams)])))
-        yield [
-            [block] * len(parts),
-            shards.astype(np.int64),
-            [pack(np.diff(ngrams[part], prepend=np.uint64(0))) for part in parts],
-            [pack(counts[part] * counted) for part in parts],
-        ]
+def _explode(model: _Model, block: pa.Table) -> pa.Table:
+    """A block's distinct n-grams and their counts, cut into shards by ranges of the hash."""
+    ngrams, counts = np.unique(_ngram_hashes(model.order, block)[0], return_counts=True)
+    counts *= block["counted"][0].as_py()
+    shard = (ngrams >> np.uint64(32)) * np.uint64(model.shards) >> np.uint64(32)
+    starts = np.flatnonzero(_changes(shard))
+    parts = list(itertools.starmap(slice, itertools.pairwise([*starts, len(ngrams)])))
+    gaps = (np.diff(ngrams[part], prepend=np.uint64(0)) for part in parts)
+    return pa.table(
+        {
+            "block": pa.repeat(block["block"][0], len(parts)),
+            "shard": shard[starts].astype(np.int64),
+            "gaps": pa.array(map(pack, gaps), pa.binary()),
+            "counts": pa.array((pack(counts[part]) for part in parts), pa.binary()),
+        }
+    )
 
 
 def _join_count_table(shard: pa.Table) -> pa.Table:
@@ -153,23 +169,20 @@ def _sum_scores(model: _Model, block: pa.Table, joined: pa.Table) -> pa.Table:
     """Score every word of a block from its joined counts, and sum by document."""
     if not len(block):
         return pa.table({})
-    [row] = block.to_pylist()
-    lengths = unpack(row["lengths"]).astype(np.int64)
+    lengths, counted = block["n_words"].to_numpy(), block["counted"][0].as_py()
     document = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
-    hashes, exists = _ngram_hashes(
-        model.order, lengths, unpack(row["vocabulary"])[unpack(row["words"])]
-    )
+    hashes, exists = _ngram_hashes(model.order, block)
     totals = map(unpack, joined.sort_by("shard")["totals"].to_pylist())
     counts = np.zeros(exists.shape, np.int64)
     counts[exists] = _counts_of_occurrences(
         hashes,
         np.concatenate([np.zeros(0, np.uint64), *totals]).view(np.int64),
-        np.broadcast_to(document, exists.shape)[exists] if row["counted"] else None,
+        np.broadcast_to(document, exists.shape)[exists] if counted else None,
     )
 
     # An n-gram is seen only if its shorter endings are, so their number is the longest match.
     matched, word = np.count_nonzero(counts, axis=0), np.arange(len(document))
-    other_words = model.corpus_words - lengths[document] * row["counted"]
+    other_words = model.corpus_words - lengths[document] * counted
     seen = np.where(matched > 0, counts[matched - 1, word], 1)
     context = np.where(matched > 1, counts[np.maximum(matched - 2, 0), word - 1], other_words)
     backoffs = exists.sum(axis=0) - matched
@@ -180,7 +193,7 @@ def _sum_scores(model: _Model, block: pa.Table, joined: pa.Table) -> pa.Table:
 
     return pa.table(
         {
-            "doc_id": pa.array(row["doc_ids"], pa.int64()),
+            "doc_id": block["doc_id"],
             "n_words": lengths,
             "n_backoffs": per_document(backoffs, np.int64),
             "n_unseen": per_document(matched == 0, np.int64),
