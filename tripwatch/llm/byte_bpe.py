@@ -9,7 +9,8 @@ from __future__ import annotations
 import codecs
 import struct
 from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tripwatch.llm.documents import annotate, bound_batches, utf8
+from tripwatch.llm.documents import annotate_batches, utf8
 
 # The pattern that cuts text into pre-tokens for the public byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+CACHE_BYTES = 64 << 20
+
 # Byte b is written as the letter U+0100 + b, none of which means anything to sentencepiece.
 _LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _BYTES = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 
+_Kernel = Callable[[pa.Array], list[pa.Array]]
+
 
 def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     """A sentencepiece ``ModelProto`` in which each token's id is its rank."""
@@ -49,24 +54,15 @@ def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
 
 
 def encode_documents(
-    docs: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN, cache_bytes: int = 64 << 20
+    docs: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN, cache_bytes: int = CACHE_BYTES
 ) -> DataFrame:
     """Add ``token_ids``, encoding each match of ``pattern`` by itself.
 
     There are no special tokens. Null and empty texts have no ids, and bytes that are not UTF-8 are
     read as U+FFFD. A task remembers the ids of about ``cache_bytes`` of pre-tokens.
     """
-
-    def make_encoder() -> Callable[[bytes], tuple[np.ndarray]]:
-        split, ids_of = regex.compile(pattern).findall, _PreTokenIds(model, cache_bytes)
-
-        def encode(text: bytes) -> tuple[np.ndarray]:
-            pre_tokens = split(text.decode(errors="replace"), concurrent=False)
-            return (np.frombuffer(b"".join(map(ids_of.__getitem__, pre_tokens)), np.int32),)
-
-        return encode
-
-    return annotate(docs, utf8(), "token_ids array<int>", make_encoder)
+    make_encoder = partial(_encoder, model, pattern, cache_bytes)
+    return annotate_batches(docs, utf8(), "token_ids array<int>", make_encoder)
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -75,21 +71,48 @@ def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:
     They are bytes because a list of ids may end inside a character. No ids give no bytes. A null
     list, a null id and an id outside the vocabulary give null.
     """
+    ids = F.col("token_ids").cast("array<int>")
+    return annotate_batches(encoded, ids, "decoded binary", partial(_decoder, model))
 
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model)
-        size = processor.unk_id()
-        pieces = processor.id_to_piece(list(range(size)))
-        tokens = pa.array([piece.translate(_BYTES).encode("latin-1") for piece in pieces] + [None])
-        for lists in batches:
-            ids = lists.values.fill_null(size).to_numpy()
-            found = tokens.take(np.where((ids >= 0) & (ids < size), ids, size))
-            joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, found), b"")
-            yield pc.if_else(lists.is_valid(), joined, None)
 
-    ids = F.col("token_ids").cast("array<int>")
-    return bound_batches(encoded).withColumn("decoded", decode(ids))
+def round_trip_documents(docs: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Encode and then decode inside one worker, so that the ids need not travel to a second."""
+
+    def make_kernel() -> _Kernel:
+        encode, decode = _encoder(model, pattern, CACHE_BYTES), _decoder(model)
+
+        def round_trip(texts: pa.Array) -> list[pa.Array]:
+            [ids] = encode(texts)
+            return [ids, *decode(ids)]
+
+        return round_trip
+
+    return annotate_batches(docs, utf8(), "token_ids array<int>, decoded binary", make_kernel)
+
+
+def _encoder(model: bytes, pattern: str, cache_bytes: int) -> _Kernel:
+    split, ids_of = regex.compile(pattern).findall, _PreTokenIds(model, cache_bytes)
+
+    def encode(text: bytes) -> np.ndarray:
+        pre_tokens = split(text.decode(errors="replace"), concurrent=False)
+        return np.frombuffer(b"".join(map(ids_of.__getitem__, pre_tokens)), np.int32)
+
+    return lambda texts: [pa.array(list(map(encode, texts.to_pylist())), pa.list_(pa.int32()))]
+
+
+def _decoder(model: bytes) -> _Kernel:
+    processor = SentencePieceProcessor(model_proto=model)
+    size = processor.unk_id()
+    pieces = processor.id_to_piece(list(range(size)))
+    tokens = pa.array([*(piece.translate(_BYTES).encode("latin-1") for piece in pieces), None])
+
+    def decode(lists: pa.Array) -> list[pa.Array]:
+        ids = lists.values.fill_null(size).to_numpy()
+        found = tokens.take(np.where((ids >= 0) & (ids < size), ids, size))
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, found), b"")
+        return [pc.if_else(lists.is_valid(), joined, None)]
+
+    return decode
 
 
 class _PreTokenIds(dict):

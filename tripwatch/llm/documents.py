@@ -16,7 +16,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 1 << 20
 
 
 def doc_id() -> Column:
@@ -60,14 +60,29 @@ def annotate(
 
     A task makes its kernel once and receives Arrow batches of the argument alone.
     """
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(columns)))
+
+    def make_batch_kernel() -> Callable[[pa.Array], Sequence[pa.Array]]:
+        kernel = make_kernel()
+        return lambda batch: pa.array(list(map(kernel, batch.to_pylist())), row_type).flatten()
+
+    return annotate_batches(df, argument, columns, make_batch_kernel)
+
+
+def annotate_batches(
+    df: DataFrame,
+    argument: Column,
+    columns: str,
+    make_kernel: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]],
+) -> DataFrame:
+    """``annotate`` with a kernel that turns a whole batch into one array for each column."""
     schema = StructType.fromDDL(columns)
-    result_type = pa.struct(to_arrow_schema(schema))
 
     @F.arrow_udf(schema)
     def run_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for batch in batches:
-            yield pa.array(list(map(kernel, batch.to_pylist())), result_type)
+            yield pa.StructArray.from_arrays(kernel(batch), schema.names)
 
     # Behind a generator the kernel runs once, whichever filters are put on its columns later.
     spare = {f"{name}_{uuid.uuid4().hex}": name for name in schema.names}
@@ -92,7 +107,7 @@ def map_partitions(
 
 
 def bound_batches(df: DataFrame) -> DataFrame:
-    """Have texts reach Python a few megabytes at a time, unless the session chose its own size."""
+    """Have texts reach Python a megabyte at a time, unless the session chose its own size."""
     conf = df.sparkSession.conf
     if conf.get(_BATCH_SETTING, None) is None:
         conf.set(_BATCH_SETTING, _BATCH_BYTES)

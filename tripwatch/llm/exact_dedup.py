@@ -28,7 +28,7 @@ from tripwatch.session import materialize_table
 
 _GROUPS = f"content binary, text_sha256 string, owner_chars long, members array<{ROW_KEY_TYPE}>"
 _VERDICTS = "group_id long, keep_id long, group_size long, holds_owner boolean"
-_OUTPUT_BYTES = 4 << 20
+_OUTPUT_BYTES = 1 << 20
 
 
 def exact_duplicates(

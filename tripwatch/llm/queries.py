@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwatch.llm import recipe
-from tripwatch.llm.byte_bpe import decode_documents, encode_documents
+from tripwatch.llm.byte_bpe import round_trip_documents
 from tripwatch.llm.exact_dedup import exact_duplicates
 from tripwatch.llm.html_text import extract_main_text
 from tripwatch.llm.language_model import score_documents
@@ -111,8 +111,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, with digests of the ids and the decoded bytes."""
-    model = recipe.bpe_model()
-    round_trip = decode_documents(encode_documents(_documents(spark, data_dir), model), model)
+    round_trip = round_trip_documents(_documents(spark, data_dir), recipe.bpe_model())
     return round_trip.selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
