@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwatch.llm import recipe
-from tripwatch.llm.byte_bpe import decode_documents, encode_documents
+from tripwatch.llm.byte_bpe import round_trip_documents
 from tripwatch.llm.documents import utf8
 from tripwatch.llm.exact_dedup import drop_exact_duplicates
 from tripwatch.llm.mixing import mix_sources
@@ -43,9 +43,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, none for an empty text, and whether they decode to its text."""
-    model = recipe.bpe_model()
-    encoded = encode_documents(docs.select("doc_id", "lang", "source", "text"), model)
-    return decode_documents(encoded, model).select(
+    return round_trip_documents(docs, recipe.bpe_model()).select(
         "doc_id",
         "lang",
         "source",
