@@ -148,6 +148,18 @@ def test_wild_fares_and_distances_do_not_bend_the_learned_tariffs(spark):
     assert expected == pytest.approx([13, 70, 13, 13], abs=0.7)
 
 
+def test_long_trips_are_priced_by_the_same_rates_as_short_ones(spark):
+    chance = random.Random(0)
+    training = [metered_trip(chance) for _ in range(200)] + [trip(trip_distance=1e308)] * 2
+    rates = fares.fit_fares(clean_trips(frame(spark, training)))
+    distances = [60.0, 61.0, 150.0, 151.0, 900.0]
+    unseen = [trip(seconds=300 * miles, trip_distance=miles) for miles in distances]
+    priced = fares.flag_fares(clean_trips(frame(spark, [*unseen, training[-1]])), rates)
+    *expected, absurd = (fare for _, fare in rows_of(priced, "trip_distance", "expected_fare"))
+    assert expected == pytest.approx([3 + 2.5 * miles for miles in distances], rel=0.01)
+    assert 1e300 < absurd < inf
+
+
 def test_a_single_training_trip_is_enough_for_an_expectation_and_none_is_not(spark):
     trips = clean_trips(frame(spark, [trip(fare_amount=50.0)]))
     for training, expected in ((trips, 50.0), (trips.limit(0), None)):
@@ -178,15 +190,22 @@ def test_each_zone_lies_nearest_to_the_mean_of_its_own_cluster(spark, data_dir):
 
 
 @pytest.mark.parametrize("distinct_profiles", [1, 3, 40])
-def test_clusters_settle_from_a_sample_that_misses_most_profiles(spark, distinct_profiles):
+def test_no_cluster_is_empty_unless_profiles_are_lacking(spark, distinct_profiles):
     points = np.random.default_rng(0).dirichlet(np.ones(3), distinct_profiles).tolist() * 2
     profiles = spark.createDataFrame([(point,) for point in points], "profile ARRAY<DOUBLE>")
-    clustered = zones.cluster_profiles(profiles, seed_profiles=4)
+    clustered = zones.cluster_profiles(profiles)
     assert_settled_clusters(*zip(*rows_of(clustered, "profile", "cluster", "distance")))
 
 
+def test_clusters_that_do_not_settle_are_reported(spark):
+    points = np.random.default_rng(0).dirichlet(np.ones(3), 500).tolist()
+    profiles = spark.createDataFrame([(point,) for point in points], "profile ARRAY<DOUBLE>")
+    with pytest.warns(RuntimeWarning, match="did not settle"):
+        zones.cluster_profiles(profiles, max_steps=1)
+
+
 def test_every_priced_trip_gets_a_finite_score(spark, data_dir):
-    sql = f"{WITH_TRIPS} SELECT * EXCLUDE (vendor_id, base) FROM trips WHERE dataset != 'fhv'"
+    sql = f"{WITH_TRIPS} SELECT * EXCLUDE (vendor_id, base) FROM raw_trips WHERE dataset != 'fhv'"
     found = estimates.learned_trip_anomaly_scores(spark, data_dir).toArrow()
     trips = run_sql(sql, data_dir)
     assert_same_table(found.select(trips.column_names), trips)
@@ -198,10 +217,12 @@ def test_gross_faults_are_flagged_even_when_frequent_and_plain_trips_are_not(spa
     plain = """miles BETWEEN 1 AND 10 AND fare BETWEEN 3 * miles AND 5 + 5 * miles
         AND minutes BETWEEN 3 * miles AND 8 * miles AND tip BETWEEN 0 AND fare / 3
         AND other_charges BETWEEN 1 AND 8"""
-    shares = [f"avg(int(is_anomaly)) FILTER (WHERE {kind})" for kind in (gross, plain)]
+    refund, backward = (f"dataset = 'yellow' AND {measure} < -5" for measure in ("fare", "minutes"))
+    kinds = (gross, refund, backward, plain)
+    shares = [f"avg(int(is_anomaly)) FILTER (WHERE {kind})" for kind in kinds]
     scored = estimates.learned_trip_anomaly_scores(spark, sample_dir)
-    [(gross_flagged, plain_flagged)] = rows_of(scored, *shares)
-    assert gross_flagged > 0.95 and plain_flagged < 0.001
+    [(*faults_flagged, plain_flagged)] = rows_of(scored, *shares)
+    assert min(faults_flagged) > 0.95 and plain_flagged < 0.001
 
 
 @pytest.mark.parametrize("seen_in_training", [True, False])

@@ -1,30 +1,34 @@
 """Learn what a metered trip should cost, from trips that include wild fares and distances.
 
 A meter charges a base fee plus a rate per mile and per minute, and the rates depend on the tariff.
-Spark condenses the training trips into a grid of cells whose size is fixed by construction, fewer
-than 200,000 however many trips there are. The rates are fitted to the cells by least absolute
-deviations, which outliers barely move, and are applied as a plain expression.
+Spark condenses the training trips into a grid that covers all numbers, with cells that widen ever
+faster: 80 per measure, however many trips there are. One task per tariff fits the rates to its
+cells by least absolute deviations, which outliers barely move. They are applied as a plain
+expression, to readings of any size.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwatch.functions.frames import derive, named
 from tripwatch.functions.literals import constant_rows, double_literal
-from tripwatch.functions.numbers import log_bucket
+from tripwatch.functions.numbers import is_finite, log_bucket
 
-# Beyond these limits a reading says more about the meter than about the trip, and counts as 0.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# What is not a positive, finite number is no reading at all.
 _READINGS = {
-    "miles": "IF(trip_distance >= 0 AND trip_distance <= 150, trip_distance, 0)",
-    "minutes": "IF(trip_duration <= 300, trip_duration, 0)",
+    name: f"IF({column} > 0 AND {is_finite(column)}, {column}, 0)"
+    for name, column in (("miles", "trip_distance"), ("minutes", "trip_duration"))
 }
 # Rates are learned per tariff (0 if unknown) and per combination of usable readings: without
 # miles, the minutes must explain the whole fare.
@@ -35,11 +39,13 @@ _SEGMENT = {
 }
 _RATES_SCHEMA = "base DOUBLE, per_mile DOUBLE, per_minute DOUBLE"
 
-_CELL_STEPS = 4
+_CELL_STEPS = 12
 _MIN_TRIPS = 10
 _REWEIGHTINGS = 50
 # Residuals below a cent are not weighted any higher, which keeps the reweighting stable.
 _SMALLEST_RESIDUAL = 0.01
+# Beyond so many times the median, a reading's weight falls with its square, and its pull to zero.
+_PLAUSIBLE_MULTIPLE = 10
 
 
 class Rates(NamedTuple):
@@ -54,21 +60,21 @@ def fit_fares(trips: DataFrame) -> list[Rates]:
     A thinly used tariff takes the rates of all tariffs together, or failing that the median fare.
     """
     measures = ("miles", "minutes", "fare_amount")
-    grid = {f"{name}_cell": log_bucket(name, _CELL_STEPS) for name in measures}
-    summary = named(trips="count(*)", **{name: f"avg({name})" for name in measures})
-    grouped = _with_features(trips).groupBy(*_SEGMENT, *named(**grid)).agg(*summary)
-    cells = grouped.toArrow().to_pandas().sort_values([*_SEGMENT, *grid])
-    if cells.empty:
-        return []
-
-    def fit_or(fallback: Rates, group: pd.DataFrame) -> Rates:
-        return _fit(group) if group.trips.sum() >= _MIN_TRIPS else fallback
-
-    groups = [cells[cells.usable == usable] for usable in range(_COMBINATIONS)]
-    pooled = [fit_or(Rates(_median_fare(cells)), group) for group in groups]
+    grid = {f"{name}_cell": log_bucket(f"log1p({name})", _CELL_STEPS) for name in measures}
+    sums = named(**{name: f"sum({name})" for name in ("trips", *measures)})
+    readings = derive(_with_features(trips), trips="1L", **grid)
+    cells = readings.groupBy(*_SEGMENT, *grid).agg(*sums)
+    # Null stands for all tariffs together, and then for all combinations too.
+    levels = [[*grid, "usable", "tariff"], [*grid, "usable"], ["fare_amount_cell"]]
+    pooled = cells.groupingSets(levels, *_SEGMENT, *grid).agg(*sums)
+    fits = pooled.groupBy(*_SEGMENT).applyInPandas(
+        _fit_segment, f"tariff INT, usable INT, {_RATES_SCHEMA}"
+    )
+    found = {(tariff, usable): Rates(*rates) for tariff, usable, *rates in fits.collect()}
     return [
-        fit_or(fallback, group[group.tariff == tariff])
-        for (group, fallback), tariff in product(zip(groups, pooled), range(_TARIFFS))
+        found.get((tariff, usable)) or found.get((None, usable)) or found[None, None]
+        for usable in range(_COMBINATIONS if found else 0)
+        for tariff in range(_TARIFFS)
     ]
 
 
@@ -78,11 +84,12 @@ def flag_fares(
     """Add ``expected_fare``, and ``is_outlier`` for fares off by more than both limits."""
     table = constant_rows([segment._asdict() for segment in rates], _RATES_SCHEMA)
     price = "rates.base + rates.per_mile * miles + rates.per_minute * minutes"
+    finite_price = f"least({price}, {double_literal(sys.float_info.max)})"
     allowed = f"greatest({double_literal(min_error)}, {double_literal(min_share)} * expected_fare)"
     return (
         _with_features(trips)
         .withColumn("rates", F.get(table, F.expr(f"usable * {_TARIFFS} + tariff")))
-        .transform(derive, expected_fare=f"IF(rates IS NULL, NULL, greatest(0D, {price}))")
+        .transform(derive, expected_fare=f"IF(rates IS NULL, NULL, greatest(0D, {finite_price}))")
         .transform(derive, is_outlier=f"(abs(fare_amount - expected_fare) > {allowed}) IS TRUE")
         .drop(*_READINGS, *_SEGMENT, "rates")
     )
@@ -92,16 +99,31 @@ def _with_features(trips: DataFrame) -> DataFrame:
     return derive(derive(trips, **_READINGS), **_SEGMENT)
 
 
+def _fit_segment(segment: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+    """The segment with its rates, or no row if it has too few trips."""
+    measures = ["miles", "minutes", "fare_amount"]
+    cells[measures] = cells[measures].div(cells.trips, axis=0).clip(upper=sys.float_info.max)
+    if pd.isna(segment[1]):
+        return pd.DataFrame([(*segment, *Rates(_median(cells, "fare_amount")))])
+    if cells.trips.sum() < _MIN_TRIPS:
+        return pd.DataFrame()
+    return pd.DataFrame([(*segment, *_fit(cells.sort_values(measures)))])
+
+
 def _fit(cells: pd.DataFrame) -> Rates:
     """Iteratively reweighted least squares, starting from the median so no outlier leads."""
     design = np.column_stack([np.ones(len(cells)), cells.miles, cells.minutes])
     fares, trips = cells.fare_amount.to_numpy(), cells.trips.to_numpy()
-    rates = np.array([_median_fare(cells), 0.0, 0.0])
+    plausible = [_PLAUSIBLE_MULTIPLE * max(_median(cells, name), 1) for name in _READINGS]
+    excess = (design[:, 1:] / plausible).max(axis=1).clip(1)
+    rates = np.array([_median(cells, "fare_amount"), 0.0, 0.0])
+    design, fares = design / excess[:, None], fares / excess
     for _ in range(_REWEIGHTINGS):
-        scale = np.sqrt(trips / np.maximum(np.abs(fares - design @ rates), _SMALLEST_RESIDUAL))
+        residuals = np.maximum(np.abs(fares - design @ rates), _SMALLEST_RESIDUAL)
+        scale = np.sqrt(trips / excess / residuals)
         rates = np.linalg.lstsq(design * scale[:, None], fares * scale)[0]
     return Rates(*rates.tolist())
 
 
-def _median_fare(cells: pd.DataFrame) -> float:
-    return float(np.quantile(cells.fare_amount, 0.5, weights=cells.trips, method="inverted_cdf"))
+def _median(cells: pd.DataFrame, measure: str) -> float:
+    return float(np.quantile(cells[measure], 0.5, weights=cells.trips, method="inverted_cdf"))

@@ -53,7 +53,7 @@ _ASPECT = ("dataset", "aspect")
 
 
 def trip_features(trips: DataFrame) -> DataFrame:
-    """A clean feed with prices in the common columns, plus its minutes, tip and other charges."""
+    """A raw or clean priced feed in the common columns, with minutes, tip and other charges."""
     feed = detect_dataset(trips)
     if feed.metered:
         tip, other = "tip_amount", "total_amount - fare_amount - tip_amount"

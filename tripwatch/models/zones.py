@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +15,6 @@ from tripwatch.functions.literals import constant_rows
 from tripwatch.session import materialize
 
 HOURS = 24
-SEED_PROFILES = 5000
-
-_RESTARTS = 10
-_MAX_STEPS = 100
 
 
 def hourly_profiles(trips: DataFrame, min_trips: int = HOURS) -> DataFrame:
@@ -36,22 +36,21 @@ def hourly_profiles(trips: DataFrame, min_trips: int = HOURS) -> DataFrame:
 
 
 def cluster_profiles(
-    profiles: DataFrame, clusters: int = 4, seed: int = 0, seed_profiles: int = SEED_PROFILES
+    profiles: DataFrame, clusters: int = 4, seed: int = 0, max_steps: int = 100
 ) -> DataFrame:
     """Add each profile's k-means ``cluster`` and its ``distance`` from that cluster's centre.
 
-    Starting centres are chosen on a sample of at most ``seed_profiles`` distinct profiles. Lloyd's
-    algorithm then runs over all profiles, one aggregation per step, until the centres settle. No
-    cluster is left empty, so there are fewer only if there are fewer distinct profiles.
+    Spark's k-means|| finds the centres from all profiles. Further steps of Lloyd's algorithm then
+    refill any empty cluster, so there are fewer only if there are fewer distinct profiles. A
+    warning says if the centres still move after ``max_steps`` of each kind.
     """
     profiles = materialize(profiles)
-    distinct = profiles.select("profile").distinct()
-    sample = distinct.orderBy(F.xxhash64("profile")).take(max(seed_profiles, clusters))
-    if not sample:
+    clusters = min(clusters, profiles.select("profile").distinct().count())
+    if not clusters:
         return derive(profiles, cluster="int(NULL)", distance="double(NULL)")
-    centres = _starting_centres(np.array([row.profile for row in sample]), clusters, seed)
+    centres = _starting_centres(profiles, clusters, seed, max_steps)
     sums = ", ".join(f"avg(profile[{hour}])" for hour in range(centres.shape[1]))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         assigned = _assign(profiles, centres)
         found = dict(assigned.groupBy("cluster").agg(*named(mean=f"array({sums})")).collect())
         means = np.array([found.get(cluster, centre) for cluster, centre in enumerate(centres)])
@@ -61,6 +60,8 @@ def cluster_profiles(
         elif np.allclose(means, centres, rtol=0, atol=1e-6):
             break
         centres = means
+    else:
+        warnings.warn(f"the clusters did not settle in {max_steps} steps", RuntimeWarning, 2)
     measured = derive(_with_distances(assigned, means), distance="distances[cluster]")
     return measured.drop("distances")
 
@@ -78,25 +79,10 @@ def _assign(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     return derive(_with_distances(profiles, centres), cluster=nearest)
 
 
-def _starting_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The best of several k-means++ runs on distinct points."""
-    random = np.random.default_rng(seed)
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return np.square(sample[:, None] - centres).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = sample[[random.integers(len(sample))]]
-        while len(centres) < min(clusters, len(sample)):
-            gaps = squared_distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(_MAX_STEPS):
-            nearest, before = squared_distances(centres).argmin(axis=1), centres.copy()
-            for cluster in np.unique(nearest):
-                centres[cluster] = sample[nearest == cluster].mean(axis=0)
-            if np.array_equal(centres, before):
-                break
-        return centres
-
-    attempts = [attempt() for _ in range(_RESTARTS)]
-    return min(attempts, key=lambda centres: squared_distances(centres).min(axis=1).sum())
+def _starting_centres(profiles: DataFrame, clusters: int, seed: int, max_steps: int) -> np.ndarray:
+    """If k-means|| finds too few, copies of the first stand in and are refilled as empty ones."""
+    if clusters == 1:
+        return np.array([profiles.first().profile])
+    points = profiles.select(array_to_vector("profile").alias("features"))
+    found = KMeans(k=clusters, seed=seed, maxIter=max_steps, tol=1e-9).fit(points).clusterCenters()
+    return np.array(found + found[:1] * (clusters - len(found)))

@@ -78,7 +78,7 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every clean trip with a price, scored by how unusual it is for its feed, and in what way."""
-    feeds = inputs.clean_feeds(spark, data_dir, PRICED_FEEDS)
+    """Every raw row of the priced feeds, scored by how unusual it is for its feed, and why."""
+    feeds = inputs.raw_feeds(spark, data_dir, PRICED_FEEDS)
     features = union_all(map(rarity.trip_features, feeds)).drop("vendor_id", "base")
     return rarity.score_trips(features, rarity.learn_patterns(features))
