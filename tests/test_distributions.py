@@ -12,7 +12,7 @@ from tests.samples import MAY_1, frame, on_day, trip
 from tripwatch.operators.drift import fare_drift
 from tripwatch.operators.gaps import base_gaps, silent_gaps
 from tripwatch.operators.outliers import clip_fares
-from tripwatch.operators.quantiles import exact_quantiles
+from tripwatch.operators.quantiles import exact_quantiles, with_buckets
 from tripwatch.operators.trips import common_columns
 from tripwatch.sources.feeds import FHV
 
@@ -40,6 +40,14 @@ def test_quantiles_equal_numpys_across_buckets_ties_and_signs(spark):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_a_narrow_band_of_values_is_cut_into_small_ordered_buckets(spark):
+    values = [*np.linspace(70, 70.25, 2000), *np.linspace(-70, -70 + 1e-6, 2000), -69.9]
+    counts = frame(spark, [{"key": 1, "value": value} for value in values], "key INT, value DOUBLE")
+    found = sorted(rows_of(with_buckets(counts, ["key"], max_values=50), "value", "_bucket"))
+    buckets = [bucket for _, bucket in found]
+    assert buckets == sorted(buckets) and np.unique(buckets, return_counts=True)[1].max() <= 50
+
+
 @pytest.mark.parametrize(
     ("earlier", "later", "distance"),
     [

@@ -1,8 +1,9 @@
 """Exact order statistics that never sort a whole group in one task.
 
 Rows first collapse into a *histogram*: one row per key and distinct ``value``, with its
-``weight``. A group's values are then cut into ordered buckets. Each bucket is sorted on its own
-and only the buckets' totals meet in one place, so a group may be as large as the data.
+``weight``. A group's values are then cut into ordered buckets, and crowded buckets are cut again.
+Each is sorted on its own and only the buckets' totals meet in one place, so a group may be as large
+as the data.
 
 Keys must not be null and values must be finite.
 """
@@ -17,10 +18,15 @@ from pyspark.sql import functions as F
 from tripwatch.functions.frames import add_up, derive, named
 from tripwatch.functions.literals import double_literal
 from tripwatch.functions.numbers import log_bucket
-from tripwatch.session import materialize_table
+from tripwatch.session import broadcast_if_small, materialize, materialize_table
 
 # Neighbouring buckets differ by about 1.6%.
 _BUCKET_STEPS = 64
+# A bucket with more values is cut into 2**8 equal parts between its least and its greatest.
+BUCKET_VALUES = 500_000
+_PART_BITS = 8
+# The low bits of a bucket's number that are kept for parts, and for the parts of parts.
+_SPARE_BITS = 40
 
 
 def histogram(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -31,6 +37,7 @@ def histogram(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
 
 def running_weight(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to a histogram its key's ``total`` weight and that ``below`` and ``through`` a value."""
+    counts = with_buckets(counts, keys)
     return _rank_within(counts, _rank_buckets(counts, keys), keys)
 
 
@@ -52,11 +59,32 @@ def exact_quantiles(
         lower = f"min(value) FILTER (WHERE through > floor({position}))"
         upper = f"min(value) FILTER (WHERE through > ceil({position}))"
         results[name] = f"{lower} + {position} % 1 * ({upper} - {lower})"
-    counts = histogram(df, keys, column)
+    counts = with_buckets(histogram(df, keys, column), keys)
     buckets = _rank_buckets(counts, keys).where(f"total >= {min_rows}").where(" OR ".join(wanted))
     return _rank_within(counts, buckets, keys).groupBy(*keys, "total").agg(*named(**results))
 
 
+def with_buckets(
+    counts: DataFrame, keys: Sequence[str], max_values: int = BUCKET_VALUES
+) -> DataFrame:
+    """Add to a histogram a ``_bucket`` that rises with the value, cutting up the crowded ones."""
+    bucket = [*keys, "_bucket"]
+    coarse = f"shiftleft(bigint({log_bucket('value', _BUCKET_STEPS)}), {_SPARE_BITS})"
+    counts = derive(counts, _bucket=coarse)
+    if counts.count() <= max_values:
+        return counts
+    for shift in reversed(range(0, _SPARE_BITS, _PART_BITS)):
+        spread = named(_values="count(*)", _low="min(value)", _width="max(value) - min(value)")
+        crowded = materialize(counts.groupBy(*bucket).agg(*spread).where(f"_values > {max_values}"))
+        if crowded.isEmpty():
+            break
+        part = f"coalesce(floor((value - _low) / _width * {2**_PART_BITS - 1}), 0)"
+        counts = counts.join(broadcast_if_small(crowded), bucket, "left")
+        counts = derive(counts, _bucket=f"_bucket + shiftleft({part}, {shift})")
+        counts = counts.drop("_values", "_low", "_width")
+    return counts
+
+
 def _rank_buckets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sorted positions, from ``_start`` up to ``_end``, that each bucket takes in its group."""
     group = Window.partitionBy(*keys)
@@ -64,7 +92,7 @@ def _rank_buckets(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
         "_end": F.sum("weight").over(group.orderBy("_bucket")),
         "total": F.sum("weight").over(group),
     }
-    buckets = add_up(_with_bucket(counts), [*keys, "_bucket"], ["weight"]).withColumns(sums)
+    buckets = add_up(counts, [*keys, "_bucket"], ["weight"]).withColumns(sums)
     return buckets.selectExpr(*keys, "_bucket", "_end - weight AS _start", *sums)
 
 
@@ -72,13 +100,8 @@ def _rank_within(counts: DataFrame, buckets: DataFrame, keys: Sequence[str]) ->
     bucket = [*keys, "_bucket"]
     within = F.sum("weight").over(Window.partitionBy(*bucket).orderBy("value"))
     return (
-        _with_bucket(counts)
-        .join(buckets, bucket)
+        counts.join(buckets, bucket)
         .withColumn("_within", within)
         .transform(derive, below="_start + _within - weight", through="_start + _within")
         .drop("_bucket", "_start", "_end", "_within")
     )
-
-
-def _with_bucket(counts: DataFrame) -> DataFrame:
-    return derive(counts, _bucket=log_bucket("value", _BUCKET_STEPS))
