@@ -32,6 +32,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample folder sf0.01", 2)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
