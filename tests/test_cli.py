@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -11,11 +12,12 @@ from pyspark.errors import AnalysisException
 from tests.comparison import assert_same_frame, rows_of
 from tests.samples import on_day, series, trip, write
 from tripwatch.cli import main, parse_day, start_job
+from tripwatch.operators.checks import rule_is_complete
 from tripwatch.operators.history import METRIC_LOG_SCHEMA
 from tripwatch.queries.index import QUERIES
-from tripwatch.sources.feeds import FEEDS, GREEN, YELLOW
+from tripwatch.sources.feeds import FEEDS, FHV, GREEN, YELLOW
 from tripwatch.sources.results import read_results
-from tripwatch.streaming.ingest import read_ingested
+from tripwatch.sources.rulesets import save_ruleset
 
 
 @pytest.fixture
@@ -49,6 +51,16 @@ def test_a_run_prints_the_results_of_its_own_ruleset(output, tmp_path, capsys):
     assert "a_pair" in printed and "Passed" in printed
 
 
+def test_rules_can_be_chosen_by_feed(spark, warehouse, output, tmp_path):
+    arguments = ["--input", write(tmp_path / "trips.parquet", [trip(FHV)], FHV.schema), *output]
+    adapted = start_job(spark, [*arguments, "--by-feed", "adapted"]).results
+    assert adapted.count() == 5 and adapted.where("outcome = 'Error'").isEmpty()
+    rule = replace(rule_is_complete("SR_Flag", "flagged"), description="Says if it was shared")
+    save_ruleset(spark, [rule], warehouse, "fhv")
+    stored = start_job(spark, [*arguments, "--by-feed", "stored"]).results
+    assert rows_of(stored, "name", "description") == [(rule.name, rule.description)]
+
+
 def test_refused_input_ends_with_status_two(output, tmp_path, capsys):
     with pytest.raises(SystemExit) as ending:
         main(["run", "--input", write(tmp_path / "other.parquet", [], "x INT"), *output])
@@ -63,6 +75,10 @@ def test_the_table_commands_work_on_one_warehouse(spark, warehouse, output, tmp_
     main(["backfill", "--input", first, "--span", "2024-05-01", "2024-05-03", *output])
     assert read_results(spark, warehouse.results_path).count() == 3 * 6
     main(["merge", "--input", write(tmp_path / "late.parquet", [on_day(2)]), *output])
+    main(["backfill", "--input", first, "--span", "2024-05-05", "2024-05-05", *output])
+    main(["judge", "--feed", "yellow", *output])
+    assert "2024-05-05" in capsys.readouterr().out
+    main(["compact", *output])
     main(["monitor", "--input", first, *output])
     assert "2024-05-04" in capsys.readouterr().out
     table = spark.table(warehouse.table(YELLOW.table_name))
@@ -74,7 +90,8 @@ def test_ingest_names_the_files_that_it_cannot_place(spark, warehouse, output, t
     write(tmp_path / "stranger.parquet", [{"x": 1}], "x INT")
     main(["ingest", "--landing", str(tmp_path), *output])
     assert "stranger.parquet" in capsys.readouterr().out
-    assert read_ingested(spark, warehouse.path("ingested", "yellow"), YELLOW).count() == 1
+    assert spark.table(warehouse.table(YELLOW.table_name)).count() == 1
+    assert read_results(spark, warehouse.results_path).count() == 6
 
 
 def test_alerts_are_listed_after_the_new_metrics_are_in(output, tmp_path, capsys):

@@ -2,25 +2,34 @@
 
 from __future__ import annotations
 
-from datetime import date
+import shutil
+from dataclasses import replace
+from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
-from tests.comparison import rows_of
+from tests.comparison import assert_same_frame, rows_of, run_sql
 from tests.samples import DRIFTED_SCHEMA, MAY_1, drifted, frame, on_day, trip, write
 from tripwatch.operators.audits import reconcile
 from tripwatch.operators.checks import VOLUME_RULE
 from tripwatch.operators.cleaning import clean_trips
 from tripwatch.operators.evaluation import evaluate_by_day
+from tripwatch.plans import monitor as monitoring
+from tripwatch.plans.alerts import judge_published_runs
 from tripwatch.plans.backfill import backfill
+from tripwatch.plans.compaction import compact_table
 from tripwatch.plans.daily import run_daily_job
-from tripwatch.plans.late import merge_delivery, restate_results
+from tripwatch.plans.late import merge_delivery, restate_results, run_merge_job
 from tripwatch.plans.loads import load_trips, load_with_quarantine
 from tripwatch.plans.monitor import FLAGGED_TABLE, monitor
-from tripwatch.sources.catalog import WrongTableError
-from tripwatch.sources.feeds import YELLOW, UnknownFeedError
+from tripwatch.queries.tables import compact_table_partitions
+from tripwatch.sources import staging
+from tripwatch.sources.catalog import WrongTableError, append_trips, register_table
+from tripwatch.sources.feeds import FHV, GREEN, YELLOW, UnknownFeedError
 from tripwatch.sources.files import path_exists
 from tripwatch.sources.results import publish_results, read_results
+from tripwatch.sources.warehouse import Warehouse
 
 
 def yellow_table(spark, warehouse):
@@ -107,7 +116,7 @@ def test_merging_replaces_matches_adds_the_rest_and_can_be_repeated(spark, wareh
 
     counts = ("day(pickup_date)", "rows_before", "rows_removed", "rows_added", "rows_after")
     account = rows_of(merge_delivery(late, warehouse), *counts)
-    assert account == [(1, 1, 0, 0, 1), (2, 3, 2, 2, 3), (3, 0, 0, 1, 1)]
+    assert account == [(2, 3, 2, 2, 3), (3, 0, 0, 1, 1)]
     merged = rows_of(yellow_table(spark, warehouse))
     merge_delivery(late, warehouse)
     table = yellow_table(spark, warehouse)
@@ -119,15 +128,15 @@ def test_merging_replaces_matches_adds_the_rest_and_can_be_repeated(spark, wareh
 def test_restating_republishes_only_the_days_that_gain_trips(spark, warehouse):
     store = warehouse.results_path
     trips = clean_trips(frame(spark, [on_day(1, VendorID=None), on_day(2)]))
-    publish_results(evaluate_by_day([trips], [VOLUME_RULE]), store)
-    files = read_results(spark, store).inputFiles()
+    first = replace(VOLUME_RULE, description="as first published")
+    publish_results(evaluate_by_day([trips], [first]), store)
     late = [on_day(1, VendorID=None, fare_amount=9.0), *[on_day(2, VendorID=2)] * 2, on_day(3)]
 
     changes = restate_results(trips, clean_trips(frame(spark, late)), store, [VOLUME_RULE])
     assert rows_of(changes, "day(run_date)", "old_value", "value") == [(2, 1, 3), (3, None, 1)]
     assert published_counts(spark, warehouse) == [(1, 1), (2, 3), (3, 1)]
-    untouched = set(files) & set(read_results(spark, store).inputFiles())
-    assert untouched == {path for path in files if "2024-05-01" in path}
+    untouched = read_results(spark, store).where("description IS NOT NULL")
+    assert rows_of(untouched, "run_date") == [(MAY_1,)]
 
 
 def test_each_delivery_keeps_its_own_quarantine_and_a_rerun_doubles_nothing(spark, warehouse):
@@ -144,3 +153,125 @@ def test_each_delivery_keeps_its_own_quarantine_and_a_rerun_doubles_nothing(spar
 def test_reconciliation_exposes_a_load_that_lost_rows(spark):
     account = reconcile(frame(spark, [trip()] * 3), clean_trips(frame(spark, [trip()])))
     assert rows_of(account) == [("yellow", MAY_1, 3, 0, 0, 0, 1)]
+
+
+LOADERS = {
+    "run": lambda spark, path, warehouse: run_daily_job(spark, path, warehouse),
+    "backfill": lambda spark, path, warehouse: backfill([spark.read.parquet(path)], warehouse),
+    "monitor": lambda spark, path, warehouse: monitor([spark.read.parquet(path)], warehouse),
+}
+
+
+@pytest.mark.parametrize("job", LOADERS)
+def test_a_stray_pickup_adds_to_an_earlier_delivery(spark, warehouse, tmp_path, job):
+    april = write(tmp_path / "april.parquet", [on_day(-1), on_day(0), on_day(0)])
+    may = write(tmp_path / "may.parquet", [on_day(0, VendorID=None), on_day(1), on_day(1)])
+    for path in (april, may, may):
+        LOADERS[job](spark, path, warehouse)
+    assert_same_frame(yellow_table(spark, warehouse), clean_trips(spark.read.parquet(april, may)))
+
+
+def test_every_date_of_a_span_is_published_even_without_trips(spark, warehouse):
+    raw = frame(spark, [on_day(2), on_day(4)])
+    backfill([raw], warehouse, (MAY_1, date(2024, 5, 3)))
+    backfill([raw], warehouse, (date(2024, 5, 7), date(2024, 5, 7)))
+    assert published_counts(spark, warehouse) == [(1, 0), (2, 1), (3, 0), (7, 0)]
+
+
+def test_a_pickup_years_back_makes_one_file_of_results_a_year(spark, warehouse):
+    backfill([frame(spark, [trip(), trip(at=datetime(2011, 5, 1))])], warehouse)
+    results = read_results(spark, warehouse.results_path)
+    assert results.count() == 6 * ((MAY_1 - date(2011, 5, 1)).days + 1)
+    assert len(results.inputFiles()) == 14
+
+
+def test_a_small_day_from_many_splits_makes_one_file(spark, warehouse, tmp_path):
+    frame(spark, [trip()] * 64).repartition(64).write.parquet(str(tmp_path / "splits"))
+    run_daily_job(spark, str(tmp_path / "splits"), warehouse, MAY_1)
+    assert len(spark.read.parquet(warehouse.snapshot_path(YELLOW)).inputFiles()) == 1
+
+
+def test_monitoring_reads_only_changed_days_and_keeps_other_feeds(spark, warehouse, monkeypatch):
+    def stored(name):
+        return rows_of(spark.table(warehouse.table(name)).where("dataset = 'green'"))
+
+    def measure(feeds):
+        measured.extend(rows_of(feeds[0], "day"))
+        return measure_days(feeds)
+
+    green = frame(spark, [on_day(1, GREEN), on_day(3, GREEN)], GREEN.schema)
+    monitor([green, frame(spark, [on_day(1), on_day(2), on_day(3)])], warehouse)
+    before = stored(monitoring.HISTORY_TABLE), stored(FLAGGED_TABLE)
+    load_trips(clean_trips(frame(spark, [on_day(2)] * 2)), warehouse, date(2024, 5, 2))
+
+    measured, measure_days = [], monitoring.measure_days
+    monkeypatch.setattr(monitoring, "measure_days", measure)
+    days = monitor([frame(spark, [on_day(5)])], warehouse).where("metric = 'row_count'")
+    assert measured == [(2,), (2,), (5,)]
+    assert rows_of(days, "day(run_date)", "value") == [(1, 1), (2, 2), (3, 1), (4, 0), (5, 1)]
+    assert (stored(monitoring.HISTORY_TABLE), stored(FLAGGED_TABLE)) == before and all(before)
+
+
+def test_daily_runs_alone_reveal_an_outage_until_it_is_run_again(spark, warehouse, tmp_path):
+    def alerts(*feeds):
+        found = judge_published_runs(spark, warehouse, feeds).where("metric = 'row_count'")
+        return rows_of(found, "dataset", "day(run_date)", "detector", "failed_rules")
+
+    path = write(tmp_path / "trips.parquet", [on_day(1)] * 101)
+    for day in (1, 2):
+        run_daily_job(spark, path, warehouse, date(2024, 5, day))
+    backfill([frame(spark, [on_day(1, GREEN)], GREEN.schema)], warehouse, (MAY_1, date(2024, 5, 2)))
+    outages = [(name, 2, "relative_change", 1) for name in ("green", "yellow")]
+    assert alerts(YELLOW, GREEN) == outages
+
+    late = write(tmp_path / "late.parquet", [on_day(2)] * 99)
+    run_daily_job(spark, late, warehouse, date(2024, 5, 2))
+    assert alerts(YELLOW) == outages[:1]
+
+
+def test_the_merge_job_republishes_and_accounts_for_its_own_days(spark, warehouse):
+    load_trips(clean_trips(frame(spark, [on_day(1), on_day(2)])), warehouse)
+    account = run_merge_job(clean_trips(frame(spark, [on_day(2, VendorID=2)])), warehouse)
+    assert rows_of(account, "day(pickup_date)", "rows_before", "rows_after") == [(2, 1, 2)]
+    assert published_counts(spark, warehouse) == [(2, 2)]
+
+
+@pytest.mark.parametrize("job", ["merge", "compact"])
+def test_a_stop_in_the_middle_of_a_swap_loses_nothing(spark, warehouse, tmp_path, job):
+    def half_swap(*_arguments):
+        shutil.rmtree(Path(local.table_path(YELLOW.table_name), "year=2024/month=5/day=1"))
+        raise OSError("power cut")
+
+    local = Warehouse(str(tmp_path), warehouse.database)
+    table = register_table(spark, local, YELLOW)
+    late = clean_trips(frame(spark, [trip(VendorID=2)]))
+    append_trips(clean_trips(frame(spark, [trip(), trip()])), table)
+    append_trips(late, table)
+    jobs = {"merge": (merge_delivery, late, local), "compact": (compact_table, spark, table)}
+    run, *arguments = jobs[job]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(staging, "replace_partitions", half_swap)
+        run(*arguments)
+    run(*arguments)
+    assert rows_of(spark.table(table), "VendorID") == [(1,), (1,), (2,)]
+    assert load_trips(late, local, MAY_1).count() == load_trips(late, local).count() == 1
+
+
+def test_compaction_rewrites_only_crowded_days_and_only_once(spark, warehouse):
+    table = register_table(spark, warehouse, FHV)
+    for rows in ([on_day(1, FHV), on_day(2, FHV), {}], *[[on_day(2, FHV), {}]] * 2):
+        append_trips(clean_trips(frame(spark, rows, FHV.schema)), table)
+    before = rows_of(spark.table(table))
+    assert compact_table(spark, table, target_bytes=100) == []
+    assert compact_table(spark, table) == [0, 20240502]
+    assert rows_of(spark.table(table)) == before and len(spark.table(table).inputFiles()) == 3
+    assert compact_table(spark, table) == []
+
+
+def test_the_compaction_report_counts_rows_and_files(spark, data_dir):
+    sql = """SELECT year(t), month(t), day(t), count(DISTINCT coalesce(hour(t) // 6, 3)), count(*)
+        FROM (SELECT pickup_datetime AS t FROM fhvh_trips) GROUP BY ALL"""
+    wanted = zip(*run_sql(sql, data_dir).to_pydict().values())
+    report = compact_table_partitions(spark, data_dir).collect()
+    assert sorted((row[:5] for row in report), key=str) == sorted(wanted, key=str)
+    assert all(row.files_before >= row.appends >= row.files_after == 1 for row in report)

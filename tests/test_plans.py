@@ -9,7 +9,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.comparison import assert_same_frame
+from tests.comparison import assert_same_frame, rows_of
+from tests.samples import MAY_1
+from tripwatch.operators.checks import VOLUME_RULE, analyze_distinct_count
+from tripwatch.operators.cleaning import clean_trips
+from tripwatch.operators.evaluation import evaluate_ruleset
 from tripwatch.queries import anomalies, cleaning, inputs, metrics, profiles, quality, tables
 from tripwatch.session import broadcast_if_small, scratch_path
 from tripwatch.sources.feeds import YELLOW
@@ -63,6 +67,19 @@ def test_the_day_filter_reaches_the_scan(spark, sample_dir):
     assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({YELLOW.pickup}.*LessThan", plan)
 
 
+def test_the_day_filter_prunes_input_that_is_partitioned_by_day(spark, odd_dir):
+    one_day = clean_trips(tables.partitioned_table(spark, odd_dir), MAY_1)
+    assert re.search(r"PartitionFilters: .*\(day#\d+ = 1\)", plan_of(one_day))
+
+
+def test_several_distinct_counts_do_not_multiply_the_rows(spark):
+    rows = spark.range(12).selectExpr("id % 2 AS a", "id % 3 AS b", "nullif(id < 2, true) AS key")
+    checks = [analyze_distinct_count("a"), VOLUME_RULE, analyze_distinct_count("b")]
+    results = evaluate_ruleset(rows, checks, by=["key"])
+    assert "Expand" not in plan_of(results)
+    assert [row[2] for row in rows_of(results, "key", "check_no", "tally")] == [2, 10, 3, 2, 2, 2]
+
+
 def test_each_text_time_is_parsed_once(spark, sample_dir):
     assert plan_of(inputs.clean(spark, sample_dir, inputs.LATE_DELIVERY)).count("RLIKE") == 2
 

@@ -9,11 +9,13 @@ import pytest
 
 from tests.comparison import assert_same_rows, connect, rows_of
 from tests.samples import RULESET_SCHEMA, frame, trip
-from tripwatch.operators.checks import VENDOR_RULE, Threshold
+from tripwatch.operators.checks import DEFAULT_CHECKS, Threshold, rule_column_values
 from tripwatch.plans.stored_rulesets import evaluate_json_ruleset, evaluate_rulesets
+from tripwatch.queries.jobs import job_with_feed_rulesets
 from tripwatch.queries.quality import evaluate_stored_rulesets
 from tripwatch.queries.shared_sql import WITH_TRIPS
 from tripwatch.sources.rulesets import (
+    COMMON_CHECKS,
     RulesetError,
     format_ruleset,
     load_ruleset,
@@ -39,7 +41,6 @@ def test_spaces_in_a_threshold_do_not_matter(text):
         {},
         "RowCount",
         {"Smoothness": {"Column": "extra"}},
-        {"RowCount": "> 1", "Smoothness": 3},
         {"RowCount": "> 1", "DistinctValuesCount": {"Column": "extra"}},
         *({"RowCount": test} for test in (5, None, "plenty", "> 1.5", "== 1", "> 1\n", "> ٣")),
         *(
@@ -69,13 +70,27 @@ def test_an_unusable_document_is_rejected(text):
 
 
 def test_a_saved_ruleset_loads_unchanged(spark, warehouse):
-    path = save_ruleset(spark, strict_ruleset(), warehouse, "strict")
-    assert load_ruleset(spark, path) == strict_ruleset()
+    endless = rule_column_values("extra", 0, float("inf"), name="")
+    for checks in (strict_ruleset(), [endless, *DEFAULT_CHECKS]):
+        assert load_ruleset(spark, save_ruleset(spark, checks, warehouse, "saved")) == checks
+
+
+@pytest.mark.parametrize("text", [rules({"RowCount": "> 1", "Owner": "x"}), '{"rules": [{}]}'])
+def test_only_the_strict_parser_objects_to_unknown_keys(text):
+    assert not any(check.error for check in parse_entries(text))
+    with pytest.raises(RulesetError, match="unknown key"):
+        parse_ruleset(text)
+
+
+def test_a_check_that_was_unknown_when_read_stays_faulty_when_saved():
+    checks = parse_entries(rules({"ColumnCount": "> 1", "Name": "width"}), COMMON_CHECKS)
+    [check] = parse_entries(format_ruleset(checks))
+    assert check.name == "width" and "ColumnCount" in check.error
 
 
 def test_a_check_that_documents_cannot_express_is_not_saved():
     with pytest.raises(RulesetError):
-        format_ruleset([VENDOR_RULE])
+        format_ruleset([rule_column_values("extra", 0, 1, inclusive="left")])
 
 
 def test_a_table_is_checked_against_a_document_on_disk(spark, tmp_path: Path):
@@ -113,12 +128,44 @@ def test_stored_rulesets_equal_one_sql_query_per_entry(spark, data_dir):
         expected = [
             (name, *result)
             for name, dataset, text in duck.sql("FROM quality_rulesets").fetchall()
-            for result in evaluate_one_by_one(duck, dataset, text)
+            for result in evaluate_one_by_one(duck, dataset, text, evaluate_entry)
         ]
     assert_same_rows(rows_of(evaluate_stored_rulesets(spark, data_dir).drop("reason")), expected)
 
 
-def evaluate_one_by_one(duck, dataset, text):
+def test_each_feed_is_checked_by_its_defaults_and_then_its_intake_rules(spark, data_dir):
+    fares = {"yellow": "fare_amount", "green": "fare_amount", "fhvh": "base_passenger_fare"}
+    expected = []
+    with connect(data_dir) as duck:
+        stored = {row[:2]: row[2] for row in duck.sql("FROM quality_rulesets").fetchall()}
+        for feed in (*fares, "fhv"):
+            intake = json.loads(stored.get((f"{feed}_intake", feed), "{}"))
+            fare_rule = {"ColumnValues": {"Column": fares.get(feed), "Between": [0, 400000]}}
+            owner = "dispatching_base_num" if feed.startswith("fhv") else "VendorID"
+            counts = [{"RowCount": "> 100"}, {"ColumnCount": "> 5"}]
+            ranges = [fare_rule] if feed in fares else []
+            defaults = {
+                "Rules": [*ranges, *counts, {"IsComplete": {"Column": owner}}],
+                "Analyzers": [{"DistinctValuesCount": {"Column": "PULocationID"}}, counts[0]],
+            }
+            lists = {key: entries + intake.get(key, []) for key, entries in defaults.items()}
+            results = evaluate_one_by_one(duck, feed, json.dumps(lists), evaluate_job_entry)
+            for result, entry in zip(results, lists["Rules"] + lists["Analyzers"], strict=True):
+                expected.append((feed, *result[:3], entry.get("Description"), *result[3:]))
+    assert_same_rows(rows_of(job_with_feed_rulesets(spark, data_dir).drop("reason")), expected)
+
+
+def evaluate_job_entry(duck, table, entry):
+    if "ColumnCount" in entry:
+        return float(len(duck.table(table).columns)), "Passed"
+    if "IsComplete" not in entry:
+        return evaluate_entry(duck, table, entry)
+    filled = f"avg(({entry['IsComplete']['Column']} NOT NULL)::INT)"
+    [(share,)] = duck.sql(f"SELECT {filled} FROM {table}").fetchall()
+    return share, "Passed" if share in (1, None) else "Failed"
+
+
+def evaluate_one_by_one(duck, dataset, text, evaluate):
     try:
         document = json.loads(text)
     except (TypeError, ValueError):
@@ -129,7 +176,7 @@ def evaluate_one_by_one(duck, dataset, text):
     duck.sql(f"CREATE TABLE IF NOT EXISTS clean_{dataset} AS {WITH_TRIPS} FROM {dataset}")
     for kind, key in (("rule", "Rules"), ("analyzer", "Analyzers")):
         for number, entry in enumerate(document.get(key, []), start=1):
-            value, outcome = evaluate_entry(duck, f"clean_{dataset}", entry)
+            value, outcome = evaluate(duck, f"clean_{dataset}", entry)
             reported = outcome if kind == "rule" or outcome == "Error" else None
             yield kind, number, entry.get("Name"), value, reported
 
@@ -144,7 +191,7 @@ def evaluate_entry(duck, table, entry):
         value, passes = f"count(DISTINCT {column})", "NULL"
     elif len(bounds) == 2 and types.get(column) in ("INTEGER", "DOUBLE"):
         inside = f"count(*) FILTER ({column} BETWEEN {bounds[0]} AND {bounds[1]})"
-        value, passes = f"{inside} / count(*)", f"{inside} = count(*)"
+        value, passes = f"{inside} / nullif(count(*), 0)", f"{inside} = count(*)"
     else:
         return None, "Error"
     [(measured, passed)] = duck.sql(f"SELECT ({value})::DOUBLE, {passes} FROM {table}").fetchall()

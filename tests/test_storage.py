@@ -26,15 +26,24 @@ def load(spark, warehouse, rows, day=None, schema=YELLOW.schema):
 
 
 @pytest.mark.parametrize("overwrite_mode", ["static", "dynamic"])
-def test_a_load_replaces_its_own_days_and_touches_no_other_file(spark, warehouse, overwrite_mode):
+def test_a_load_replaces_only_a_day_that_it_names(spark, warehouse, overwrite_mode):
     session = spark.newSession()
     session.conf.set("spark.sql.sources.partitionOverwriteMode", overwrite_mode)
     files = load(session, warehouse, [on_day(day) for day in (1, 2, 3, 4)]).inputFiles()
     load(session, warehouse, [on_day(2, VendorID=2)])
     load(session, warehouse, [on_day(3, VendorID=3), on_day(1, VendorID=3)], date(2024, 5, 3))
     table = load(session, warehouse, [on_day(1, VendorID=4)], date(2024, 5, 4))
-    assert rows_of(table, "day", "VendorID") == [(1, 1), (2, 2), (3, 3)]
-    assert set(files) & set(table.inputFiles()) == {path for path in files if "day=1" in path}
+    assert rows_of(table, "day", "VendorID") == [(1, 1), (2, 1), (2, 2), (3, 3)]
+    untouched = {path for path in files if "day=1" in path or "day=2" in path}
+    assert set(files) & set(table.inputFiles()) == untouched
+
+
+def test_a_load_that_stopped_before_its_days_were_registered_doubles_nothing(spark, warehouse):
+    table = catalog.register_table(spark, warehouse, YELLOW)
+    half = catalog.evolve_schema(clean_trips(frame(spark, [on_day(1)])), table)
+    replace_partitions(half, catalog.table_location(spark, table))
+    stored = load(spark, warehouse, [on_day(1), on_day(1), on_day(2)])
+    assert rows_of(stored, "day") == [(1,), (1,), (2,)]
 
 
 def test_new_columns_are_added_and_none_is_dropped(spark, warehouse):
@@ -55,7 +64,7 @@ def test_a_value_that_does_not_fit_fails_the_load_and_loses_nothing(spark, wareh
     assert rows_of(lenient.table(warehouse.table(YELLOW.table_name)), "VendorID") == [(7,)]
 
 
-def test_undated_rows_have_a_partition_that_a_reload_replaces(spark, warehouse):
+def test_undated_rows_have_a_partition_that_a_reload_does_not_double(spark, warehouse):
     rows = [trip(FHV), trip(FHV, pickup_datetime=None)]
     load(spark, warehouse, rows, schema=FHV.schema)
     assert rows_of(load(spark, warehouse, rows, schema=FHV.schema), "day") == [(1,), (None,)]

@@ -25,9 +25,10 @@ from tests.samples import (
 )
 from tripwatch.operators.cleaning import clean_trips
 from tripwatch.operators.history import METRIC_LOG_SCHEMA
+from tripwatch.sources import catalog
 from tripwatch.sources.feeds import FHV, FHVH, GREEN, YELLOW
-from tripwatch.sources.files import replace_partitions
-from tripwatch.streaming import ingest, metrics, monthly, quality
+from tripwatch.sources.results import read_results
+from tripwatch.streaming import ingest, metrics, periods, quality
 from tripwatch.streaming.landing import Landing
 
 
@@ -46,16 +47,17 @@ def output(warehouse) -> str:
     return warehouse.path("output")
 
 
-def crash(module, job, *, after_writing: bool) -> None:
-    """Run a job that dies at its first write to a table, before its batch is committed."""
+def crash(module, step: str, job, *, after_writing: bool) -> None:
+    """Run a job that dies at one of its writing steps, before its batch is committed."""
+    real_write = getattr(module, step)
 
     def dying_write(*arguments):
         if after_writing:
-            replace_partitions(*arguments)
+            real_write(*arguments)
         raise OSError("power cut")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(module, "replace_partitions", dying_write)
+        patch.setattr(module, step, dying_write)
         with pytest.raises(StreamingQueryException, match="power cut"):
             job()
 
@@ -91,44 +93,71 @@ def test_a_polling_job_takes_new_files_until_it_is_stopped(spark, inbox, landing
     assert rows_of(ingest.read_ingested(spark, output, YELLOW), "day") == [(1,), (2,)]
 
 
-def test_a_row_is_stored_once_across_files_restarts_and_a_replay(spark, inbox, landing, output):
+def test_a_row_is_stored_once_across_files_restarts_and_a_replay(spark, inbox, landing, warehouse):
     def run():
-        ingest.ingest_distinct(spark, landing, FHV, output)
+        ingest.ingest_distinct(spark, landing, FHV, warehouse)
 
     rows = [trip(FHV, dispatching_base_num="B1"), {}]
     write(inbox / "first.parquet", rows * 2, FHV.schema)
     run()
     write(inbox / "again.parquet", [*rows, trip(FHV, dispatching_base_num="b1")], FHV.schema)
-    crash(ingest, run, after_writing=True)
+    crash(catalog, "add_partitions", run, after_writing=True)
     run()
-    stored = rows_of(ingest.read_ingested(spark, output, FHV), "dispatching_base_num", "day")
-    assert stored == [("B1", 1), ("b1", 1), (None, None)]
+    stored = spark.table(warehouse.table(FHV.table_name))
+    assert rows_of(stored, "dispatching_base_num", "day") == [("B1", 1), ("b1", 1), (None, None)]
+    assert spark.read.parquet(warehouse.table_path(FHV.table_name)).columns == stored.columns
 
 
-def test_mixed_files_are_routed_by_their_columns_alone(spark, inbox, landing, output):
+def test_mixed_files_are_routed_by_their_columns_alone(spark, inbox, landing, warehouse):
     def run():
-        ingest.ingest_mixed(spark, landing, output)
+        ingest.ingest_mixed(spark, landing, warehouse)
 
     def days(feed):
-        return rows_of(ingest.read_ingested(spark, f"{output}/{feed.name}", feed), "day")
+        return rows_of(spark.table(catalog.register_table(spark, warehouse, feed)), "day")
 
     write(inbox / "green.parquet", [on_day(1)])
     write(inbox / "[1] of {a,b}* 100%", [drifted(on_day(2), booking_fee=2.0)], DRIFTED_SCHEMA)
     write(inbox / "nested" / "all-null.parquet", [{}], FHVH.schema)
     write(inbox / "stranger.parquet", [{"x": 1}], "x INT")
-    crash(ingest, run, after_writing=True)
+    crash(catalog, "add_partitions", run, after_writing=True)
     write(inbox / "later.parquet", [on_day(1)])
     write(inbox / "yellow.parquet", [on_day(3, FHV)], FHV.schema)
     run()
     run()
     assert days(YELLOW) == [(1,), (1,), (2,)]
     assert (days(GREEN), days(FHVH), days(FHV)) == ([], [(None,)], [(3,)])
-    all_columns = spark.read.option("mergeSchema", True).parquet(f"{output}/yellow")
+    all_columns = spark.table(warehouse.table(YELLOW.table_name))
     assert rows_of(all_columns, "booking_fee") == [(2.0,), (None,), (None,)]
-    [(stranger,)] = rows_of(ingest.read_unrecognised(spark, output))
+    [(stranger,)] = rows_of(ingest.read_unrecognised(spark, warehouse))
     assert stranger.endswith("stranger.parquet")
 
 
+def test_files_of_one_layout_are_inspected_once(spark, inbox, landing, warehouse, monkeypatch):
+    def scan(session, path):
+        inspected.append(path)
+        return session.read.parquet(path)
+
+    for number in range(20):
+        write(inbox / f"{number} [100%].parquet", [trip(VendorID=number)])
+    inspected = []
+    monkeypatch.setattr(ingest, "scan_parquet", scan)
+    ingest.ingest_mixed(spark, landing, warehouse)
+    assert len(inspected) == 1 and spark.table(warehouse.table(YELLOW.table_name)).count() == 20
+
+
+def test_the_incremental_job_judges_whole_days_despite_a_stop(spark, inbox, landing, warehouse):
+    def run():
+        ingest.run_incremental_job(spark, landing, warehouse)
+
+    write(inbox / "first.parquet", [on_day(1), on_day(2)])
+    run()
+    write(inbox / "second.parquet", [on_day(2), on_day(3)])
+    crash(ingest, "publish_results", run, after_writing=False)
+    run()
+    counts = read_results(spark, warehouse.results_path).where("kind = 'rule' AND entry_no = 2")
+    assert rows_of(counts, "day(run_date)", "value") == [(1, 1), (2, 2), (3, 1)]
+
+
 @pytest.mark.parametrize("after_writing", [False, True])
 def test_a_replayed_batch_is_counted_once(spark, inbox, landing, output, after_writing):
     def run():
@@ -142,7 +171,7 @@ def test_a_replayed_batch_is_counted_once(spark, inbox, landing, output, after_w
     run()
     assert verdicts() == [(1, 101, 1, True), (2, 1, 1, False), (30, 1, 1, False)]
     write(inbox / "late.parquet", [on_day(1), on_day(1, VendorID=None, PULocationID=None)])
-    crash(monthly, run, after_writing=after_writing)
+    crash(periods, "replace_partitions", run, after_writing=after_writing)
     run()
     assert verdicts() == [(1, 103, 2, False), (2, 1, 1, False), (30, 1, 1, False)]
 
@@ -184,3 +213,28 @@ def test_late_entries_withdraw_alerts_and_raise_later_ones(spark, inbox, landing
     assert deliver("correction", [entry(99, -1, 10.0, hour=1)]) == [("fleet", 20.0), ("other", 2.0)]
     assert deliver("undated", [entry(100, None, 1.0)]) == [("fleet", 20.0), ("other", 2.0)]
     assert rows_of(metrics.read_alerts(spark, output, standing=False), "value") == [(500.0,)]
+
+
+def test_one_entry_reads_recent_days_only_but_finds_a_baseline_of_any_age(
+    spark, inbox, landing, output, monkeypatch
+):
+    def deliver(name, entries):
+        days_read.clear()
+        write(inbox / name, entries, METRIC_LOG_SCHEMA)
+        metrics.track_alerts(spark, landing, output)
+        return rows_of(metrics.read_alerts(spark, output), "context", "value", "expected")
+
+    def read(table, session, wanted):
+        days_read.update(wanted)
+        return real_read(table, session, wanted)
+
+    days_read, real_read = set(), periods.PeriodTable.read
+    monkeypatch.setattr(periods.PeriodTable, "read", read)
+    resting = series([9.0] * 2 + [5.0] * 14, first_day=-100, context="resting")
+    assert deliver("past", series([1.0] * 100, first_day=-100) + resting) == []
+    files = set(metrics.read_history(spark, output).inputFiles())
+
+    assert deliver("today", [entry(200, 0, 2.0)]) == [("fleet", 2.0, 1.0)]
+    assert len(days_read) < 30 and files < set(metrics.read_history(spark, output).inputFiles())
+    resumed = deliver("resumed", [entry(201, 0, 6.0, context="resting")])
+    assert resumed == [("fleet", 2.0, 1.0), ("resting", 6.0, 5.0)]

@@ -8,20 +8,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwatch.operators.checks import DEFAULT_CHECKS, Check
+from tripwatch.operators.checks import DEFAULT_CHECKS, Ruleset, adapted_checks
 from tripwatch.operators.cleaning import clean_trips
+from tripwatch.plans.alerts import judge_published_runs
 from tripwatch.plans.backfill import backfill
+from tripwatch.plans.compaction import compact_table
 from tripwatch.plans.daily import DEFAULT_DAY, JobReport, run_daily_job
-from tripwatch.plans.late import merge_delivery
+from tripwatch.plans.late import run_merge_job
 from tripwatch.plans.monitor import monitor
+from tripwatch.plans.stored_rulesets import feed_rulesets
 from tripwatch.queries.index import QUERIES, describe_queries
 from tripwatch.session import session_builder
-from tripwatch.sources.catalog import register_tables
+from tripwatch.sources.catalog import register_table, register_tables
+from tripwatch.sources.feeds import FEEDS, Feed
 from tripwatch.sources.files import scan_parquet
 from tripwatch.sources.results import DEFAULT_CONTEXT
 from tripwatch.sources.rulesets import load_ruleset
 from tripwatch.sources.warehouse import DEFAULT_DATABASE, Warehouse
-from tripwatch.streaming.ingest import ingest_mixed, read_unrecognised
+from tripwatch.streaming.ingest import read_unrecognised, run_incremental_job
 from tripwatch.streaming.landing import Landing
 from tripwatch.streaming.metrics import read_alerts, track_alerts
 
@@ -57,8 +61,17 @@ def build_parser() -> ArgumentParser:
     output.add_argument("--root", required=True, help="folder for everything that is written")
     output.add_argument("--database", default=DEFAULT_DATABASE, help="default: %(default)s")
     quality = ArgumentParser(add_help=False)
-    quality.add_argument("--ruleset", help="JSON document to use instead of the default checks")
+    rules = quality.add_mutually_exclusive_group()
+    rules.add_argument("--ruleset", help="JSON document to use instead of the default checks")
+    rules.add_argument(
+        "--by-feed",
+        choices=("adapted", "stored"),
+        help="use the default checks in each feed's own columns, or its document in rulesets/",
+    )
     quality.add_argument("--context", default=DEFAULT_CONTEXT, help="label of the results")
+    feeds = ArgumentParser(add_help=False)
+    names = [feed.name for feed in FEEDS]
+    feeds.add_argument("--feed", nargs="+", choices=names, default=names, help="default: all")
     arrivals = ArgumentParser(add_help=False)
     arrivals.add_argument("--landing", required=True, help="folder that receives the files")
     arrivals.add_argument("--poll", help="keep watching at this interval, such as '5 minutes'")
@@ -88,10 +101,12 @@ def build_parser() -> ArgumentParser:
     watch = add_command("monitor", _monitor, output)
     watch.add_argument("--input", required=True, nargs="+", help="one path for each feed")
 
-    merge = add_command("merge", _merge, output)
+    merge = add_command("merge", _merge, output, quality)
     merge.add_argument("--input", required=True, help="late delivery of a metered feed")
 
-    add_command("ingest", _ingest, output, arrivals)
+    add_command("judge", _judge, output, feeds)
+    add_command("compact", _compact, output, feeds)
+    add_command("ingest", _ingest, output, quality, arrivals)
     add_command("alerts", _alerts, output, arrivals)
 
     query = add_command("query", _query)
@@ -125,16 +140,29 @@ def _monitor(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _merge(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Merge missing and corrected trips into a loaded table."""
-    days = merge_delivery(clean_trips(scan_parquet(spark, options.input)), _warehouse(options))
-    return days.where("rows_added > 0").orderBy("pickup_date")
+    """Merge missing and corrected trips into a loaded table, and check their days again."""
+    late = clean_trips(scan_parquet(spark, options.input))
+    days = run_merge_job(late, _warehouse(options), _ruleset(spark, options), options.context)
+    return days.orderBy("pickup_date")
+
+
+def _judge(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Flag unusual days from the results that the other commands have published."""
+    alerts = judge_published_runs(spark, _warehouse(options), _feeds(options))
+    return alerts.orderBy("run_date", ascending=False)
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge the small files in the feed tables' day partitions."""
+    for feed in _feeds(options):
+        compact_table(spark, register_table(spark, _warehouse(options), feed))
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Clean the files that are new in a landing folder, and list any of no known feed."""
-    output = _warehouse(options).path("ingested")
-    ingest_mixed(spark, _landing(options), output)
-    return read_unrecognised(spark, output).withColumnRenamed("path", "unrecognised_file")
+    """Load and check the files that are new in a landing folder; list any of no known feed."""
+    warehouse, checks = _warehouse(options), _ruleset(spark, options)
+    run_incremental_job(spark, _landing(options), warehouse, checks, options.context)
+    return read_unrecognised(spark, warehouse).withColumnRenamed("path", "unrecognised_file")
 
 
 def _alerts(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -174,5 +202,12 @@ def _landing(options: Namespace) -> Landing:
     return Landing(options.landing, checkpoint, poll_interval=options.poll)
 
 
-def _ruleset(spark: SparkSession, options: Namespace) -> Sequence[Check]:
-    return load_ruleset(spark, options.ruleset) if options.ruleset else DEFAULT_CHECKS
+def _feeds(options: Namespace) -> list[Feed]:
+    return [feed for feed in FEEDS if feed.name in options.feed]
+
+
+def _ruleset(spark: SparkSession, options: Namespace) -> Ruleset:
+    if options.ruleset:
+        return load_ruleset(spark, options.ruleset)
+    by_feed = {"adapted": adapted_checks, "stored": feed_rulesets(spark, _warehouse(options))}
+    return by_feed.get(options.by_feed, DEFAULT_CHECKS)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from tripwatch.functions.literals import double_literal, quoted
-from tripwatch.sources.feeds import FHV, FHVH, GREEN, YELLOW
+from tripwatch.sources.feeds import FHV, FHVH, GREEN, YELLOW, Feed
 
 RULE = "rule"
 ANALYZER = "analyzer"
@@ -85,6 +86,14 @@ class Check:
         return self.bounds.contains(value) if self.bounds else f"({value} IS NOT NULL)"
 
 
+# The same checks for every feed, or a function that chooses each feed's.
+Ruleset = Sequence[Check] | Callable[[Feed], Sequence[Check]]
+
+
+def checks_for(ruleset: Ruleset, feed: Feed) -> Sequence[Check]:
+    return ruleset(feed) if callable(ruleset) else ruleset
+
+
 def rule_column_values(
     column: str, low: float, high: float, inclusive: str = "both", name: str | None = None
 ) -> Check:
@@ -132,9 +141,15 @@ STRICT_FARE_RULE = rule_column_values("fare_amount", 1, 100)
 
 # The default rules, restated in each feed's own columns.
 BASE_RULE = rule_is_complete("dispatching_base_num")
+BASE_FARE_RULE = rule_column_values("base_passenger_fare", 0, 400_000)
 RULES_BY_FEED = {
-    YELLOW: (VOLUME_RULE, VENDOR_RULE, FARE_RULE),
-    GREEN: (VOLUME_RULE, VENDOR_RULE, FARE_RULE),
-    FHVH: (VOLUME_RULE, BASE_RULE, rule_column_values("base_passenger_fare", 0, 400_000)),
-    FHV: (VOLUME_RULE, BASE_RULE),
+    YELLOW: (FARE_RULE, VOLUME_RULE, WIDTH_RULE, VENDOR_RULE),
+    GREEN: (FARE_RULE, VOLUME_RULE, WIDTH_RULE, VENDOR_RULE),
+    FHVH: (BASE_FARE_RULE, VOLUME_RULE, WIDTH_RULE, BASE_RULE),
+    FHV: (VOLUME_RULE, WIDTH_RULE, BASE_RULE),
 }
+
+
+def adapted_checks(feed: Feed) -> Sequence[Check]:
+    """The default checks in a feed's own columns, so that none has to report a missing one."""
+    return (*RULES_BY_FEED[feed], *DEFAULT_ANALYZERS)

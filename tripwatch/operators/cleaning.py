@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType
+from pyspark.sql.types import IntegralType, StringType, TimestampNTZType
 
 from tripwatch.functions.frames import derive, find_field
 from tripwatch.functions.literals import double_literal, quoted
@@ -94,9 +94,16 @@ def add_date_parts(df: DataFrame, time_column: str) -> DataFrame:
 
 
 def filter_day(df: DataFrame, time_column: str, day: date | None) -> DataFrame:
-    """Keep one date, or everything without one. A plain range costs two comparisons per row."""
+    """Keep one date, or everything without one. A plain range costs two comparisons per row.
+
+    Input with whole numbers ``year``, ``month`` and ``day`` is taken to be partitioned by this
+    time, as the tables are, so the other days' folders are not opened.
+    """
     if day is None:
         return df
+    keys = [find_field(df.schema, key) for key in DATE_KEYS]
+    if all(key and isinstance(key.dataType, IntegralType) for key in keys):
+        df = df.where(f"year = {day.year} AND month = {day.month} AND day = {day.day}")
     time, midnight = quoted(time_column), f"TIMESTAMP_NTZ '{day}'"
     return df.where(f"{time} >= {midnight} AND {time} < {midnight} + INTERVAL 1 DAY")
 

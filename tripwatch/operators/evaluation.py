@@ -7,7 +7,9 @@ integers, so one bad row in a trillion still fails its rule.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,14 +17,23 @@ from pyspark.sql.types import NumericType, StructType
 
 from tripwatch.functions.frames import derive, find_field, named, union_all
 from tripwatch.functions.literals import constant_rows, quoted
-from tripwatch.operators.checks import COLUMN_COUNT, COMPARATORS, DISTINCT_COUNT, RULE, Check
+from tripwatch.operators.checks import (
+    COLUMN_COUNT,
+    COMPARATORS,
+    DISTINCT_COUNT,
+    RULE,
+    Check,
+    Ruleset,
+    checks_for,
+)
 from tripwatch.operators.trips import with_feed_and_date
 from tripwatch.sources.feeds import detect_dataset
 
 PASSED, FAILED, ERROR = "Passed", "Failed", "Error"
 
-_CHECK_SCHEMA = """kind STRING, name STRING, metric STRING, column_name STRING, is_share BOOLEAN,
-    comparator STRING, threshold BIGINT, known_tally BIGINT, error STRING"""
+_CHECK_SCHEMA = """kind STRING, entry_no INT, name STRING, description STRING, metric STRING,
+    column_name STRING, is_share BOOLEAN, comparator STRING, threshold BIGINT, known_tally BIGINT,
+    error STRING"""
 _MAX_COUNT = 2**63 - 1
 
 
@@ -30,8 +41,9 @@ def evaluate_ruleset(df: DataFrame, checks: Sequence[Check], by: Sequence[str] =
     """One row per check, for the whole of ``df`` or for each group of the ``by`` columns.
 
     After the group's keys come ``check_no`` (the position in ``checks``, from 0), ``kind``,
-    ``name``, ``metric``, ``column_name``, ``value``, ``outcome`` and ``reason``, and then the
-    integers behind the value, ``tally`` and ``row_count``.
+    ``entry_no`` (the position within that kind, from 1), ``name``, ``description``, ``metric``,
+    ``column_name``, ``value``, ``outcome`` and ``reason``, and then the integers behind the value,
+    ``tally`` and ``row_count``.
 
     A check that cannot run on these columns has the outcome ``Error`` and stops no other. Without
     rows, counts are 0 and shares are null and pass; it takes a row-count rule to catch an outage.
@@ -41,20 +53,25 @@ def evaluate_ruleset(df: DataFrame, checks: Sequence[Check], by: Sequence[str] =
 
 def evaluate_by_day(
     feeds: Iterable[DataFrame],
-    checks: Sequence[Check] | Callable[[DataFrame], Sequence[Check]],
+    checks: Ruleset,
     include_empty_days: bool = False,
+    span: tuple[date, date] | None = None,
 ) -> DataFrame:
     """What one run per ``dataset`` and pickup date (``run_date``) would report, in one pass.
 
-    ``checks`` is one ruleset for all feeds, or a function that chooses one for each. Rows without
-    a pickup form a group with a null date. With ``include_empty_days`` they are left out, and
-    every date from a feed's first to its last is reported, so that outages show.
+    Rows without a pickup form a group with a null date. With ``include_empty_days`` they are left
+    out, and every date from a feed's first to its last is reported, so that outages show. A
+    ``span`` stretches that calendar to its own first and last date, even for a feed without trips.
     """
 
     def measure(trips: DataFrame) -> DataFrame:
-        chosen = checks(trips) if callable(checks) else checks
+        feed = detect_dataset(trips)
+        chosen = checks_for(checks, feed)
         days = _measure(with_feed_and_date(trips), trips.schema, chosen, ["run_date"])
-        return days.withColumn("dataset", F.lit(detect_dataset(trips).name))
+        if span and include_empty_days:
+            nothing = _measure(trips.limit(0), trips.schema, chosen, [])
+            days = days.unionByName(nothing.withColumn("run_date", F.explode(F.lit(list(span)))))
+        return days.withColumn("dataset", F.lit(feed.name))
 
     measured = union_all(map(measure, feeds))
     if include_empty_days:
@@ -69,9 +86,33 @@ def _measure(
     errors = [_find_error(check, schema) for check in checks]
     tallies = ["0L" if error else _tally(check) for check, error in zip(checks, errors)]
     described = [_describe(check, error, schema) for check, error in zip(checks, errors)]
-    counts = named(row_count="count(*)", tallies=f"array({', '.join(tallies)})::ARRAY<BIGINT>")
-    definitions = constant_rows(described, _CHECK_SCHEMA).alias("checks")
-    return df.groupBy(*map(quoted, by)).agg(*counts, definitions)
+    numbers = Counter()
+    for definition in described:
+        numbers[definition["kind"]] += 1
+        definition["entry_no"] = numbers[definition["kind"]]
+    counted = _count(df, tallies, list(map(quoted, by)))
+    return counted.withColumn("checks", constant_rows(described, _CHECK_SCHEMA))
+
+
+def _count(df: DataFrame, tallies: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """Aggregate the tallies together, unless several columns have their distinct values counted.
+
+    Spark would then copy every row once per column. Each gets a scan of its own column instead.
+    """
+
+    def aggregate(wanted: set[str], rows: str) -> DataFrame:
+        chosen = ", ".join(tally if tally in wanted else "0L" for tally in tallies)
+        counts = named(row_count=rows, tallies=f"array({chosen})::ARRAY<BIGINT>")
+        return df.groupBy(*keys).agg(*counts)
+
+    distinct = {tally for tally in tallies if tally.startswith("count(DISTINCT")}
+    if len(distinct) < 2:
+        return aggregate(set(tallies), "count(*)")
+    parts = [aggregate({tally}, "0L") for tally in sorted(distinct)]
+    parts.append(aggregate(set(tallies) - distinct, "count(*)"))
+    sums = f"""aggregate(collect_list(tallies), array_repeat(0L, {len(tallies)}),
+        (total, part) -> zip_with(total, part, (a, b) -> a + b))"""
+    return union_all(parts).groupBy(*keys).agg(*named(row_count="sum(row_count)", tallies=sums))
 
 
 def _find_error(check: Check, schema: StructType) -> str | None:
@@ -94,9 +135,10 @@ def _tally(check: Check) -> str:
 
 
 def _describe(check: Check, error: str | None, schema: StructType) -> dict[str, object]:
-    description = {
+    definition = {
         "kind": check.kind,
         "name": check.name,
+        "description": check.description,
         "metric": check.metric,
         "column_name": check.column,
         "is_share": check.judges_rows,
@@ -104,18 +146,19 @@ def _describe(check: Check, error: str | None, schema: StructType) -> dict[str,
         "error": error,
     }
     if check.threshold:
-        description["comparator"] = check.threshold.comparator
+        definition["comparator"] = check.threshold.comparator
         # No count is negative or this large, so the verdict is the same and the limit fits a long.
-        description["threshold"] = max(-1, min(check.threshold.limit, _MAX_COUNT))
-    return description
+        definition["threshold"] = max(-1, min(check.threshold.limit, _MAX_COUNT))
+    return definition
 
 
 def _add_empty_days(measured: DataFrame) -> DataFrame:
-    """Let each measured date also stand for the empty dates up to the next one."""
-    calendar = Window.partitionBy("dataset").orderBy("run_date")
+    """Let each date's fullest row also stand for the empty dates up to the next one."""
+    calendar = Window.partitionBy("dataset").orderBy("run_date", "row_count")
     return (
         measured.where("run_date IS NOT NULL")
         .withColumn("days", F.datediff(F.lead("run_date").over(calendar), "run_date"))
+        .where("days IS DISTINCT FROM 0")
         .selectExpr("*", "explode(sequence(0, coalesce(days, 1) - 1)) AS later")
         .selectExpr(
             "dataset",
@@ -144,7 +187,9 @@ def _judge(measured: DataFrame, by: Sequence[str]) -> DataFrame:
             *keys,
             "check_no",
             "kind",
+            "entry_no",
             "name",
+            "description",
             "metric",
             "column_name",
             """CASE WHEN error IS NOT NULL THEN NULL

@@ -7,8 +7,9 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripwatch.functions.frames import named
+from tripwatch.functions.frames import derive, named
 from tripwatch.functions.numbers import is_finite
+from tripwatch.functions.windows import in_date_order
 from tripwatch.operators.checks import ANALYZER, DEFAULT_ANALYZERS, Check
 from tripwatch.operators.evaluation import evaluate_by_day
 from tripwatch.sources.results import DEFAULT_CONTEXT
@@ -29,6 +30,23 @@ def metric_history(
     return history_of_results(results.withColumn("context", F.lit(context)))
 
 
+def measure_days(feeds: Iterable[DataFrame]) -> DataFrame:
+    """The part of the default ``metric_history`` that lies on dates with trips."""
+    results = evaluate_by_day(feeds, DEFAULT_ANALYZERS)
+    return history_of_results(results.withColumn("context", F.lit(DEFAULT_CONTEXT)))
+
+
+def fill_empty_days(counts: DataFrame) -> DataFrame:
+    """Give each series of counts a zero on the missing dates between its first and its last."""
+    days = F.datediff(F.lead("run_date").over(in_date_order(SERIES)), "run_date")
+    return (
+        counts.withColumn("days", days)
+        .selectExpr("*", "explode(sequence(0, coalesce(days, 1) - 1)) AS later")
+        .transform(derive, run_date="date_add(run_date, later)", value="IF(later = 0, value, 0)")
+        .select(*HISTORY_COLUMNS)
+    )
+
+
 def history_of_results(results: DataFrame) -> DataFrame:
     """The series in published results.
 

@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tripwatch.operators.checks import DEFAULT_CHECKS, Check
+from tripwatch.operators.checks import DEFAULT_CHECKS, Ruleset
 from tripwatch.operators.cleaning import clean_trips
 from tripwatch.operators.evaluation import evaluate_by_day
 from tripwatch.plans.loads import load_feeds
@@ -20,19 +20,22 @@ def backfill(
     raw_feeds: Sequence[DataFrame],
     warehouse: Warehouse,
     span: tuple[date, date] | None = None,
-    checks: Sequence[Check] = DEFAULT_CHECKS,
+    checks: Ruleset = DEFAULT_CHECKS,
     context: str = DEFAULT_CONTEXT,
 ) -> None:
     """Load raw feeds, then publish a run for every date from each table's first to its last.
 
     The results describe what the tables hold afterwards, and dates without trips are published as
-    empty runs. ``span``, a first and a last date, confines both steps; use it when a delivery's
-    stray dates must not replace days that another delivery filled.
+    empty runs. Without a ``span``, the load only adds rows. With one, a first and a last date, the
+    input replaces those days of the span that it has trips for, and exactly the span is published.
     """
+    if span and span[0] > span[1]:
+        raise ValueError("a span cannot end before it starts")
 
     def confine(trips: DataFrame) -> DataFrame:
         return between_days(trips, *span) if span else trips
 
-    tables = load_feeds([confine(clean_trips(raw)) for raw in raw_feeds], warehouse)
-    results = evaluate_by_day(map(confine, tables), checks, include_empty_days=True)
+    feeds = [confine(clean_trips(raw)) for raw in raw_feeds]
+    tables = load_feeds(feeds, warehouse, replace=span is not None)
+    results = evaluate_by_day(map(confine, tables), checks, include_empty_days=True, span=span)
     publish_results(results, warehouse.results_path, context)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwatch.operators.checks import DEFAULT_CHECKS, Check
+from tripwatch.operators.checks import DEFAULT_CHECKS, Ruleset, checks_for
 from tripwatch.operators.cleaning import clean_trips
 from tripwatch.operators.evaluation import evaluate_ruleset
 from tripwatch.sources.catalog import check_target, register_table, write_partitioned
@@ -37,14 +37,15 @@ def run_daily_job(
     day: date | None = None,
     *,
     table_name: str | None = None,
-    checks: Sequence[Check] = DEFAULT_CHECKS,
+    checks: Ruleset = DEFAULT_CHECKS,
     context: str = DEFAULT_CONTEXT,
     before_load: Callable[[DataFrame], None] | None = None,
 ) -> JobReport:
     """Process the trips at ``path`` that were picked up on ``day``, or all of them.
 
-    The job replaces the feed's snapshot, the run's published results and the days in the table,
-    in that order, so a run that stopped anywhere is simply started again. An unknown feed or
+    The job replaces the feed's snapshot, the run's published results and the day in the table, in
+    that order, so a run that stopped anywhere is simply started again. Without a day it only adds
+    the rows that the table lacks, so stray pickups never erase another delivery. An unknown feed or
     another feed's table is refused before anything is written.
 
     The raw input is read and cleaned once; the later steps work from the snapshot. Runs of the
@@ -53,17 +54,16 @@ def run_daily_job(
     Failed rules are reported and block nothing. To keep a bad day out of the table, pass a
     ``before_load`` function that inspects the published results and raises.
     """
-    if not checks:
-        raise ValueError("a run needs at least one check to publish")
     raw = scan_parquet(spark, path)
     feed = detect_dataset(raw)
+    checks = checks_for(checks, feed)
+    if not checks:
+        raise ValueError("a run needs at least one check to publish")
     run = Run(feed.name, day, context)
     table_name = table_name or feed.table_name
     check_target(spark, warehouse, feed, table_name)
 
-    # One day needs no shuffle: reading the snapshot back packs its small files into larger splits.
-    clean = clean_trips(raw, day)
-    trips = write_snapshot(clean if day else cluster_by_day(clean), warehouse)
+    trips = write_snapshot(cluster_by_day(clean_trips(raw, day)), warehouse)
     publish_run(evaluate_ruleset(trips, checks), warehouse.results_path, run)
     results = read_run(spark, warehouse.results_path, run)
     if before_load:

@@ -5,28 +5,43 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripwatch.operators.cleaning import clean_trips
+from tripwatch.functions.frames import union_all
+from tripwatch.operators.cleaning import add_date_parts, clean_trips
 from tripwatch.operators.detectors import anomaly_relative_change, anomaly_zscore
-from tripwatch.operators.history import HISTORY_COLUMNS, metric_history
+from tripwatch.operators.history import HISTORY_COLUMNS, fill_empty_days, measure_days
 from tripwatch.plans.loads import load_feeds
-from tripwatch.sources.catalog import save_table
+from tripwatch.session import in_parallel
+from tripwatch.sources.catalog import save_by_feed, table_location
+from tripwatch.sources.feeds import detect_dataset
+from tripwatch.sources.files import DAY_NUMBER, files_by_day, last_written, on_days, scan_parquet
 from tripwatch.sources.warehouse import Warehouse
 
 HISTORY_TABLE = "metric_history"
 FLAGGED_TABLE = "flagged_days"
 
 
-def record_history(feeds: Iterable[DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Replace the history table by the daily statistics of clean feeds, and return it."""
-    return save_table(metric_history(feeds), warehouse, HISTORY_TABLE)
+def record_history(tables: Iterable[DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Bring the daily statistics of the given feed tables up to date, and return them.
+
+    Only the days whose files were written since a feed's last recording are read, whichever job
+    wrote them. Other feeds keep their history.
+    """
+    tables = list(tables)
+    feeds = [detect_dataset(trips) for trips in tables]
+    spark = tables[0].sparkSession
+    days = union_all(in_parallel(spark, lambda trips: _current_days(trips, warehouse), tables))
+    history = save_by_feed(fill_empty_days(days), warehouse, HISTORY_TABLE, feeds)
+    return history.where(F.col("dataset").isin([feed.name for feed in feeds]))
 
 
 def monitor(raw_feeds: Sequence[DataFrame], warehouse: Warehouse) -> DataFrame:
     """Load raw feeds, record their tables' daily statistics and run two detectors on them.
 
-    The days that either detector flags replace the table ``flagged_days``. Returns every judged
-    day, with the trailing mean as ``expected``, ``zscore_anomaly`` and ``change_anomaly``.
+    The days that either detector flags replace those feeds' rows in the table ``flagged_days``.
+    Returns every judged day, with the trailing mean as ``expected``, ``zscore_anomaly`` and
+    ``change_anomaly``.
     """
     tables = load_feeds([clean_trips(raw) for raw in raw_feeds], warehouse)
     changes = anomaly_relative_change(record_history(tables, warehouse))
@@ -40,5 +55,21 @@ def monitor(raw_feeds: Sequence[DataFrame], warehouse: Warehouse) -> DataFrame:
         "is_anomaly AS zscore_anomaly",
         "change_anomaly",
     )
-    save_table(days.where("zscore_anomaly OR change_anomaly"), warehouse, FLAGGED_TABLE)
+    feeds = [detect_dataset(raw) for raw in raw_feeds]
+    save_by_feed(days.where("zscore_anomaly OR change_anomaly"), warehouse, FLAGGED_TABLE, feeds)
     return days
+
+
+def _current_days(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The statistics of a table's days: as recorded if they are unchanged, or else measured."""
+    spark, feed = trips.sparkSession, detect_dataset(trips)
+    folder = f"{warehouse.table_path(HISTORY_TABLE)}/dataset={feed.name}"
+    recorded_at = last_written(spark, folder)
+    if recorded_at is None:
+        return measure_days([trips])
+    files = files_by_day(spark, table_location(spark, warehouse.table(feed.table_name)))
+    written_at = dict(files.selectExpr(DAY_NUMBER, "written_at").collect())
+    changed = {day for day, moment in written_at.items() if moment >= recorded_at}
+    recorded = scan_parquet(spark, folder).withColumn("dataset", F.lit(feed.name))
+    unchanged = on_days(add_date_parts(recorded, "run_date"), written_at.keys() - changed)
+    return measure_days([on_days(trips, changed)]).union(unchanged.select(*HISTORY_COLUMNS))

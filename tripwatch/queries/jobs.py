@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwatch.functions.frames import named, union_all
+from tripwatch.functions.frames import derive, named, union_all
 from tripwatch.operators.checks import (
     DEFAULT_CHECKS,
     VOLUME_RULE,
@@ -16,19 +16,22 @@ from tripwatch.operators.checks import (
     rule_row_count,
 )
 from tripwatch.operators.evaluation import FAILED, evaluate_by_day, evaluate_ruleset
+from tripwatch.plans.alerts import judge_published_runs
 from tripwatch.plans.backfill import backfill
 from tripwatch.plans.daily import DEFAULT_DAY, run_daily_job
-from tripwatch.plans.late import merge_delivery, restate_results
+from tripwatch.plans.late import day_totals, merge_delivery, restate_results
 from tripwatch.plans.loads import load_trips
 from tripwatch.plans.monitor import monitor
+from tripwatch.plans.stored_rulesets import feed_rulesets, store_feed_ruleset
 from tripwatch.queries import inputs
 from tripwatch.queries.shared_sql import WITH_TRIPS, default_results, trailing_statistics
 from tripwatch.session import in_parallel
 from tripwatch.sources.catalog import scan_table
-from tripwatch.sources.feeds import FHV, FHVH, GREEN, YELLOW, Feed
+from tripwatch.sources.feeds import FEEDS, FHV, FHVH, GREEN, YELLOW, Feed
 from tripwatch.sources.files import scan_parquet
 from tripwatch.sources.results import (
     DEFAULT_CONTEXT,
+    LABEL_COLUMNS,
     Run,
     publish_results,
     publish_run,
@@ -77,7 +80,7 @@ def daily_job_empty_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the green job for an ordinary day and then for an outage; returns the outage's run."""
     path, warehouse = inputs.input_path(data_dir, GREEN), Warehouse.scratch(spark)
     run_daily_job(spark, path, warehouse, _OUTAGE_DAY - timedelta(days=1))
-    return run_daily_job(spark, path, warehouse, _OUTAGE_DAY).results.drop("name")
+    return run_daily_job(spark, path, warehouse, _OUTAGE_DAY).results.drop(*LABEL_COLUMNS)
 
 
 DAILY_JOB_EMPTY_DAY_SQL = WITH_TRIPS + default_results("SELECT 'green', DATE '2024-05-12'")
@@ -171,7 +174,7 @@ def strict_audit_run(spark: SparkSession, data_dir: str) -> DataFrame:
         checks=strict_ruleset(),
         context="audit",
     )
-    return report.results.drop("reason")
+    return report.results.drop("entry_no", "description", "reason")
 
 
 STRICT_AUDIT_RUN_SQL = f"""{WITH_TRIPS}
@@ -188,16 +191,69 @@ LATERAL (VALUES
 ) checks (kind, name, metric, column_name, value, outcome)"""
 
 
+def job_with_feed_rulesets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job on each whole feed with its own stored ruleset; returns the published results."""
+    warehouse, rulesets = Warehouse.scratch(spark), inputs.raw(spark, data_dir, inputs.RULESETS)
+    checks = feed_rulesets(spark, warehouse)
+
+    def run(feed: Feed) -> None:
+        store_feed_ruleset(rulesets, warehouse, feed)
+        run_daily_job(spark, inputs.input_path(data_dir, feed), warehouse, checks=checks)
+
+    in_parallel(spark, run, FEEDS)
+    results = read_results(spark, warehouse.results_path)
+    return results.select("dataset", "kind", *LABEL_COLUMNS, "value", "outcome", "reason")
+
+
 def backfill_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four feeds and publish a run for each of their dates; returns the results store."""
     warehouse = Warehouse.scratch(spark)
     backfill(inputs.raw_feeds(spark, data_dir), warehouse)
-    return read_results(spark, warehouse.results_path).drop("name")
+    return read_results(spark, warehouse.results_path).drop(*LABEL_COLUMNS)
 
 
 BACKFILL_DAILY_RUNS_SQL = WITH_TRIPS + default_results("SELECT * FROM calendar")
 
 
+def alerts_from_published_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge a backfill's results, run two yellow days again and judge anew; returns the alerts."""
+    warehouse = Warehouse.scratch(spark)
+    backfill(inputs.raw_feeds(spark, data_dir), warehouse)
+    judge_published_runs(spark, warehouse)
+    for day in (date(2024, 4, 20), DEFAULT_DAY):
+        run_daily_job(spark, inputs.input_path(data_dir, inputs.LATE_DELIVERY), warehouse, day)
+    return judge_published_runs(spark, warehouse, [YELLOW]).drop("column_name")
+
+
+ALERTS_FROM_PUBLISHED_RUNS_SQL = f"""{WITH_TRIPS},
+    reruns AS (
+        SELECT run_date, count(tpep_pickup_datetime) AS n, count(DISTINCT PULocationID) AS zones,
+            (n <= 100)::INT + (count(VendorID) < n)::INT
+                + (count(*) FILTER (fare_amount <= 400000) < n)::INT AS failed_rules
+        FROM (VALUES (DATE '2024-04-20'), (DATE '2024-05-01')) days (run_date)
+        LEFT JOIN late ON tpep_pickup_datetime::DATE = run_date GROUP BY run_date),
+    backfilled AS (
+        SELECT *, (count(*) FILTER (outcome = 'Failed') OVER run)::INT AS failed_rules
+        FROM ({default_results("SELECT * FROM calendar")})
+        WINDOW run AS (PARTITION BY dataset, run_date)),
+    points AS (
+        SELECT dataset, metric, run_date, value, failed_rules FROM backfilled
+        WHERE kind = 'analyzer'
+            AND NOT (dataset = 'yellow' AND run_date IN (SELECT run_date FROM reruns))
+        UNION ALL SELECT 'yellow', 'row_count', run_date, n, failed_rules FROM reruns
+        UNION ALL SELECT 'yellow', 'distinct_count', run_date, zones, failed_rules FROM reruns),
+    judged AS (
+        SELECT *, lag(value) OVER (PARTITION BY dataset, metric ORDER BY run_date) AS previous
+        FROM ({trailing_statistics("points", "dataset, metric")}))
+SELECT 'default_context' AS context, dataset, metric, run_date, 'zscore' AS detector, value,
+    expected, failed_rules
+FROM judged WHERE is_anomaly
+UNION ALL
+SELECT 'default_context', dataset, metric, run_date, 'relative_change', value, previous,
+    failed_rules
+FROM judged WHERE abs(value - previous) > previous / 2"""
+
+
 def monitor_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four feeds, record their daily statistics and judge them with two detectors."""
     return monitor(inputs.raw_feeds(spark, data_dir), Warehouse.scratch(spark))
@@ -221,14 +277,14 @@ def publish_quality_results(spark: SparkSession, data_dir: str) -> DataFrame:
         publish_run(results, store, Run(feed.name, day, context))
 
     runs = [
-        (YELLOW, _DAY_BEFORE, DEFAULT_CONTEXT),
         (YELLOW, DEFAULT_DAY, DEFAULT_CONTEXT),
         (GREEN, DEFAULT_DAY, DEFAULT_CONTEXT),
         (YELLOW, DEFAULT_DAY, "audit"),
     ]
     in_parallel(spark, lambda run: publish(*run, VOLUME_RULE, ZONE_ANALYZER), runs)
+    publish(YELLOW, _DAY_BEFORE, DEFAULT_CONTEXT, VOLUME_RULE, ZONE_ANALYZER)
     publish(YELLOW, DEFAULT_DAY, DEFAULT_CONTEXT, rule_row_count(">", 1000))
-    return read_results(spark, store).drop("name")
+    return read_results(spark, store).drop(*LABEL_COLUMNS)
 
 
 PUBLISH_QUALITY_RESULTS_SQL = f"""{WITH_TRIPS},
@@ -254,7 +310,7 @@ def published_daily_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the default checks for every day with green trips; returns the results store."""
     store = Warehouse.scratch(spark).results_path
     publish_results(evaluate_by_day([inputs.clean(spark, data_dir, GREEN)], DEFAULT_CHECKS), store)
-    return read_results(spark, store).drop("name")
+    return read_results(spark, store).drop(*LABEL_COLUMNS)
 
 
 PUBLISHED_DAILY_RESULTS_SQL = WITH_TRIPS + default_results(
@@ -267,7 +323,17 @@ def merge_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     trips, late = inputs.clean_feeds(spark, data_dir, (YELLOW, inputs.LATE_DELIVERY))
     load_trips(trips, warehouse)
-    return merge_delivery(late, warehouse)
+    changes = merge_delivery(late, warehouse).drop("rows_after", "fare_total")
+    days = day_totals(scan_table(spark, warehouse.table(YELLOW.table_name)))
+    dated = derive(days, pickup_date="make_date(year, month, day)")
+    return dated.join(changes, "pickup_date", "left").selectExpr(
+        "pickup_date",
+        "coalesce(rows_before, rows_after) AS rows_before",
+        "coalesce(rows_removed, 0) AS rows_removed",
+        "coalesce(rows_added, 0) AS rows_added",
+        "rows_after",
+        "fare_total",
+    )
 
 
 _SAME_TRIP_SQL = """late.VendorID IS NOT DISTINCT FROM yellow.VendorID
@@ -329,7 +395,8 @@ FROM together GROUP BY run_date HAVING bool_or(is_new)"""
 
 def _run_default_day(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     path = inputs.input_path(data_dir, feed)
-    return run_daily_job(spark, path, Warehouse.scratch(spark), DEFAULT_DAY).results.drop("name")
+    report = run_daily_job(spark, path, Warehouse.scratch(spark), DEFAULT_DAY)
+    return report.results.drop(*LABEL_COLUMNS)
 
 
 def _run_all_days(spark: SparkSession, data_dir: str, source: Feed | str) -> DataFrame:

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwatch.operators import detectors, gaps, sequential
-from tripwatch.plans.monitor import record_history
+from tripwatch.operators import detectors, gaps, history, sequential
+from tripwatch.plans.monitor import HISTORY_TABLE
 from tripwatch.queries import inputs
 from tripwatch.queries.shared_sql import SERIES_SQL, WITH_POINTS, WITH_TRIPS, default_results
+from tripwatch.sources.catalog import save_table
 from tripwatch.sources.warehouse import Warehouse
 
 
 def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both analyzers for every day of every feed, with zeros on days without trips."""
-    return record_history(inputs.clean_feeds(spark, data_dir), Warehouse.scratch(spark))
+    measured = history.metric_history(inputs.clean_feeds(spark, data_dir))
+    return save_table(measured, Warehouse.scratch(spark), HISTORY_TABLE)
 
 
 METRIC_HISTORY_SQL = f"""{WITH_TRIPS}

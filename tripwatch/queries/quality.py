@@ -11,11 +11,11 @@ from tripwatch.operators.trips import common_columns
 from tripwatch.plans.stored_rulesets import evaluate_json_ruleset, evaluate_rulesets
 from tripwatch.queries import inputs
 from tripwatch.queries.shared_sql import FARE_COMPLIES, WITH_TRIPS, default_results
-from tripwatch.sources.feeds import FOR_HIRE_FEEDS, METERED_FEEDS, YELLOW, detect_dataset
-from tripwatch.sources.results import RESULT_COLUMNS
+from tripwatch.sources.feeds import FOR_HIRE_FEEDS, METERED_FEEDS, YELLOW
 from tripwatch.sources.rulesets import save_ruleset, strict_ruleset
 from tripwatch.sources.warehouse import Warehouse
 
+_REPORTED = ("kind", "name", "metric", "column_name", "value", "outcome", "reason")
 _DAILY_RESULTS_SQL = f"""{WITH_TRIPS}
 SELECT * EXCLUDE (context) FROM ({default_results("SELECT * FROM active_days")})"""
 
@@ -94,7 +94,7 @@ def json_ruleset_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the strict ruleset into shared storage and check all clean yellow trips against it."""
     path = save_ruleset(spark, strict_ruleset(), Warehouse.scratch(spark), "strict")
     results = evaluate_json_ruleset(inputs.clean(spark, data_dir, YELLOW), path)
-    return results.select(*RESULT_COLUMNS)
+    return results.select(*_REPORTED)
 
 
 _STRICT_TALLIES_SQL = """count(*) AS n, count(*) FILTER (fare_amount BETWEEN 1 AND 100) AS fares,
@@ -116,7 +116,7 @@ SELECT checks.* FROM (SELECT {_STRICT_TALLIES_SQL} FROM yellow), {_STRICT_RESULT
 def json_ruleset_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of clean yellow trips, checked against the strict ruleset's JSON document."""
     results = evaluate_by_day([inputs.clean(spark, data_dir, YELLOW)], strict_ruleset())
-    return results.select("run_date", *RESULT_COLUMNS)
+    return results.select("run_date", *_REPORTED)
 
 
 JSON_RULESET_BY_DAY_SQL = f"""{WITH_TRIPS}
@@ -155,7 +155,7 @@ def for_hire_rules_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two for-hire feeds, checked daily with rules in their own columns."""
     results = evaluate_by_day(
         inputs.clean_feeds(spark, data_dir, FOR_HIRE_FEEDS),
-        lambda trips: checks.RULES_BY_FEED[detect_dataset(trips)],
+        lambda feed: [rule for rule in checks.RULES_BY_FEED[feed] if rule != checks.WIDTH_RULE],
     )
     dated = results.where("run_date IS NOT NULL")
     return dated.select("dataset", "run_date", "metric", "column_name", "value", "outcome")
@@ -243,4 +243,4 @@ FROM verdicts WHERE outcome = 'Failed' GROUP BY dataset, metric, passes_so_far""
 def _check_daily(spark: SparkSession, data_dir: str, check: checks.Check) -> DataFrame:
     results = evaluate_by_day(inputs.clean_feeds(spark, data_dir), [check])
     dated = results.where("run_date IS NOT NULL")
-    return dated.select("dataset", "run_date", *RESULT_COLUMNS).drop("name")
+    return dated.select("dataset", "run_date", *_REPORTED).drop("name")

@@ -51,10 +51,11 @@ def default_results(runs: str) -> str:
         SELECT runs.dataset, run_date, runs.dataset IN ('yellow', 'green') AS metered,
             CASE runs.dataset WHEN 'yellow' THEN 23 WHEN 'green' THEN 24 WHEN 'fhvh' THEN 27
                 ELSE 10 END AS width,
-            count(pickup_at) AS n, count(*) FILTER ({FARE_COMPLIES}) AS fares,
+            count(trips.dataset) AS n, count(*) FILTER ({FARE_COMPLIES}) AS fares,
             count(vendor_id) AS vendors, count(DISTINCT pickup_zone) AS zones
         FROM ({runs}) runs (dataset, run_date)
-        LEFT JOIN trips ON trips.dataset = runs.dataset AND pickup_date = run_date
+        LEFT JOIN trips
+            ON trips.dataset = runs.dataset AND pickup_date IS NOT DISTINCT FROM run_date
         GROUP BY ALL),
     LATERAL (VALUES
         ('rule', 'range_compliance', 'fare_amount', fares / nullif(n, 0), fares, NULL),

@@ -6,14 +6,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwatch.functions.frames import named, union_all
+from tripwatch.functions.frames import join_null_safe, named, union_all
+from tripwatch.plans.compaction import compact_table
 from tripwatch.plans.daily import DEFAULT_DAY
 from tripwatch.plans.loads import load_feeds, load_trips
 from tripwatch.queries import inputs
 from tripwatch.queries.shared_sql import WITH_TRIPS
+from tripwatch.session import materialize
 from tripwatch.sources import catalog
 from tripwatch.sources.feeds import DATE_KEYS, FEEDS, FHV, FHVH, GREEN, YELLOW
-from tripwatch.sources.files import cluster_by_day, replace_partitions, write_snapshot
+from tripwatch.sources.files import cluster_by_day, files_by_day, replace_partitions, write_snapshot
 from tripwatch.sources.warehouse import Warehouse
 
 
@@ -123,6 +125,27 @@ SELECT year, month, day, count(*) AS row_count, count(DISTINCT PUlocationID) AS
 FROM fhv GROUP BY ALL"""
 
 
+def compact_table_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the high-volume feed six hours at a time, compact it, and count each day's files."""
+    trips = inputs.clean(spark, data_dir, FHVH)
+    table = catalog.register_table(spark, Warehouse.scratch(spark), FHVH)
+    location = catalog.table_location(spark, table)
+    shift = f"coalesce(hour({FHVH.pickup}) DIV 6, 3)"
+    for number in range(4):
+        catalog.append_trips(trips.where(f"{shift} = {number}"), table)
+    before = materialize(files_by_day(spark, location))
+    compact_table(spark, table)
+
+    report = trips.groupBy(*DATE_KEYS).agg(*named(appends=f"int(count(DISTINCT {shift}))"))
+    for figures in (
+        catalog.scan_table(spark, table).groupBy(*DATE_KEYS).agg(*named(row_count="count(*)")),
+        before.selectExpr(*DATE_KEYS, "files AS files_before", "bytes AS bytes_before"),
+        files_by_day(spark, location).selectExpr(*DATE_KEYS, "files AS files_after"),
+    ):
+        report = join_null_safe(report, figures, DATE_KEYS, "left")
+    return report
+
+
 def query_table_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the high-volume feed and ask its table for the default day, by name."""
     warehouse = Warehouse.scratch(spark)

@@ -7,24 +7,32 @@ own folder and not against the working directory.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripwatch.functions.casts import conform
 from tripwatch.functions.frames import find_field, new_fields
 from tripwatch.functions.literals import quoted, text_literal
+from tripwatch.session import broadcast_if_small, materialize, materialize_table
 from tripwatch.sources.feeds import DATE_KEYS, DATE_KEYS_SCHEMA, FEEDS, Feed
 from tripwatch.sources.files import (
     absolute_path,
     cluster_by_day,
+    day_number,
+    day_parts,
+    days_of,
+    list_names,
     make_folder,
+    on_days,
     path_exists,
     replace_partitions,
 )
+from tripwatch.sources.staging import finish_rewrites, rewrite_partitions
 from tripwatch.sources.warehouse import Warehouse
 
 
@@ -86,13 +94,13 @@ def check_target(spark: SparkSession, warehouse: Warehouse, feed: Feed, name: st
             raise WrongTableError(feed, name)
 
 
-def evolve_schema(df: DataFrame, table: str) -> DataFrame:
+def evolve_schema(df: DataFrame, table: str, spark: SparkSession | None = None) -> DataFrame:
     """Add the new columns of ``df`` to a table, and return ``df`` in the table's layout.
 
     Only the catalog entry changes: earlier partitions read the new columns as null, and no column
-    is ever dropped or retyped.
+    is ever dropped or retyped. A stream's batch has a session of its own, so it names the job's.
     """
-    spark = df.sparkSession
+    spark = spark or df.sparkSession
     schema = spark.table(table).schema
     added = new_fields(df.schema, schema)
     if added:
@@ -107,21 +115,67 @@ def write_partitioned(
     """Load clean trips into a table, extending its columns if need be. Safe to repeat.
 
     With a ``day``, that partition ends up holding exactly that day's trips, even if there are
-    none. Without one, every day that has trips is replaced. A load that fails on a bad value
-    leaves the old rows in place. Trips that are already ``clustered`` by day are not shuffled.
+    none. Without one, no stored row is removed, and a row is added as often as ``trips`` has it
+    more than the table. A load that fails on a bad value leaves the old rows in place. Trips that
+    are already ``clustered`` by day are not shuffled on their way into an empty table or one day.
     """
     spark = trips.sparkSession
-    location = table_location(spark, table)
+    location = writable_location(spark, table)
     rows = evolve_schema(trips if day is None else trips.where(_is_day(day)), table)
-    if day is not None and rows.isEmpty():
-        _empty_partition(spark, table, day)
-        return
-    replace_partitions(rows if clustered else cluster_by_day(rows), location)
-    if day is None:
+    arranged = rows if clustered else cluster_by_day(rows)
+    if day is None and list_names(spark, location):
+        _add_missing_rows(rows, table, location)
+    elif day is None:
+        _append(arranged, location)
         sync_partitions(spark, table)
+    elif rows.isEmpty():
+        _empty_partition(spark, table, day_number(day))
     else:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {_partition(day)}")
-        spark.catalog.refreshTable(table)
+        replace_partitions(arranged, location)
+        add_partitions(spark, table, [day_number(day)])
+
+
+def append_trips(trips: DataFrame, table: str) -> None:
+    """Add every row to a table, without looking at what it holds. Doing so again doubles them."""
+    spark = trips.sparkSession
+    _append(cluster_by_day(evolve_schema(trips, table)), writable_location(spark, table))
+    add_partitions(spark, table, days_of(trips))
+
+
+def replace_days(trips: DataFrame, table: str) -> None:
+    """Replace every day that ``trips`` has rows for. Safe to repeat."""
+    spark = trips.sparkSession
+    replace_partitions(cluster_by_day(evolve_schema(trips, table)), writable_location(spark, table))
+    add_partitions(spark, table, days_of(trips))
+
+
+def rewrite_days(
+    rows: DataFrame,
+    table: str,
+    days: Collection[int],
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Replace ``days`` by rows made from their own. If it stops, the next write finishes it."""
+    spark = rows.sparkSession
+    rewrite_partitions(rows, table_location(spark, table), DATE_KEYS, arrange)
+    add_partitions(spark, table, days)
+
+
+def stored_matches(stored: DataFrame, rows: DataFrame, days: Collection[int]) -> DataFrame:
+    """The stored rows that may equal one of ``rows``, which lie on ``days``.
+
+    Only those days are read, and they are not shuffled unless ``rows`` are many.
+    """
+    digest = F.xxhash64(*map(quoted, rows.columns))
+    digests = broadcast_if_small(materialize_table(rows.select(digest.alias("_digest"))))
+    return on_days(stored, days).join(digests, digest == F.col("_digest"), "left_semi")
+
+
+def add_partitions(spark: SparkSession, table: str, days: Collection[int]) -> None:
+    """Make the given days visible through the table's name, without listing any others."""
+    if days:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(_partition, days))}")
+    spark.catalog.refreshTable(table)
 
 
 def sync_partitions(spark: SparkSession, table: str) -> None:
@@ -152,6 +206,39 @@ def save_table(
     return df.sparkSession.table(warehouse.table(name)).select(*df.columns)
 
 
+def save_by_feed(
+    df: DataFrame, warehouse: Warehouse, name: str, feeds: Sequence[Feed]
+) -> DataFrame:
+    """Replace the rows of ``feeds`` in a summary table, also by none; returns the whole table.
+
+    The table is partitioned by ``dataset``, and the other feeds' files are not touched.
+    """
+    spark, table = df.sparkSession, warehouse.table(name)
+    location = absolute_path(spark, warehouse.table_path(name))
+    stale = {f"dataset={feed.name}" for feed in feeds}.intersection(list_names(spark, location))
+    if stale:
+        df = materialize(df)
+        stale -= {f"dataset={row.dataset}" for row in df.select("dataset").distinct().collect()}
+    replace_partitions(df.hint("rebalance", "dataset"), location, ["dataset"])
+    for folder in stale:
+        df.drop("dataset").limit(0).write.mode("overwrite").parquet(f"{location}/{folder}")
+    create_database(spark, warehouse)
+    spark.sql(
+        f"""CREATE TABLE IF NOT EXISTS {table} ({df.schema.toNullable().toDDL()})
+        USING parquet PARTITIONED BY (dataset) LOCATION {text_literal(location)}"""
+    )
+    sync_partitions(spark, table)
+    return spark.table(table).select(*df.columns)
+
+
+def writable_location(spark: SparkSession, table: str) -> str:
+    """``table_location``, once any rewrite that was stopped halfway has been finished."""
+    location = table_location(spark, table)
+    if finish_rewrites(spark, location):
+        sync_partitions(spark, table)
+    return location
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder of a table into which day folders of Parquet files may be written."""
     details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {table} AS JSON").first()[0])
@@ -161,6 +248,25 @@ def table_location(spark: SparkSession, table: str) -> str:
     return details["location"]
 
 
+def _append(rows: DataFrame, location: str) -> None:
+    rows.write.mode("append").partitionBy(*DATE_KEYS).parquet(location)
+
+
+def _add_missing_rows(rows: DataFrame, table: str, location: str) -> None:
+    """Append the difference to the stored days, and the days that are not stored as they are."""
+    spark, days = rows.sparkSession, days_of(rows)
+    # Registering first also brings to light the files of a load that was stopped.
+    add_partitions(spark, table, days)
+    stored = scan_table(spark, table)
+    shared = days_of(on_days(stored, days))
+    missing = on_days(rows, set(days) - set(shared))
+    if shared:
+        again = on_days(rows, shared)
+        missing = missing.union(again.exceptAll(stored_matches(stored, again, shared)))
+    _append(cluster_by_day(missing), location)
+    spark.catalog.refreshTable(table)
+
+
 def _stored_rows(spark: SparkSession, location: str, all_columns: bool = False) -> DataFrame | None:
     """What a table's folder holds, if anything. ``all_columns`` reads every file's footer."""
     if not path_exists(spark, location):
@@ -173,14 +279,15 @@ def _stored_rows(spark: SparkSession, location: str, all_columns: bool = False)
         raise
 
 
-def _empty_partition(spark: SparkSession, table: str, day: date) -> None:
+def _empty_partition(spark: SparkSession, table: str, day: int) -> None:
     nulls = ", ".join("NULL" for name in spark.table(table).columns if name not in DATE_KEYS)
     spark.sql(f"INSERT OVERWRITE TABLE {table} {_partition(day)} SELECT {nulls} WHERE false")
     spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_partition(day)}")
 
 
-def _partition(day: date) -> str:
-    return f"PARTITION (year = {day.year}, month = {day.month}, day = {day.day})"
+def _partition(day: int) -> str:
+    values = ("NULL" if part is None else part for part in day_parts(day))
+    return f"PARTITION ({', '.join(f'{key} = {value}' for key, value in zip(DATE_KEYS, values))})"
 
 
 def _is_day(day: date) -> str:

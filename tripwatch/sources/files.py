@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -10,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripwatch.functions.casts import conform
+from tripwatch.functions.frames import named
 from tripwatch.sources.feeds import DATE_KEYS, detect_dataset
 from tripwatch.sources.warehouse import Warehouse
 
 # A trip's date as one number, computed from the partition keys so that filters on it prune folders.
-_DAY_NUMBER = "coalesce(year * 10000L + month * 100 + day, 0)"
+DAY_NUMBER = "coalesce(year * 10000L + month * 100 + day, 0)"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -44,10 +47,30 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal_path(path: str) -> str:
+    """Keep brackets and stars in a name from being read as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly inside a folder, which need not exist."""
+    return [status.getPath().getName() for status in _matches(spark, path, "*")]
+
+
+def last_written(spark: SparkSession, path: str) -> int | None:
+    """When a folder's newest Parquet file was written, in milliseconds since 1970."""
+    moments = (status.getModificationTime() for status in _matches(spark, path, "*.parquet"))
+    return max(moments, default=None)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    return conform(spark.range(1).where("false").select(), StructType.fromDDL(schema))
+
+
 def read_folder(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Read an output folder, which holds no rows until something has been written to it."""
     if not path_exists(spark, path):
-        return conform(spark.range(1).where("false").select(), StructType.fromDDL(schema))
+        return no_rows(spark, schema)
     return spark.read.schema(schema).options(**options).parquet(path)
 
 
@@ -83,20 +106,58 @@ def day_number(day: date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
+def day_parts(number: int) -> tuple[int, int, int] | tuple[None, None, None]:
+    """The year, month and day of a day number."""
+    return (number // 10000, number // 100 % 100, number % 100) if number else (None, None, None)
+
+
+def day_folder(number: int) -> str:
+    values = (_NULL_FOLDER if part is None else part for part in day_parts(number))
+    return "/".join(f"{key}={value}" for key, value in zip(DATE_KEYS, values))
+
+
+def stored_days(spark: SparkSession, path: str) -> list[int]:
+    """The day numbers that have a folder below ``path``."""
+    days = []
+    for status in _matches(spark, path, "/".join(f"{key}=*" for key in DATE_KEYS)):
+        names = status.getPath().toString().replace(_NULL_FOLDER, "0").split("/")[-3:]
+        year, month, day = (int(name.partition("=")[2]) for name in names)
+        days.append(year * 10000 + month * 100 + day)
+    return days
+
+
+def files_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """Each day folder's ``files``, their ``bytes``, and ``written_at`` as in ``last_written``."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    folders = "/".join(f"{key}=([^/]*)" for key in DATE_KEYS)
+    keys = {
+        key: f"try_cast(regexp_extract(path, '{folders}/[^/]*$', {place}) AS INT)"
+        for place, key in enumerate(DATE_KEYS, start=1)
+    }
+    newest = "max(unix_millis(modificationTime))"
+    totals = named(files="count(*)", bytes="sum(length)", written_at=newest)
+    return listing.groupBy(*named(**keys)).agg(*totals)
+
+
 def days_of(trips: DataFrame) -> list[int]:
     """The day numbers that occur in ``trips``, with 0 for undated rows: one per calendar day."""
-    return [row[0] for row in trips.selectExpr(_DAY_NUMBER).distinct().collect()]
+    return [row[0] for row in trips.selectExpr(DAY_NUMBER).distinct().collect()]
 
 
 def on_days(trips: DataFrame, days: Collection[int]) -> DataFrame:
     """The trips of the given day numbers; a partitioned source opens only those days' files."""
     listed = ", ".join(map(str, sorted(days)))
-    return trips.where(f"{_DAY_NUMBER} IN ({listed})" if days else "false")
+    return trips.where(f"{DAY_NUMBER} IN ({listed})" if days else "false")
 
 
 def between_days(trips: DataFrame, first: date, last: date) -> DataFrame:
     """The trips from ``first`` to ``last`` inclusive, pruned like ``on_days``."""
-    return trips.where(f"{_DAY_NUMBER} BETWEEN {day_number(first)} AND {day_number(last)}")
+    return trips.where(f"{DAY_NUMBER} BETWEEN {day_number(first)} AND {day_number(last)}")
+
+
+def _matches(spark: SparkSession, path: str, pattern: str) -> list[JavaObject]:
+    file_system, location = locate(spark, f"{literal_path(path)}/{pattern}")
+    return list(file_system.globStatus(location) or ())
 
 
 def _replace_folder(df: DataFrame, path: str) -> DataFrame:

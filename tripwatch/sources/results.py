@@ -1,23 +1,31 @@
-"""The store of quality results: one folder for each context, dataset and run date."""
+"""The store of quality results, with one folder for each context, dataset and year.
+
+A run has a handful of rows, far too few for a folder of its own. Publishing it rewrites its year,
+which is a single small file. Publications of one dataset and context must therefore not overlap.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwatch.sources.files import read_folder, replace_partitions
+from tripwatch.session import in_parallel, materialize
+from tripwatch.sources.files import path_exists, read_folder, replace_partitions
+from tripwatch.sources.staging import finish_rewrites, rewrite_partitions
 from tripwatch.sources.warehouse import check_label
 
 DEFAULT_CONTEXT = "default_context"
 RUN_KEYS = ("context", "dataset", "run_date")
-RESULT_COLUMNS = ("kind", "name", "metric", "column_name", "value", "outcome", "reason")
+LABEL_COLUMNS = ("entry_no", "name", "description")
+RESULT_COLUMNS = ("kind", *LABEL_COLUMNS, "metric", "column_name", "value", "outcome", "reason")
 
-_SCHEMA = """kind STRING, name STRING, metric STRING, column_name STRING, value DOUBLE,
-    outcome STRING, reason STRING, context STRING, dataset STRING, run_date DATE"""
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_YEAR = "run_year"
+_YEAR_SCHEMA = f"""run_date DATE, kind STRING, entry_no INT, name STRING, description STRING,
+    metric STRING, column_name STRING, value DOUBLE, outcome STRING, reason STRING, {_YEAR} INT"""
 
 
 @dataclass(frozen=True)
@@ -35,38 +43,69 @@ class Run:
 
 def publish_run(results: DataFrame, path: str, run: Run) -> None:
     """Store one run's results in place of all that the same run published before."""
-    keys = F.lit(run.context), F.lit(run.dataset), F.lit(run.day).cast("date")
-    rows = results.select(*RESULT_COLUMNS).withColumns(dict(zip(RUN_KEYS, keys)))
-    replace_partitions(rows, path, RUN_KEYS)
+    dated = results.withColumn("run_date", F.lit(run.day).cast("date"))
+    _replace_runs(dated, _folder(path, run.context, run.dataset), [run.day])
 
 
 def publish_results(results: DataFrame, path: str, context: str = DEFAULT_CONTEXT) -> None:
     """Store many runs at once: each ``dataset`` and ``run_date`` in ``results`` is replaced."""
     check_label(context)
-    rows = results.withColumn("context", F.lit(context)).select(*RESULT_COLUMNS, *RUN_KEYS)
-    # The cost is in the number of folders, not in bytes, so adaptive sizing would use one task.
-    writers = results.sparkSession.sparkContext.defaultParallelism
-    replace_partitions(rows.repartition(writers, *RUN_KEYS), path, RUN_KEYS)
+    results = materialize(results)
+    runs = results.select("dataset", "run_date").distinct().collect()
+
+    def publish(dataset: str) -> None:
+        days = [run.run_date for run in runs if run.dataset == dataset]
+        rows = results.where(F.col("dataset") == dataset)
+        _replace_runs(rows, _folder(path, context, dataset), days)
+
+    in_parallel(results.sparkSession, publish, {run.dataset for run in runs})
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored result."""
-    return _read_below(spark, path)
+    """Every stored result. Like the other readers, it is valid until the next publication."""
+    return _read_below(spark, path, path)
 
 
 def read_runs(
     spark: SparkSession, path: str, dataset: str, context: str = DEFAULT_CONTEXT
 ) -> DataFrame:
-    """The results of one dataset in one context."""
-    return _read_below(spark, path, context, dataset)
+    """The results of one dataset in one context. The rest of the store is not listed."""
+    return _read_below(spark, path, _folder(path, context, dataset))
 
 
 def read_run(spark: SparkSession, path: str, run: Run) -> DataFrame:
     """The results of one run."""
-    return _read_below(spark, path, run.context, run.dataset, str(run.day or _NULL_PARTITION))
+    runs = read_runs(spark, path, run.dataset, run.context)
+    return runs.where(f"{_in_years([run.day])} AND {_on_dates([run.day])}")
+
+
+def _replace_runs(results: DataFrame, folder: str, days: Collection[date | None]) -> None:
+    spark, year = results.sparkSession, f"coalesce(year(run_date), 0) AS {_YEAR}"
+    rows = results.selectExpr("run_date", *RESULT_COLUMNS, year)
+    if not path_exists(spark, folder):
+        together = rows.hint("rebalance", _YEAR) if len(days) > 1 else rows
+        replace_partitions(together, folder, [_YEAR])
+        return
+    finish_rewrites(spark, folder, [_YEAR])
+    stored = read_folder(spark, folder, _YEAR_SCHEMA)
+    others = stored.where(f"{_in_years(days)} AND NOT {_on_dates(days)}")
+    rewrite_partitions(rows.unionByName(others), folder, [_YEAR])
+
+
+def _in_years(days: Collection[date | None]) -> str:
+    return f"{_YEAR} IN ({', '.join({str(day.year if day else 0) for day in days})})"
+
+
+def _on_dates(days: Collection[date | None]) -> str:
+    listed = ", ".join(f"'{day or ''}'" for day in days)
+    return f"(coalesce(string(run_date), '') IN ({listed}))"
+
+
+def _folder(path: str, context: str, dataset: str) -> str:
+    check_label(dataset)
+    return f"{path}/context={context}/dataset={dataset}"
 
 
-def _read_below(spark: SparkSession, path: str, *key_values: str) -> DataFrame:
-    """Read the folder that the leading run keys name, without listing the rest of the store."""
-    folder = "/".join([path, *(f"{key}={value}" for key, value in zip(RUN_KEYS, key_values))])
-    return read_folder(spark, folder, _SCHEMA, basePath=path).select(*RUN_KEYS, *RESULT_COLUMNS)
+def _read_below(spark: SparkSession, path: str, folder: str) -> DataFrame:
+    schema = f"{_YEAR_SCHEMA}, context STRING, dataset STRING"
+    return read_folder(spark, folder, schema, basePath=path).select(*RUN_KEYS, *RESULT_COLUMNS)

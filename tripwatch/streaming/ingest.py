@@ -1,41 +1,40 @@
-"""Append newly arrived trips to folders partitioned by year, month and day, exactly once."""
+"""Append newly arrived trips to partitions by year, month and day, exactly once."""
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tripwatch.functions.casts import conform
-from tripwatch.functions.frames import join_null_safe, new_fields, union_all
+from tripwatch.functions.frames import join_null_safe, union_all
+from tripwatch.operators.checks import DEFAULT_CHECKS, Ruleset
 from tripwatch.operators.cleaning import clean_trips
-from tripwatch.session import in_parallel
+from tripwatch.operators.evaluation import evaluate_by_day
+from tripwatch.session import in_parallel, materialize_table
+from tripwatch.sources import catalog
 from tripwatch.sources.feeds import DATE_KEYS, Feed, UnknownFeedError, detect_dataset
 from tripwatch.sources.files import (
     cluster_by_day,
     days_of,
+    literal_path,
     on_days,
     read_folder,
     replace_partitions,
     scan_parquet,
 )
+from tripwatch.sources.footers import group_by_layout
+from tripwatch.sources.results import DEFAULT_CONTEXT, publish_results
+from tripwatch.sources.staging import append_batch
+from tripwatch.sources.warehouse import Warehouse
 from tripwatch.streaming.landing import Landing
 
-_UNRECOGNISED = "unrecognised"
-
-
-def read_ingested(spark: SparkSession, output: str, feed: Feed) -> DataFrame:
-    """The declared columns of the trips that one of this module's jobs wrote to ``output``."""
-    return read_folder(spark, output, feed.clean_schema).drop("batch")
+_UNRECOGNISED = "unrecognised_files"
 
 
 def ingest_incremental(spark: SparkSession, landing: Landing, feed: Feed, output: str) -> None:
-    """Clean the files of one feed that no committed run has seen.
+    """Clean the files of one feed that no committed run has seen, into a plain folder.
 
     The file sink lists its committed files in the output folder, so readers never see the rows of
     a batch that stopped halfway.
@@ -44,87 +43,119 @@ def ingest_incremental(spark: SparkSession, landing: Landing, feed: Feed, output
     landing.run(trips.writeStream.format("parquet").partitionBy(*DATE_KEYS).option("path", output))
 
 
-def ingest_distinct(spark: SparkSession, landing: Landing, feed: Feed, output: str) -> None:
-    """Like ``ingest_incremental``, but store each clean row once, however late its copies come.
+def read_ingested(spark: SparkSession, output: str, feed: Feed) -> DataFrame:
+    """The trips that ``ingest_incremental`` wrote to ``output``."""
+    return read_folder(spark, output, feed.clean_schema)
+
+
+def ingest_distinct(
+    spark: SparkSession, landing: Landing, feed: Feed, warehouse: Warehouse
+) -> None:
+    """Clean one feed's new files into its table, each row once however late its copies come.
 
     A copy has the same pickup date as its original, so a batch is compared with the stored rows of
     its own days only.
     """
+    table = catalog.register_table(spark, warehouse, feed)
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        stored = read_folder(batch.sparkSession, output, f"{feed.clean_schema}, batch BIGINT")
-        earlier = on_days(stored.where(f"batch != {batch_id}"), days_of(batch))
-        unseen = join_null_safe(batch.distinct(), earlier, batch.columns, "left_anti")
-        _append_batch(cluster_by_day(unseen), output, batch_id, DATE_KEYS)
+        def unseen() -> DataFrame:
+            rows = materialize_table(catalog.evolve_schema(batch, table, spark).distinct())
+            stored = catalog.stored_matches(catalog.scan_table(spark, table), rows, days_of(rows))
+            return join_null_safe(rows, stored, rows.columns, "left_anti")
+
+        _append(spark, table, landing.pending(feed.name), batch_id, unseen)
 
     trips = clean_trips(landing.rows(spark, feed.schema))
     landing.run(trips.writeStream.foreachBatch(append_unseen))
 
 
-def ingest_mixed(spark: SparkSession, landing: Landing, output: str) -> None:
-    """Clean files of any feed from one folder, each into ``<output>/<feed>``.
+def ingest_mixed(
+    spark: SparkSession,
+    landing: Landing,
+    warehouse: Warehouse,
+    after_load: Callable[[list[DataFrame]], None] | None = None,
+) -> None:
+    """Clean files of any feed from one folder, each into its feed's table.
 
     A file's own columns decide its feed, so the stream carries paths and only the files' footers
-    are read to sort them. Declared columns take their declared spelling and type, and any others
-    are stored as they are. Files of no known feed are listed by ``read_unrecognised`` and hold
-    nothing up. An unreadable file does stop the job, because the fault may be a passing one.
+    are read to sort them. Tables gain the columns that they lack. Files of no known feed are listed
+    by ``read_unrecognised`` and hold nothing up. An unreadable file does stop the job, because the
+    fault may be a passing one.
+
+    ``after_load`` gets, for each feed of a batch, all stored trips of the days that it touched. If
+    it fails, it is called again when the job is restarted.
     """
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        layouts = _sort_files(spark, [row.path for row in batch.collect()])
+        deliveries, strangers = _sort_files(spark, batch)
+
+        def store(feed: Feed) -> DataFrame:
+            table = catalog.register_table(spark, warehouse, feed)
+
+            def trips() -> DataFrame:
+                clean = (catalog.evolve_schema(clean_trips(raw), table) for raw in deliveries[feed])
+                return union_all(clean, allow_missing=True)
 
-        def store(feed: Feed | None) -> None:
-            if feed:
-                trips = _clean_files(spark, feed, layouts[feed])
-                _append_batch(trips, f"{output}/{feed.name}", batch_id, DATE_KEYS)
-            else:
-                strangers = batch.where(F.col("path").isin(*chain(*layouts[None].values())))
-                _append_batch(strangers, f"{output}/{_UNRECOGNISED}", batch_id, ())
+            days = _append(spark, table, landing.pending(feed.name), batch_id, trips)
+            return on_days(catalog.scan_table(spark, table), days)
 
-        in_parallel(spark, store, list(layouts))
+        if strangers:
+            listed = batch.where(F.col("path").isin(strangers)).withColumn("batch", F.lit(batch_id))
+            replace_partitions(listed, warehouse.path(_UNRECOGNISED), ["batch"])
+        touched = in_parallel(spark, store, deliveries)
+        if after_load and touched:
+            after_load(touched)
 
     landing.run(landing.paths(spark).writeStream.foreachBatch(route))
 
 
-def read_unrecognised(spark: SparkSession, output: str) -> DataFrame:
-    """The ``path`` of every file that ``ingest_mixed`` could not assign to a feed."""
-    return read_folder(spark, f"{output}/{_UNRECOGNISED}", "path STRING").select("path")
+def run_incremental_job(
+    spark: SparkSession,
+    landing: Landing,
+    warehouse: Warehouse,
+    checks: Ruleset = DEFAULT_CHECKS,
+    context: str = DEFAULT_CONTEXT,
+) -> None:
+    """The whole job with bookmarks: ``ingest_mixed``, and a new run for every day that it touches.
 
+    A day is judged on all its stored trips, whichever batch brought them. Rows without a pickup are
+    judged as a run without a date.
+    """
 
-def _append_batch(rows: DataFrame, output: str, batch_id: int, keys: Sequence[str]) -> None:
-    """Give a batch a folder of its own inside each partition, which its replay overwrites."""
-    replace_partitions(rows.withColumn("batch", F.lit(batch_id)), output, (*keys, "batch"))
+    def publish(touched: list[DataFrame]) -> None:
+        publish_results(evaluate_by_day(touched, checks), warehouse.results_path, context)
 
+    ingest_mixed(spark, landing, warehouse, after_load=publish)
 
-def _sort_files(
-    spark: SparkSession, paths: list[str]
-) -> dict[Feed | None, dict[StructType, list[str]]]:
-    """Group one batch's files by feed, and within a feed by their exact schema."""
 
-    def inspect(path: str) -> tuple[Feed | None, StructType]:
-        rows = scan_parquet(spark, _literal_path(path))
-        try:
-            return detect_dataset(rows), rows.schema
-        except UnknownFeedError:
-            return None, rows.schema
+def read_unrecognised(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """The ``path`` of every file that ``ingest_mixed`` could not assign to a feed."""
+    return read_folder(spark, warehouse.path(_UNRECOGNISED), "path STRING").select("path")
+
 
-    layouts = defaultdict(lambda: defaultdict(list))
-    for path, (feed, schema) in zip(paths, in_parallel(spark, inspect, paths)):
-        layouts[feed][schema].append(path)
-    return layouts
+def _append(
+    spark: SparkSession, table: str, pending: str, batch_id: int, trips: Callable[[], DataFrame]
+) -> list[int]:
+    location = catalog.writable_location(spark, table)
+    days = append_batch(spark, pending, batch_id, lambda: cluster_by_day(trips()), location)
+    catalog.add_partitions(spark, table, days)
+    return days
 
 
-def _clean_files(
-    spark: SparkSession, feed: Feed, layouts: dict[StructType, list[str]]
-) -> DataFrame:
-    declared = StructType.fromDDL(feed.clean_schema)
-    deliveries = []
-    for schema, paths in layouts.items():
-        trips = clean_trips(spark.read.schema(schema).parquet(*map(_literal_path, paths)))
-        deliveries.append(conform(trips, StructType([*declared, *new_fields(schema, declared)])))
-    return cluster_by_day(union_all(deliveries, allow_missing=True))
+def _sort_files(
+    spark: SparkSession, files: DataFrame
+) -> tuple[dict[Feed, list[DataFrame]], list[str]]:
+    """One batch's raw rows by feed, one frame for each layout, and the paths of no known feed."""
 
+    def read(paths: list[str]) -> DataFrame:
+        schema = scan_parquet(spark, literal_path(paths[0])).schema
+        return spark.read.schema(schema).parquet(*map(literal_path, paths))
 
-def _literal_path(path: str) -> str:
-    """Keep Spark from reading brackets and stars in a file's name as a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    layouts, deliveries, strangers = group_by_layout(files), defaultdict(list), []
+    for paths, raw in zip(layouts, in_parallel(spark, read, layouts)):
+        try:
+            deliveries[detect_dataset(raw)].append(raw)
+        except UnknownFeedError:
+            strangers += paths
+    return deliveries, strangers

@@ -36,6 +36,10 @@ class Landing:
         listing = self._reader(spark).format("binaryFile").schema(_LISTING_SCHEMA)
         return listing.load(self.folder).select("path")
 
+    def pending(self, name: str) -> str:
+        """Where the job stages a batch for one of its outputs."""
+        return f"{self.checkpoint}/pending/{name}"
+
     def run(self, writer: DataStreamWriter) -> None:
         """Run a stream of this folder to its end."""
         if self.poll_interval:

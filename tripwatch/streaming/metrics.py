@@ -1,16 +1,26 @@
-"""Follow a log of published metrics: keep each series' history, and the alerts that it implies."""
+"""Follow a log of published metrics: keep each series' history, and the alerts that it implies.
+
+Both tables have a partition per day, and a batch rewrites only the days on which it changes a row.
+"""
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwatch.functions.frames import derive, join_null_safe, named
+from tripwatch.functions.frames import derive, join_null_safe, named, union_all
 from tripwatch.operators.detectors import anomaly_zscore
 from tripwatch.operators.history import METRIC_LOG_SCHEMA, SERIES, latest_entries, usable_points
+from tripwatch.session import materialize, materialize_table
+from tripwatch.sources.files import day_number, no_rows
 from tripwatch.streaming.landing import Landing
-from tripwatch.streaming.monthly import MONTH, MonthlyTable, read_monthly, with_month
+from tripwatch.streaming.periods import DAYS, PeriodTable, read_periods
 
+BASELINE_POINTS = 14
+
+_POINT = (*SERIES, "run_date")
 _POINT_SCHEMA = """context STRING, dataset STRING, metric STRING, column_name STRING,
     run_date DATE, value DOUBLE"""
 _HISTORY_SCHEMA = f"{_POINT_SCHEMA}, published_at TIMESTAMP_NTZ, entry_id BIGINT"
@@ -19,10 +29,10 @@ _ALERT_SCHEMA = f"{_POINT_SCHEMA}, expected DOUBLE, score DOUBLE, standing BOOLE
 
 def track_history(spark: SparkSession, landing: Landing, output: str) -> None:
     """Upsert the log into a table with the standing entry of each series and date."""
-    history = _history_table(landing, output)
+    history = _table(landing, output, "history", _HISTORY_SCHEMA)
 
     def upsert(entries: DataFrame, batch_id: int) -> None:
-        history.merge(entries, batch_id, latest_entries)
+        _upsert(history, entries, batch_id)
 
     landing.run(landing.rows(spark, METRIC_LOG_SCHEMA).writeStream.foreachBatch(upsert))
 
@@ -30,56 +40,93 @@ def track_history(spark: SparkSession, landing: Landing, output: str) -> None:
 def track_alerts(spark: SparkSession, landing: Landing, output: str) -> None:
     """Do what ``track_history`` does, and keep the points that ``anomaly_zscore`` flags.
 
-    A late or corrected entry changes the baseline of the points after it, so each batch judges the
-    series that it touches anew. An alert that no longer holds stays on record as not ``standing``.
+    A late or corrected entry changes the baseline of the points after it, so each series that a
+    batch touches is judged anew from its earliest change on. An alert that no longer holds stays on
+    record as not ``standing``.
     """
-    history = _history_table(landing, output)
-    alerts = MonthlyTable(
-        f"{output}/alerts", f"{landing.checkpoint}/pending_alerts", _ALERT_SCHEMA, "run_date"
-    )
+    history = _table(landing, output, "history", _HISTORY_SCHEMA)
+    alerts = _table(landing, output, "alerts", _ALERT_SCHEMA)
+
+    def overrule(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return join_null_safe(stored, changes, _POINT, "left_anti").unionByName(changes)
 
     def update(entries: DataFrame, batch_id: int) -> None:
-        history.merge(entries, batch_id, latest_entries)
-        alerts.rewrite(spark, batch_id, lambda: _revise_alerts(entries, history, alerts))
+        _upsert(history, entries, batch_id)
+        alerts.merge(spark, batch_id, lambda: _changed_alerts(entries, history, alerts), overrule)
 
     landing.run(landing.rows(spark, METRIC_LOG_SCHEMA).writeStream.foreachBatch(update))
 
 
 def read_history(spark: SparkSession, output: str) -> DataFrame:
-    return read_monthly(spark, f"{output}/history", _HISTORY_SCHEMA)
+    return read_periods(spark, f"{output}/history", _HISTORY_SCHEMA)
 
 
 def read_alerts(spark: SparkSession, output: str, standing: bool = True) -> DataFrame:
     """The alerts that hold now, or those that were raised and later withdrawn."""
-    alerts = read_monthly(spark, f"{output}/alerts", _ALERT_SCHEMA)
+    alerts = read_periods(spark, f"{output}/alerts", _ALERT_SCHEMA)
     return alerts.where(F.col("standing") == standing).drop("standing")
 
 
-def _history_table(landing: Landing, output: str) -> MonthlyTable:
-    pending = f"{landing.checkpoint}/pending_history"
-    return MonthlyTable(f"{output}/history", pending, _HISTORY_SCHEMA, "run_date")
+def _table(landing: Landing, output: str, name: str, schema: str) -> PeriodTable:
+    return PeriodTable(f"{output}/{name}", landing.pending(name), schema, "run_date", DAYS, SERIES)
 
 
-def _revise_alerts(entries: DataFrame, history: MonthlyTable, alerts: MonthlyTable) -> DataFrame:
-    """Withdraw the alerts of the series in ``entries``, and raise afresh those that still hold.
+def _upsert(history: PeriodTable, entries: DataFrame, batch_id: int) -> None:
+    def contest(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return latest_entries(stored.unionByName(new))
 
-    Returns all alerts from the batch's earliest month on, since nothing before it can change. The
-    history is read in full, as a baseline may reach back any length of time.
-    """
+    history.merge(entries.sparkSession, batch_id, lambda: latest_entries(entries), contest)
+
+
+def _changed_alerts(entries: DataFrame, history: PeriodTable, alerts: PeriodTable) -> DataFrame:
+    """The alerts that a batch raises, revises or withdraws."""
     spark = entries.sparkSession
-    dated = with_month(entries.where("run_date IS NOT NULL"), "run_date")
-    may_change = F.col(MONTH) >= F.lit(dated.agg(F.min(MONTH)).collect()[0][0])
-    touched = dated.select(*SERIES).distinct()
-    points = join_null_safe(usable_points(history.read(spark)), touched, SERIES, "left_semi")
-    judged = with_month(anomaly_zscore(points), "run_date").where(may_change)
-    raised = derive(judged.where("is_anomaly"), standing="true")
-    stored = alerts.read(spark).where(may_change).drop(MONTH)
-    marked = join_null_safe(stored, derive(touched, is_touched="true"), SERIES, "left")
-    withdrawn = derive(marked, standing="standing AND is_touched IS NULL")
-    return (
-        withdrawn.select(*stored.columns)
-        .unionByName(raised.select(*stored.columns))
-        .groupBy(*SERIES, "run_date")
-        .agg(*named(alert="max(struct(standing, value, expected, score))"))
-        .select(*SERIES, "run_date", "alert.*")
+    touched = entries.where("run_date IS NOT NULL").groupBy(*SERIES)
+    touched = materialize_table(touched.agg(*named(since="min(run_date)")))
+    [earliest] = touched.agg(F.min("since")).first()
+    if earliest is None:
+        return no_rows(spark, _ALERT_SCHEMA)
+
+    first = day_number(earliest)
+    judged = anomaly_zscore(_points_from(history, touched, first), BASELINE_POINTS)
+    later = alerts.read(spark, [day for day in alerts.stored_periods(spark) if day >= first])
+    stood = join_null_safe(later.where("standing"), touched, SERIES, "inner")
+    alert = (*_POINT, "value", "expected", "score")
+    holds, held = (
+        rows.where("run_date >= since").select(*alert)
+        for rows in (judged.where("is_anomaly"), stood)
+    )
+    both = derive(holds, standing="true").union(derive(held, standing="false"))
+    verdicts = named(
+        latest="max(struct(standing, value, expected, score))",
+        unchanged="count(*) = 2 AND min((value, expected, score)) = max((value, expected, score))",
     )
+    return both.groupBy(*_POINT).agg(*verdicts).where("NOT unchanged").select(*_POINT, "latest.*")
+
+
+def _points_from(history: PeriodTable, touched: DataFrame, first_day: int) -> DataFrame:
+    """The touched series' points from their date ``since`` on, and a full baseline before it.
+
+    A baseline may be of any age. Ever older partitions are read, but only while some series is
+    short of points, and only for those series.
+    """
+    spark = touched.sparkSession
+    days = [day for day in history.stored_periods(spark) if day]
+    found, wanted, reach, stop = [], touched, 2 * BASELINE_POINTS, len(days)
+    contexts = F.lit(True)
+    while True:
+        start = max(bisect_left(days, first_day) - reach, 0)
+        points = usable_points(history.read(spark, days[start:stop]).where(contexts))
+        found.append(join_null_safe(points, wanted, SERIES, "inner"))
+        if start == 0:
+            return union_all(found)
+        found[-1] = materialize_table(found[-1])
+        baselines = union_all(found).where("run_date < since").groupBy(*SERIES).count()
+        served = baselines.where(F.col("count") >= BASELINE_POINTS)
+        wanted = materialize(join_null_safe(wanted, served, SERIES, "left_anti"))
+        short, low, high = wanted.agg(F.count("*"), F.min("context"), F.max("context")).first()
+        if not short:
+            return union_all(found)
+        # Files are sorted by series, so this range lets the scan skip the other fleets' pages.
+        contexts = F.col("context").between(low, high) | F.isnull("context")
+        reach, stop = 8 * reach, start

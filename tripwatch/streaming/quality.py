@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwatch.functions.frames import add_up
@@ -11,7 +13,7 @@ from tripwatch.operators.diagnostics import ZONE_DAY, ZONE_TALLIES, day_scorecar
 from tripwatch.sources.feeds import FHVH, Feed
 from tripwatch.sources.files import replace_partitions
 from tripwatch.streaming.landing import Landing
-from tripwatch.streaming.monthly import MONTH, MonthlyTable, read_monthly, with_month
+from tripwatch.streaming.periods import MONTHS, PERIOD, PeriodTable, read_periods
 
 _ZONE_SCHEMA = """run_date DATE, pickup_zone INT, row_count BIGINT, complying_fares BIGINT,
     known_vendors BIGINT"""
@@ -29,13 +31,12 @@ def track_daily_quality(spark: SparkSession, landing: Landing, feed: Feed, outpu
     Shares and distinct counts cannot be added up, but counts per date and zone can. Those are
     merged into ``<output>/zones``, and the verdicts in ``<output>/days`` follow from them.
     """
-    pending = f"{landing.checkpoint}/pending"
-    zones = MonthlyTable(f"{output}/zones", pending, _ZONE_SCHEMA, "run_date")
+    pending = landing.pending("zones")
+    zones = PeriodTable(f"{output}/zones", pending, _ZONE_SCHEMA, "run_date", MONTHS)
 
     def update(marks: DataFrame, batch_id: int) -> None:
-        tallies = zones.merge(marks, batch_id, lambda rows: add_up(rows, ZONE_DAY, ZONE_TALLIES))
-        days = with_month(day_scorecard(tallies), "run_date")
-        replace_partitions(days, f"{output}/days", [MONTH])
+        days = day_scorecard(_add_batch(zones, marks, batch_id, ZONE_DAY, ZONE_TALLIES))
+        replace_partitions(zones.with_period(days), f"{output}/days", [PERIOD])
 
     trips = clean_trips(landing.rows(spark, feed.schema))
     landing.run(zone_marks(trips).writeStream.foreachBatch(update))
@@ -43,15 +44,15 @@ def track_daily_quality(spark: SparkSession, landing: Landing, feed: Feed, outpu
 
 def read_daily_quality(spark: SparkSession, output: str) -> DataFrame:
     """The current verdicts of ``track_daily_quality``, one row per date."""
-    return read_monthly(spark, f"{output}/days", _DAY_SCHEMA)
+    return read_periods(spark, f"{output}/days", _DAY_SCHEMA)
 
 
 def track_hourly_waits(spark: SparkSession, landing: Landing, output: str) -> None:
     """Maintain the high-volume feed's trips and waiting time per clock hour and pickup zone."""
-    hours = MonthlyTable(output, f"{landing.checkpoint}/pending", _HOUR_SCHEMA, "hour_start")
+    hours = PeriodTable(output, landing.pending("hours"), _HOUR_SCHEMA, "hour_start", MONTHS)
 
     def update(marks: DataFrame, batch_id: int) -> None:
-        hours.merge(marks, batch_id, lambda rows: add_up(rows, _HOUR_KEYS, _HOUR_SUMS))
+        _add_batch(hours, marks, batch_id, _HOUR_KEYS, _HOUR_SUMS)
 
     is_timed = "request_datetime <= pickup_datetime"
     wait = seconds_between("request_datetime", "pickup_datetime")
@@ -69,9 +70,20 @@ def track_hourly_waits(spark: SparkSession, landing: Landing, output: str) -> No
 
 def read_hourly_waits(spark: SparkSession, output: str) -> DataFrame:
     """The current figures of ``track_hourly_waits``. A trip requested after pickup is not timed."""
-    return read_monthly(spark, output, _HOUR_SCHEMA).selectExpr(
+    return read_periods(spark, output, _HOUR_SCHEMA).selectExpr(
         *_HOUR_KEYS,
         "trips",
         "timed_trips",
         "try_divide(wait_seconds, timed_trips) AS mean_wait_seconds",
     )
+
+
+def _add_batch(
+    table: PeriodTable, marks: DataFrame, batch_id: int, keys: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """Sum a batch's marks, which are read once, and add the sums to the stored ones."""
+
+    def add(stored: DataFrame, sums: DataFrame) -> DataFrame:
+        return add_up(stored.unionByName(sums), keys, counts)
+
+    return table.merge(marks.sparkSession, batch_id, lambda: add_up(marks, keys, counts), add)
