@@ -27,7 +27,7 @@ LAYOUTS = {
         <nav><ul>{MENU}</ul></nav><main><article>{STORY}</article><section id="comments">
         <article><p>{ASIDE * 9}</p></article></section></main><aside><p>{ASIDE}</p></aside>
         <form><label>{ASIDE}</label><input></form><footer>{ASIDE}</footer>""",
-    "named": f"""<div class="cookieNotice">{ASIDE}</div><div class="page has-sidebar">
+    "named": f"""<div class="cookieNotice">{ASIDE}</div><div class="page sidebar-left">
         <div class="text">{STORY}<div class="ad">{ASIDE}</div></div>
         <div class="sidebar"><p>{ASIDE}</p></div></div>""",
     "unnamed": f"""<div><ul>{MENU}</ul></div><div>Buy our boots.</div><div>{STORY}</div>
@@ -58,9 +58,11 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p>un<b>cu</b>t<br>line <a href=x>link</a><p><b>next", "uncut line link\n\nnext"),
         ("<div>before<p>in</p>after</div></span></div>", "before\n\nin\n\nafter"),
         ("<p>a<![odd]>b &#" + "9" * 5000 + ";", "ab \ufffd"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ('<div class="post tag-social has-comments"><p>kept</div>', "kept"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_small_and_broken_pages(page, text):
     assert main_text(page) == text

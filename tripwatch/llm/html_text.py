@@ -29,6 +29,8 @@ _FURNITURE_WORDS = frozenset(
     " social sponsor sponsored subscribe".split()
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# These names say what an element has or is about, and not what it is.
+_PROPERTY_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _SPACES = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
 # Lists, quotations and the rows of tables are parts of an article, and never the whole.
 _CONTAINERS = BLOCKS - PARAGRAPHS - frozenset("blockquote dl ol table tbody tr ul".split())
@@ -70,21 +72,28 @@ def _tally(elements: list[Element]) -> None:
 
 
 def _mark_furniture(elements: list[Element]) -> None:
-    in_article = set()
+    in_article, in_code = set(), set()
     for element in elements[1:]:
-        if element.tag in ("article", "main") or element.parent in in_article:
+        is_article = element.tag in ("article", "main")
+        if is_article or element.parent in in_article:
             in_article.add(element)
-        names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "role"))))
-        words = set(map(str.lower, _NAME_WORD.findall(names)))
+        if element.tag in ("code", "pre") or element.parent in in_code:
+            in_code.add(element)
+        words = set() if element in in_code else _name_words(element)
         # An article's own header holds its title.
         header = None if element in in_article else "header"
         declared = element.tag in _FURNITURE_TAGS or element.tag == header
         hinted = element.tag == "form" or words & _FURNITURE_WORDS or header in words
-        # A form around the whole page, or a class such as "has-sidebar", is only a wrapper.
-        wrapper = element.holds_title and 2 * element.chars > elements[0].chars
+        # A form around the whole page, or a class such as "sidebar-left", is only a wrapper.
+        wrapper = (is_article or element.holds_title) and 2 * element.chars > elements[0].chars
         element.furniture = element.parent.furniture or declared or bool(hinted and not wrapper)
 
 
+def _name_words(element: Element) -> set[str]:
+    names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "role"))))
+    return set(map(str.lower, _NAME_WORD.findall(_PROPERTY_NAME.sub("", names))))
+
+
 def _add_densities(elements: list[Element]) -> None:
     for element in reversed(elements[1:]):
         is_link = element.tag == "a" and "href" in element.attributes
