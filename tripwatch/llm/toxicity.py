@@ -121,8 +121,11 @@ def _labelled_sample(
     """Distinct texts with their grade, one for each drawn id at most."""
     grades = labels.select(doc_id(), F.col(grade_column).cast("int").alias("grade")).dropna()
     grades = grades.groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    grades = grades.join(docs.select(doc_id()), "doc_id", "left_semi")
-    drawn = grades.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    grades = materialize_table(grades.join(docs.select(doc_id()), "doc_id", "left_semi"))
+    # Thinning to twice the sample first keeps the task that takes the limit small.
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = grades.where(lot * grades.count() <= 2 * max_examples)
+    drawn = likely.orderBy(lot, "doc_id").limit(max_examples)
     texts = docs.select(doc_id(), utf8()).join(F.broadcast(drawn), "doc_id")
     texts = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
     return texts.groupBy("text").agg(F.max("grade").alias("grade"))
