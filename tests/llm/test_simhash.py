@@ -56,6 +56,15 @@ def test_the_walk_reaches_exactly_the_close_leaves(bit_sets):
     assert sorted(found) == close_pairs(keys, 2)
 
 
+@pytest.mark.parametrize("free_bits", [12, 20, 24])
+def test_skipping_connected_subtrees_loses_no_link(free_bits):
+    keys = sorted(random.Random(free_bits).sample(range(2**free_bits), 1500))
+    forest = Forest(np.array(keys, np.uint64), np.array([0]))
+    roots = forest.classes(forest.zero[forest.forks], forest.one[forest.forks], 3)
+    wanted = least_reachable(dict(zip(keys, keys)), close_pairs(keys, 3))
+    assert [keys[root] for root in roots] == list(wanted.values())
+
+
 @pytest.mark.parametrize(("distance", "task_leaves"), [(4, 10**6), (4, 150), (0, 2), (7, 10**6)])
 def test_links_connect_what_all_pairs_connect(spark, distance, task_leaves):
     rng = random.Random(10)

@@ -28,7 +28,7 @@ class Forest:
         self.forks = size + np.flatnonzero(free_bits)
 
         # Neighbouring subtrees are joined from the lowest bit up; ``top`` holds at their two ends.
-        self.zero, self.one, first, last = (np.arange(2 * size - 1) for _ in range(4))
+        self.zero, self.one, first, last = (np.arange(2 * size - 1) % size for _ in range(4))
         top, height = np.arange(size), np.bitwise_count(free_bits)
         for level in np.unique(height[height > 0]):
             gaps = np.flatnonzero(height == level)
@@ -36,12 +36,27 @@ class Forest:
             self.zero[forks], self.one[forks] = top[gaps], top[gaps + 1]
             first[forks], last[forks] = first[top[gaps]], last[top[gaps + 1]]
             top[first[forks]] = top[last[forks]] = forks
-        self.roots = top[starts]
+        self.roots, self._first, self._last = top[starts], first, last
+
+    def classes(self, left: np.ndarray, right: np.ndarray, budget: int) -> np.ndarray:
+        """For every leaf, the least one to which a chain of ``close_leaves`` connects it."""
+        root, settled = np.arange(self.leaves), np.arange(len(self.key))
+        nodes = settled.copy()
+        # Small subtrees go first. In a crowd they soon form one class, and need no further visit.
+        order = np.argsort(~(self.mask[left] & self.mask[right]), kind="stable")
+        for close in self.close_leaves(left[order], right[order], budget, settled):
+            if _unite(root, *close):
+                run = np.cumsum(root != np.roll(root, 1))
+                settled[:] = np.where(run[self._first] == run[self._last], root[self._first], nodes)
+        return root
 
     def close_leaves(
-        self, left: np.ndarray, right: np.ndarray, budget: int
+        self, left: np.ndarray, right: np.ndarray, budget: int, settled: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of leaves, below the given pairs of nodes, within ``budget`` differing bits."""
+        """The pairs of leaves, below the given pairs of nodes, within ``budget`` differing bits.
+
+        Two nodes that are ``settled`` in the same class, which may change meanwhile, are skipped.
+        """
         pending = [(left, right)]
         while pending:
             left, right = pending.pop()
@@ -51,7 +66,8 @@ class Forest:
                 continue
             left_mask, right_mask = self.mask[left], self.mask[right]
             errors = np.bitwise_count((self.key[left] ^ self.key[right]) & left_mask & right_mask)
-            alive = np.flatnonzero(errors <= budget)
+            apart = True if settled is None else settled[left] != settled[right]
+            alive = np.flatnonzero((errors <= budget) & apart)
             left, right, descend_left = left[alive], right[alive], (left_mask <= right_mask)[alive]
             upper, lower = np.where(descend_left, left, right), np.where(descend_left, right, left)
             arrived = upper < self.leaves
@@ -63,10 +79,12 @@ class Forest:
                 pending.append((children, np.concatenate([lower, lower])))
 
 
-def unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the classes of each pair, where ``root`` names every member's smallest classmate."""
+def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> bool:
+    """Merge each pair's classes under their least member's name; says if any were still apart."""
+    merged = False
     while (apart := root[left] != root[right]).any():
-        left, right = root[left[apart]], root[right[apart]]
+        left, right, merged = root[left[apart]], root[right[apart]], True
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(higher := root[root], root):
             root[:] = higher
+    return merged

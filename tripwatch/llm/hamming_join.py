@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwatch.functions.frames import derive, named, union_all
-from tripwatch.llm.binary_trie import Forest, unite
+from tripwatch.llm.binary_trie import Forest
 from tripwatch.llm.documents import bound_batches
 from tripwatch.session import broadcast_if_small, materialize_table
 
@@ -115,9 +115,7 @@ def _walk_pairs(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.R
         left = np.concatenate([forest.zero[forks], forest.roots[~alone][0::2]])
         right = np.concatenate([forest.one[forks], forest.roots[~alone][1::2]])
 
-        root = np.arange(len(keys))
-        for close in forest.close_leaves(left, right, budget):
-            unite(root, *close)
+        root = forest.classes(left, right, budget)
         linked = np.flatnonzero(root != np.arange(len(keys)))
         yield pa.record_batch(
             {
