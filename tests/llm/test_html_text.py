@@ -37,6 +37,9 @@ LAYOUTS = {
         </section><section><p>Short.</section><ul>{MENU}</ul><section><p>{TWO}</article>""",
     "two parts": f"""<div><ul>{MENU}</ul></div><h1>Flood</h1><div><p>{ONE}<p>Short.</div>
         <div><ul>{MENU}</ul></div><div><p>{TWO}</div><div><ul>{MENU}</ul></div>""",
+    "lead": f"""<div><ul>{MENU * 3}</ul></div><div><h1>Flood</h1><p>{ONE}</p>
+        <div><p>Short.</p><p><b>{TWO}</b></p></div></div>""",
+    "site name": f"<h1>Site</h1><article>{STORY}</article><p>{ASIDE}</p>",
     "one form": f"<form><ul>{MENU}</ul><div>{STORY}</div><button>Send</button></form>",
     "hidden": f"""<script>write("<p>{ASIDE}</p>")</script><article>{STORY}<!-- {ASIDE} -->
         <p hidden>{ASIDE}</p><div style="display: none">{ASIDE}</div><noscript>No</noscript>""",

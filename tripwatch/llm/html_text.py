@@ -136,13 +136,20 @@ def _select(elements: list[Element]) -> set[Element]:
             dense.add(element)
     peaks = {peak[element] for element in dense - {None}}
     chosen = {whole[each] for each in peaks if each.density_sum >= _MIN_SHARE * best.density_sum}
-    chosen -= path
+    chosen = chosen - path | {whole[best]}
     if whole[best].tag == "article":
         chosen = {element for element in chosen if element.tag == "article"}
-    chosen.add(whole[best])
-    neighbours = (pair for element in candidates for pair in pairwise(element.children))
-    titles = {title for title, part in neighbours if title.tag in HEADINGS and part in chosen}
-    return chosen | titles
+    else:
+        parents = {element.parent for element in chosen}
+        chosen |= {each for each in dense - {None} if each.tag == "p" and each.parent in parents}
+    return chosen | _titles(candidates, chosen)
+
+
+def _titles(elements: list[Element], chosen: set[Element]) -> set[Element]:
+    """The headings right above those chosen parts that have no title of their own."""
+    neighbours = (pair for element in elements for pair in pairwise(element.children))
+    above = (before for before, part in neighbours if part in chosen and not part.holds_title)
+    return {element for element in above if element.tag in HEADINGS}
 
 
 def _blocks(body: Element, chosen: set[Element]) -> Iterator[str]:
