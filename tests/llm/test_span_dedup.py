@@ -5,7 +5,7 @@ from itertools import combinations, pairwise
 
 from tests.comparison import rows_of
 from tests.llm.corpus import prose, texts
-from tripwatch.llm.span_dedup import SpanRule, remove_repeated_spans, sentence_bounds
+from tripwatch.llm.span_dedup import RUN_ON_WORDS, SpanRule, remove_repeated_spans, sentence_bounds
 
 
 def sentences(rng: random.Random, *lengths: int) -> str:
@@ -59,6 +59,31 @@ def test_a_shared_passage_stays_only_in_its_first_document(spark):
         assert row.removed == [(len(before), len(before) + 1 + len(passage))]
 
 
+def test_a_passage_is_found_in_text_without_punctuation(spark):
+    rng = random.Random(10)
+    passage = [f"shared{number}" for number in range(51)]
+
+    def unique_words() -> str:
+        return " ".join(f"own{rng.getrandbits(48)}" for _ in range(rng.randrange(60)))
+
+    around = [(unique_words(), unique_words()) for _ in range(100)]
+    docs = texts(spark, enumerate(" ".join([before, *passage, after]) for before, after in around))
+    first, *later = sorted(remove_repeated_spans(docs).collect())
+    assert first.removed == []
+    for row, (before, after) in zip(later, around[1:], strict=True):
+        assert row.n_removed_words > len(passage) / 2
+        own = [word for word in row.text.split() if word not in passage]
+        assert own == f"{before} {after}".split()
+
+
+def test_only_sentences_beyond_the_run_on_length_are_broken():
+    rng = random.Random(11)
+    longest, run_on = (sentences(rng, words) for words in (RUN_ON_WORDS, RUN_ON_WORDS + 1))
+    assert sentence_bounds(longest) == [0, len(longest)]
+    pieces = [run_on[start:stop] for start, stop in pairwise(sentence_bounds(run_on))]
+    assert len(pieces) > 3 and [word for each in pieces for word in each.split()] == run_on.split()
+
+
 def test_ties_nulls_and_short_repeats(spark):
     rng = random.Random(9)
     one, two, three = (sentences(rng, 10, 10, 10) for _ in range(3))

@@ -8,13 +8,14 @@ that every document shares is aggregated before the shuffle and split by adaptiv
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,10 @@ from tripwatch.session import materialize_table
 
 # A sentence ends with its closing marks and the white space after them, or with its line.
 _SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])\s*|["'”’»)\]]*\s+)""")
+_WORD = re.compile(r"\S+")
+# A sentence of more words than this lacks its punctuation, and is read as several short ones.
+RUN_ON_WORDS = 50
+_PIECE_WORDS = 12
 
 _SPANS = "spans array<struct<span: binary, first: int, stop: int, seen_above: boolean>>"
 _CUT_TEXT = (
@@ -74,7 +79,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     "Before" means a smaller ``doc_id``, or further up in the same text. Sentences are compared
     without regard to the white space in them, by a 128-bit hash of their span. Every row is
     returned, with its remaining ``text``, ``n_removed_sentences``, ``n_removed_words`` and the
-    ``removed`` ranges of code points of the original.
+    ``removed`` ranges of code points of the original. Text without punctuation, such as a
+    transcript, is broken into sentences by its words, so that passages in it are found too.
 
     A text without repeats, null included, comes back as it was; a whole copy comes back empty. Rows
     that share an id, or have none, are not before one another, so they cut nothing from each other.
@@ -102,32 +108,59 @@ def sentence_bounds(text: str) -> list[int]:
     """Where each sentence starts, and then where the last one ends."""
     start = len(text) - len(text.lstrip())
     bounds = [start, *(match.end() for match in _SENTENCE_END.finditer(text, start))]
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
+    if bounds[-1] < len(text):
+        bounds.append(len(text))
+    long = (ends for ends in pairwise(bounds) if ends[1] - ends[0] > 2 * RUN_ON_WORDS)
+    return sorted([*bounds, *(place for ends in long for place in _run_on_breaks(text, *ends))])
+
+
+def _run_on_breaks(text: str, start: int, stop: int) -> list[int]:
+    """Break a run-on sentence before each word that has the least hash of some window of words.
+
+    This is winnowing (Schleimer et al., 2003): away from its very ends, a passage breaks at the
+    same words wherever it stands.
+    """
+    words = text[start:stop].split()
+    if len(words) <= RUN_ON_WORDS:
+        return []
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+    least = sliding_window_view(hashes, _PIECE_WORDS).min(axis=1)
+    around = sliding_window_view(np.pad(least, _PIECE_WORDS - 1), _PIECE_WORDS).max(axis=1)
+    starts = np.fromiter((word.start() for word in _WORD.finditer(text, start, stop)), np.int64)
+    return starts[1:][(hashes == around)[1:]].tolist()
 
 
 def _hash_spans(rule: SpanRule, encoded: bytes) -> tuple[list[tuple]]:
+    """Each distinct span where it first occurs, and the runs in which the text repeats itself."""
     text = encoded.decode(errors="replace")
     sentences = [text[start:stop].split() for start, stop in pairwise(sentence_bounds(text))]
     digests = b"".join([xxhash.xxh3_128_digest(" ".join(words)) for words in sentences])
-    spans, seen = [], set()
+    firsts, again = {}, []
     for first, stop in rule.spans(np.fromiter(map(len, sentences), np.int64)):
         span = xxhash.xxh3_128_digest(digests[16 * first : 16 * stop])
-        spans.append((span, first, stop, span in seen))
-        seen.add(span)
-    return (spans,)
+        if span in firsts:
+            again.append((first, stop))
+        else:
+            firsts[span] = (span, first, stop, False)
+    return ([*firsts.values(), *((None, *run, True) for run in _merged(again))],)
 
 
-def _cut_sentences(work: dict | None) -> tuple:
-    if work is None:
-        return None, 0, 0, []
-    text = work["text"].decode(errors="replace")
-    bounds, runs = sentence_bounds(text), []
-    for first, stop in sorted(work["cuts"]):
+def _merged(ranges: Iterable[Sequence[int]]) -> list[list[int]]:
+    """The union of ranges of sentences, as runs that do not touch."""
+    runs = []
+    for first, stop in sorted(ranges):
         if runs and first <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], stop)
         else:
             runs.append([first, stop])
+    return runs
 
+
+def _cut_sentences(work: dict | None) -> tuple:
+    if work is None:
+        return None, 0, 0, []
+    text = work["text"].decode(errors="replace")
+    bounds, runs = sentence_bounds(text), _merged(work["cuts"])
     kept, removed, position = [], [], 0
     for first, stop in runs:
         start, end = bounds[first], bounds[stop]
