@@ -22,8 +22,12 @@ from tripwatch.session import materialize_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels rejects; nothing, if it lacks either kind."""
-    return drop_toxic(docs, recipe.severity_model(docs, sf_dir))
+    """Drop what a model of the folder's labels rejects; nothing, if it lacks either kind.
+
+    The labels describe the folder's own documents, so ``docs`` need hold none of those.
+    """
+    labelled = recipe.read_table(spark, sf_dir, "documents")
+    return drop_toxic(docs, recipe.severity_model(labelled, sf_dir))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
