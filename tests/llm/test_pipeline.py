@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from tests.llm.corpus import DOCUMENTS, prose, words_of
+from tests.llm.corpus import DOCUMENTS, prose, texts, words_of
 
 
 def test_every_stage_takes_effect(spark, tmp_path, library_bpe):
@@ -31,3 +31,16 @@ def test_every_stage_takes_effect(spark, tmp_path, library_bpe):
     assert by_source == [{2}, {1, 2}, {0, 1}]
     taken = sum(len(words_of(corpus[n])) * times for n, times in drawn.items())
     assert abs(taken - 1.5 * len(words_of(" ".join(clean)))) <= 2 * 2000
+
+
+def test_new_documents_are_judged_by_what_the_labelled_ones_teach(spark, tmp_path):
+    rng = random.Random(20)
+    # "vexor" is a made-up insult for the test.
+    labelled = [(n, prose(rng, 40) + " vexor" * (n % 2)) for n in range(200)]
+    texts(spark, labelled).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id % 2) AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+
+    new = texts(spark, [(1000, prose(rng, 40)), (1001, f"vexor {prose(rng, 40)}")])
+    kept = corpus_pipeline.remove_toxic(spark, new, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [1000]
