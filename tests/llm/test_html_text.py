@@ -71,6 +71,13 @@ def test_small_and_broken_pages(page, text):
     assert main_text(page) == text
 
 
+def test_short_sections_beside_the_main_one_are_kept():
+    page = f"""<ul>{MENU}</ul><main><h1>Flood</h1><section>{f"<p>{ONE}" * 5}</section>
+        <section><h2>Outlook</h2><p>Short.</section><section><a href="/on">Read on</a></section>
+        <section class="shop"><p>Buy our boots.</section></main>"""
+    assert main_text(page).split("\n\n") == ["Flood", *[ONE] * 5, "Outlook", "Short."]
+
+
 @given(st.lists(st.sampled_from("<p> </p> <a href> <li> <nav> <td> <! <!-- & &# < > x y".split())))
 def test_no_markup_raises(parts):
     text = main_text(" ".join(parts))

@@ -142,9 +142,26 @@ def _select(elements: list[Element]) -> set[Element]:
     else:
         parents = {element.parent for element in chosen}
         chosen |= {each for each in dense - {None} if each.tag == "p" and each.parent in parents}
+        chosen |= _further_sections(whole[best], elements[0])
     return chosen | _titles(candidates, chosen)
 
 
+def _further_sections(heart: Element, body: Element) -> set[Element]:
+    """The like sections of prose beside an article's main one, however short they are.
+
+    Sections right below the body divide the page, and not an article.
+    """
+    if heart.tag != "section" or heart.parent is body or heart.holds_title:
+        return set()
+    return {
+        each
+        for each in heart.parent.children
+        if each.tag == "section"
+        and each.attributes.get("class") == heart.attributes.get("class")
+        and 2 * each.link_chars < each.chars
+    }
+
+
 def _titles(elements: list[Element], chosen: set[Element]) -> set[Element]:
     """The headings right above those chosen parts that have no title of their own."""
     neighbours = (pair for element in elements for pair in pairwise(element.children))
