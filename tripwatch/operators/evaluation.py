@@ -84,32 +84,37 @@ def _measure(
 ) -> DataFrame:
     """Per group: ``row_count``, and the parallel arrays ``tallies`` and ``checks``."""
     errors = [_find_error(check, schema) for check in checks]
-    tallies = ["0L" if error else _tally(check) for check, error in zip(checks, errors)]
+    runnable = [None if error else check for check, error in zip(checks, errors)]
     described = [_describe(check, error, schema) for check, error in zip(checks, errors)]
     numbers = Counter()
     for definition in described:
         numbers[definition["kind"]] += 1
         definition["entry_no"] = numbers[definition["kind"]]
-    counted = _count(df, tallies, list(map(quoted, by)))
+    counted = _count(df, runnable, list(map(quoted, by)))
     return counted.withColumn("checks", constant_rows(described, _CHECK_SCHEMA))
 
 
-def _count(df: DataFrame, tallies: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def _count(df: DataFrame, checks: Sequence[Check | None], keys: Sequence[str]) -> DataFrame:
     """Aggregate the tallies together, unless several columns have their distinct values counted.
 
-    Spark would then copy every row once per column. Each gets a scan of its own column instead.
+    Spark would then copy every row once per column. Each gets a scan of its own column instead, and
+    those scans share one shuffle. ``None`` stands for a check that cannot run, and tallies 0.
     """
 
-    def aggregate(wanted: set[str], rows: str) -> DataFrame:
-        chosen = ", ".join(tally if tally in wanted else "0L" for tally in tallies)
-        counts = named(row_count=rows, tallies=f"array({chosen})::ARRAY<BIGINT>")
-        return df.groupBy(*keys).agg(*counts)
-
-    distinct = {tally for tally in tallies if tally.startswith("count(DISTINCT")}
-    if len(distinct) < 2:
-        return aggregate(set(tallies), "count(*)")
-    parts = [aggregate({tally}, "0L") for tally in sorted(distinct)]
-    parts.append(aggregate(set(tallies) - distinct, "count(*)"))
+    def aggregate(rows: DataFrame, row_count: str, chosen: Iterable[str]) -> DataFrame:
+        counts = named(row_count=row_count, tallies=f"array({', '.join(chosen)})::ARRAY<BIGINT>")
+        return rows.groupBy(*keys).agg(*counts)
+
+    tallies = [_tally(check) if check else "0L" for check in checks]
+    columns = [each.column if each and each.metric == DISTINCT_COUNT else None for each in checks]
+    slots = {name: f"_distinct_{n}" for n, name in enumerate(sorted(set(columns) - {None}))}
+    if len(slots) < 2:
+        return aggregate(df, "count(*)", tallies)
+    scans = (df.selectExpr(*keys, f"{quoted(name)} AS {slot}") for name, slot in slots.items())
+    values = union_all(scans, allow_missing=True).distinct()
+    of_values = (f"count({slots[name]})" if name in slots else "0L" for name in columns)
+    of_rows = ("0L" if name in slots else tally for name, tally in zip(columns, tallies))
+    parts = [aggregate(values, "0L", of_values), aggregate(df, "count(*)", of_rows)]
     sums = f"""aggregate(collect_list(tallies), array_repeat(0L, {len(tallies)}),
         (total, part) -> zip_with(total, part, (a, b) -> a + b))"""
     return union_all(parts).groupBy(*keys).agg(*named(row_count="sum(row_count)", tallies=sums))
